@@ -1,0 +1,213 @@
+"""The command line: one command per job."""
+
+import argparse
+import sys
+from collections.abc import Callable, Sequence
+from typing import NoReturn
+
+from pyspark.sql import SparkSession
+
+from moodmill.functions.draws import DEFAULT_SEED
+from moodmill.jobs import datasets, live, training
+from moodmill.models.classifiers import MODEL_NAMES
+from moodmill.operators import hand_labels
+from moodmill.operators.corpora import Corpora
+from moodmill.operators.partitioning import spread
+from moodmill.operators.scoring import TextScorer
+from moodmill.runtime import build_session
+from moodmill.sources import spark_ml
+from moodmill.sources.corpora import read_review_tree, read_sentence_files, read_tweet_files
+from moodmill.sources.model_store import WORD_VECTORS, ModelReleases, ModelStore
+from moodmill.sources.prediction_logs import PredictionLogs, read_hand_labels
+from moodmill.sources.tables import english_stop_words, stop_list
+from moodmill.streaming.feeds import text_feed
+from moodmill.streaming.runner import CATCH_UP, Schedule, parse_duration
+from moodmill.streaming.scoring import RefreshingScorer
+
+MAX_REPORT_ROWS = 1000
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Wrong arguments give a usage message and exit code 1 before Spark starts."""
+    args = build_parser().parse_args(argv)
+    args.run(SparkSession.getActiveSession() or build_session(f"moodmill {args.command}"), args)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the raw corpora into shuffled, indexed train and test CSV sets."""
+    corpora = Corpora(
+        read_tweet_files(spark, args.tweets),
+        read_review_tree(spark, args.reviews),
+        read_sentence_files(spark, dict(args.sentences)),
+    )
+    datasets.merge_raw_corpora(corpora, args.output, args.seed)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train and save word vectors and classifiers, and report their F1 on the test set."""
+    results = training.train_and_test(spark, args.train, args.test, args.models, _stop_words(spark, args), args.names)
+    results.show(MAX_REPORT_ROWS, truncate=False)
+
+
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cross-validate one classifier's grid and save the best model."""
+    candidates = training.tune(spark, args.name, args.train, args.models, _stop_words(spark, args))
+    candidates.show(MAX_REPORT_ROWS, truncate=False)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a Parquet table of texts with saved models."""
+    scorer = TextScorer.load(ModelStore(spark, args.models), args.names, _stop_words(spark, args))
+    scorer.score(spread(spark.read.parquet(args.input)), args.text_column).write.parquet(args.output)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score a live feed into one log per model for a set time, then compact the logs."""
+    if args.releases:
+        scorer = RefreshingScorer(ModelReleases(spark, args.releases), args.names, _stop_words(spark, args))
+    else:
+        scorer = TextScorer.load(ModelStore(spark, args.models), args.names, _stop_words(spark, args))
+    schedule = CATCH_UP if args.catch_up else Schedule(args.batch_interval, args.duration)
+    if args.socket:
+        live.score_socket(spark, *args.socket, scorer, args.logs, args.final, schedule)
+    else:
+        feed = text_feed(spark, args.source, dict(args.option))
+        live.score_and_compact(feed, scorer, args.logs, args.final, schedule)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Unite the many small files of each chosen model's log."""
+    PredictionLogs(spark, args.logs).compact(args.names, args.final, args.files)
+
+
+def _sample(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Draw a fair sample of each chosen model's log for people to label."""
+    live.write_labelling_samples(PredictionLogs(spark, args.logs).read(args.names), args.output, args.size, args.seed)
+
+
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report precision, recall and F1 of logs to which people added the true labels."""
+    hand_labels.evaluate(read_hand_labels(spark, dict(args.labelled))).show(MAX_REPORT_ROWS, truncate=False)
+
+
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy models that Spark ML saved into a model folder."""
+    store, paths = ModelStore(spark, args.models), dict(args.saved)
+    store.require_absent(list(paths))
+    vectors_path = paths.pop(WORD_VECTORS, None)
+    if paths:
+        store.save_classifiers({name: spark_ml.read_classifier(spark, name, path) for name, path in paths.items()})
+    if vectors_path:
+        store.save_word_vectors(spark_ml.read_word_vectors(spark, vectors_path))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish saved models as the next release, which running streams take up with their next batch."""
+    store = ModelStore(spark, args.models)
+    number = ModelReleases(spark, args.releases).publish(store.load_word_vectors(), store.load_classifiers(args.names))
+    print(f"Published release {number}")
+
+
+def _stop_words(spark: SparkSession, args: argparse.Namespace) -> list[str]:
+    return stop_list(spark.read.text(args.stop_words)) if args.stop_words else english_stop_words()
+
+
+class _Parser(argparse.ArgumentParser):
+    def error(self, message: str) -> NoReturn:
+        self.print_usage(sys.stderr)
+        self.exit(1, f"{self.prog}: error: {message}\n")
+
+
+class _ModelNames(argparse.Action):
+    """Any of the model names, each once; all of them if none is given."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if unknown := [name for name in values if name not in MODEL_NAMES]:
+            parser.error(f"unknown model {unknown[0]!r} (choose from {', '.join(MODEL_NAMES)})")
+        setattr(namespace, self.dest, list(dict.fromkeys(values or MODEL_NAMES)))
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _address(text: str) -> tuple[str, int]:
+    host, _, port = text.rpartition(":")
+    if not host or not port.isdigit():
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form HOST:PORT")
+    return host, int(port)
+
+
+SHARED_ARGUMENTS = {
+    "names": {"nargs": "*", "action": _ModelNames, "help": f"any of {', '.join(MODEL_NAMES)} (default: all)"},
+    "--models": {"required": True, "help": "folder of saved models"},
+    "--stop-words": {"help": "text file with one stop word per line (default: Spark's English list)"},
+    "--train": {"required": True, "help": "CSV file or folder of the train set"},
+    "--logs": {"required": True, "help": "folder with one prediction log per model"},
+    "--final": {"required": True, "help": "folder for the compacted logs"},
+    "--output": {"required": True, "help": "folder for the result"},
+    "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random draws (default: %(default)s)"},
+}
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = _Parser(prog="moodmill", description="Sentiment classification of short texts on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None], *shared: str) -> _Parser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        for argument in shared:
+            added.add_argument(argument, **SHARED_ARGUMENTS[argument])
+        return added
+
+    merge = command("merge", _merge, "--output", "--seed")
+    merge.add_argument("--tweets", required=True, help="Latin-1 CSV file or folder of labelled tweets")
+    merge.add_argument("--reviews", required=True, help="folder with {train,test}/{neg,pos}/ of one-review files")
+    merge.add_argument("--sentences", required=True, nargs="+", type=_assignment, metavar="SITE=PATH")
+
+    train = command("train", _train, "names", "--train", "--models", "--stop-words")
+    train.add_argument("--test", required=True, help="CSV file or folder of the test set")
+
+    tune = command("tune", _tune, "--train", "--models", "--stop-words")
+    tune.add_argument("name", choices=MODEL_NAMES, help="the classifier to tune")
+
+    score = command("score", _score, "names", "--models", "--output", "--stop-words")
+    score.add_argument("--input", required=True, help="Parquet table to score")
+    score.add_argument("--text-column", default="text", help="its column of raw texts (default: %(default)s)")
+
+    _add_stream_arguments(command("stream", _stream, "names", "--logs", "--final", "--stop-words"))
+
+    compact = command("compact", _compact, "names", "--logs", "--final")
+    compact.add_argument("--files", type=int, help="files per model (default: one, and one more per 256 MB of log)")
+
+    sample = command("sample", _sample, "names", "--logs", "--output", "--seed")
+    sample.add_argument("--size", type=int, default=hand_labels.SAMPLE_SIZE, help="rows per model")
+
+    evaluate = command("evaluate", _evaluate)
+    evaluate.add_argument("labelled", nargs="+", type=_assignment, metavar="MODEL=PATH", help="hand-labelled CSV")
+
+    adopt = command("adopt", _adopt, "--models")
+    kinds = ", ".join([WORD_VECTORS, *MODEL_NAMES])
+    adopt.add_argument("saved", nargs="+", type=_assignment, metavar="NAME=PATH", help=f"NAME is one of {kinds}")
+
+    release = command("release", _release, "names", "--models")
+    release.add_argument("--releases", required=True, help="folder of model releases")
+    return parser
+
+
+def _add_stream_arguments(stream: argparse.ArgumentParser) -> None:
+    models = stream.add_mutually_exclusive_group(required=True)
+    models.add_argument("--models", help="folder of saved models")
+    models.add_argument("--releases", help="folder of model releases; each batch uses the newest")
+    feed = stream.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--socket", type=_address, metavar="HOST:PORT", help="read one post per line from a socket")
+    feed.add_argument("--source", help="read the value column of a Spark streaming source, such as text or kafka")
+    stream.add_argument("--option", action="append", default=[], type=_assignment, help="KEY=VALUE for the source")
+    stream.add_argument("--duration", type=parse_duration, default="2 minutes", help="default: %(default)s")
+    stream.add_argument("--batch-interval", type=parse_duration, default="60 seconds", help="default: %(default)s")
+    stream.add_argument("--catch-up", action="store_true", help="work off what is waiting, then stop")
