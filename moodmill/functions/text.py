@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 MENTION_OR_HASHTAG = r"[#@]\w+"
 LINK = r"http\S+"
 GREEDY_MARKUP = r"<.*>"
-STRETCHED_RUN = r"(\w)\1{2,}"
+STRETCHED_RUN = r"(\w)\1\1+"
 TOKEN = r"\w+"
 
 # Stop words that are kept, because they turn a text's sentiment around.
 NEGATIONS = ("against", "no", "not")
 
 SINGLE_TAG = r"<[^>]*>"
+LINE_UP_TO_BRACKET = r"(?m)^([^<\n\r\x85  ]*+)"
+REST_UP_TO_BRACKET = r"\G([^<]*+)"
 ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
 
@@ -38,8 +40,12 @@ def strip_markup(text: Column, greedy: bool = True) -> Column:
 
     Greedy removal takes all from a line's first ``<`` to its last ``>``, text between tags
     included. Otherwise each tag goes on its own, even one that spans lines.
+
+    If one ``<`` is never closed, no later one is. Anchoring the search spares trying them all, which
+    would take quadratic time on a text full of brackets.
     """
-    return F.regexp_replace(text, GREEDY_MARKUP if greedy else SINGLE_TAG, " ")
+    pattern = LINE_UP_TO_BRACKET + GREEDY_MARKUP if greedy else REST_UP_TO_BRACKET + SINGLE_TAG
+    return F.regexp_replace(text, pattern, "$1 ")
 
 
 def collapse_repeats(text: Column) -> Column:
@@ -56,10 +62,17 @@ CLEANING_STEPS = {
 
 
 def clean(text: Column) -> Column:
-    """Apply all cleaning steps in order. Case and white space are kept; null stays null."""
-    for step in CLEANING_STEPS.values():
-        text = step(text)
-    return text
+    """Apply all cleaning steps in order. Case and white space are kept; null stays null.
+
+    Most posts have neither links nor markup. A substring search shows that at a fraction of the
+    cost of their patterns, and no step can bring either about.
+    """
+    unmarked = strip_mentions_hashtags(text)
+    return collapse_repeats(
+        F.when(text.contains("http") | text.contains("<"), strip_markup(strip_links(unmarked)))
+        .when(text.contains("@") | text.contains("#"), unmarked)
+        .otherwise(text)
+    )
 
 
 def tokenize(text: Column) -> Column:
@@ -67,11 +80,15 @@ def tokenize(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), 0)
 
 
+def is_stop_word(token: Column, stop_words: Iterable[str]) -> Column:
+    """Whether a token is on the stop list and no negation. Entries such as ``don't`` can match no token."""
+    listed = {word.lower() for word in stop_words}.difference(NEGATIONS)
+    return token.isin(sorted(word for word in listed if re.fullmatch(TOKEN, word, re.ASCII)))
+
+
 def drop_stop_words(tokens: Column, stop_words: Iterable[str]) -> Column:
     """The tokens that are negations or no stop words, in order and with repeats."""
-    listed = {word.lower() for word in stop_words}.difference(NEGATIONS)
-    dropped = sorted(word for word in listed if re.fullmatch(TOKEN, word, re.ASCII))
-    return F.filter(tokens, lambda token: ~token.isin(dropped)) if dropped else tokens
+    return F.filter(tokens, lambda token: ~is_stop_word(token, stop_words))
 
 
 def words(text: Column, stop_words: Iterable[str]) -> Column:

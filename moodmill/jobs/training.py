@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import binary_label
 from moodmill.functions.text import clean
-from moodmill.jobs.reports import show, summary_table
+from moodmill.jobs.reports import computed, show, summary_table
 from moodmill.learning.classifiers import STANDARD_SETTINGS, fit_classifiers
 from moodmill.learning.embeddings import SkipGram, load_or_learn_word_vectors
-from moodmill.learning.tuning import GRIDS, Grid, best_trial, cross_validate
+from moodmill.learning.tuning import AUC, GRIDS, METRICS, Grid, best_trial, cross_validate
 from moodmill.models.classifiers import MODEL_NAMES, check_model_names
 from moodmill.models.word_vectors import WordVectors
 from moodmill.operators.features import with_features, with_words
@@ -21,7 +21,7 @@ from moodmill.operators.metrics import OUTCOMES, at_largest_prediction, outcome_
 from moodmill.operators.partitioning import spread
 from moodmill.operators.scoring import TextScorer, with_outcomes
 from moodmill.operators.splitting import FOLDS, with_folds
-from moodmill.runtime import persisted
+from moodmill.runtime import persisted, side_by_side
 from moodmill.sources.labelled_sets import read_labelled_set
 from moodmill.sources.model_store import WORD_VECTORS, ModelStore
 
@@ -37,9 +37,24 @@ class TrainingData:
     vectors: WordVectors
 
 
+@dataclass(frozen=True)
+class Search:
+    """What tuning tries and how it compares the candidates. Without a ``grid``, the model's standard one is tried."""
+
+    grid: Grid | None = None
+    folds: int = FOLDS
+    metric: str = AUC
+
+    def __post_init__(self) -> None:
+        if self.metric not in METRICS:
+            raise ValueError(f"choose a metric among {', '.join(METRICS)}; got {self.metric!r}")
+        if self.folds < 2:
+            raise ValueError(f"cross-validation needs at least two folds, not {self.folds}")
+
+
 @contextmanager
 def training_data(
-    train: DataFrame, stop_words: Sequence[str], store: ModelStore, skip_gram: SkipGram = SkipGram()
+    train_set: DataFrame, stop_words: Sequence[str], store: ModelStore, skip_gram: SkipGram = SkipGram()
 ) -> Iterator[TrainingData]:
     """Prepare a train set for a block of fits.
 
@@ -47,10 +62,12 @@ def training_data(
     their label, and saved there.
     """
     label = binary_label(F.col("sentiment")).alias("label")
-    texts = with_words(train, "raw_text", stop_words).select("row_id", "words", label)
+    texts = with_words(train_set, "raw_text", stop_words).select("row_id", "words", label)
     with ExitStack() as while_fitting:
         with ExitStack() as while_preparing:
-            if not store.has(WORD_VECTORS):
+            if store.has(WORD_VECTORS):
+                print(f"Reusing the word vectors under {store.root}")
+            else:
                 while_preparing.enter_context(persisted(texts))
             vectors = load_or_learn_word_vectors(texts, store, skip_gram)
             examples = while_fitting.enter_context(persisted(with_features(texts.where("label IS NOT NULL"), vectors)))
@@ -94,8 +111,12 @@ def train_and_test(
     with training_data(spread(read_labelled_set(spark, train_path)), stop_words, store, skip_gram) as data:
         show("Train set", data.examples.select("features", "label"))
         scorer = fit_and_save(data, store, names, stop_words)
-    _show_test_previews(test_set, scorer)
-    return _test_results(scorer.outcomes(spread(test_set), "raw_text"), names, data.rows)
+    _, results = side_by_side(
+        spark,
+        lambda: _show_test_previews(test_set, scorer),
+        lambda: _test_results(scorer.outcomes(spread(test_set), "raw_text"), names, data.rows),
+    )
+    return results
 
 
 def tune(
@@ -104,52 +125,64 @@ def tune(
     train_path: str,
     model_root: str,
     stop_words: Sequence[str],
-    grid: Grid | None = None,
-    folds: int = FOLDS,
+    search: Search = Search(),
     skip_gram: SkipGram = SkipGram(),
 ) -> DataFrame:
-    """The tuning job: cross-validate a model's grid on the train CSV and return one row per candidate.
+    """The tuning job: as ``tune_on``, for a train set in CSV files."""
+    train_set = spread(read_labelled_set(spark, train_path))
+    return tune_on(train_set, name, stop_words, ModelStore(spark, model_root), search, skip_gram)
+
+
+def tune_on(
+    train_set: DataFrame,
+    name: str,
+    stop_words: Sequence[str],
+    store: ModelStore,
+    search: Search = Search(),
+    skip_gram: SkipGram = SkipGram(),
+) -> DataFrame:
+    """Cross-validate a model's grid and return one row per candidate.
 
     The best candidate is fitted again on all rows and saved where the scoring jobs load it.
     """
     check_model_names([name])
-    grid = grid or GRIDS[name]
-    store = ModelStore(spark, model_root)
+    grid = search.grid or GRIDS[name]
     store.require_absent([name])
-    with training_data(spread(read_labelled_set(spark, train_path)), stop_words, store, skip_gram) as data:
-        folded = with_folds(data.examples, "row_id", folds)
-        trials = cross_validate(folded, data.vectors.size, STANDARD_SETTINGS[name], grid, folds)
+    with training_data(train_set, stop_words, store, skip_gram) as data:
+        folded = with_folds(data.examples, "row_id", search.folds)
+        trials = cross_validate(folded, data.vectors.size, STANDARD_SETTINGS[name], grid, search.folds, search.metric)
         best = best_trial(trials)
         store.save_classifiers(fit_classifiers(data.examples, data.vectors.size, {name: best.settings}))
-    print(f"Best {name}: candidate {best.candidate} with {best.parameters}, mean area under ROC {best.mean_auc}")
+    print(f"Best {name}: candidate {best.candidate} with {best.parameters}, mean {search.metric} {best.mean_metric}")
     parameters = ", ".join(f"{parameter} {PARAMETER_TYPES[type(values[0])]}" for parameter, values in grid.items())
     return summary_table(
-        spark,
-        [(trial.candidate, *trial.parameters.values(), data.rows, trial.mean_auc, trial is best) for trial in trials],
-        f"candidate int, {parameters}, train_rows bigint, mean_auc double, is_best boolean",
+        train_set.sparkSession,
+        [(each.candidate, *each.parameters.values(), data.rows, each.mean_metric, each is best) for each in trials],
+        f"candidate int, {parameters}, train_rows bigint, mean_{search.metric} double, is_best boolean",
     )
 
 
 def _show_test_previews(test_set: DataFrame, scorer: TextScorer) -> None:
     first_rows = with_words(test_set.limit(PREVIEW_ROWS), "raw_text", scorer.stop_words)
-    prepared = with_features(first_rows, scorer.vectors).select(clean(F.col("raw_text")).alias("text"), "features", "label")
-    with persisted(prepared), persisted(with_outcomes(prepared, scorer.classifiers)) as scored:
-        show("Test set", prepared)
-        for name in scorer.names:
-            show(f"Predictions of {name}", scored.select("text", "label", f"{name}.*"))
+    prepared = with_features(first_rows, scorer.vectors).select(
+        clean(F.col("raw_text")).alias("text"), "features", F.col("features").alias("vector"), "label"
+    )
+    scored = computed(with_outcomes(prepared, scorer.classifiers))
+    show("Test set", scored.selectExpr("text", "vector AS features", "label"))
+    for name in scorer.names:
+        show(f"Predictions of {name}", scored.select("text", "label", f"{name}.*"))
 
 
 def _test_results(outcomes: DataFrame, names: Sequence[str], train_rows: int) -> DataFrame:
-    counts = [
-        F.struct(F.lit(name).alias("model_name"), *outcome_counts(F.col(f"{name}.prediction"), F.col("label")))
-        for name in names
-    ]
+    counts = [F.struct(F.lit(name).alias("model_name"), *outcome_counts(f"{name}.prediction")) for name in names]
     per_model = outcomes.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    return per_model.select(
-        "model_name",
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
-        F.expr("tp + fp + fn + tn AS test_rows"),
-        F.expr("tp + fn AS test_positives"),
-        *OUTCOMES,
-        at_largest_prediction()["f1"].alias("f1"),
+    return computed(
+        per_model.select(
+            "model_name",
+            F.lit(train_rows).cast("bigint").alias("train_rows"),
+            F.expr("tp + fp + fn + tn AS test_rows"),
+            F.expr("tp + fn AS test_positives"),
+            *OUTCOMES,
+            at_largest_prediction()["f1"].alias("f1"),
+        )
     )

@@ -29,7 +29,8 @@ def cross_corpus_areas(corpora: Corpora, stop_words: Sequence[str]) -> DataFrame
     label = F.col("sentiment").cast("double").alias("label")
     texts = with_words(corpora.split(), "raw_text", stop_words).select("corpus", "set_name", "words", label)
     with persisted(texts):
-        sizes = texts.groupBy("corpus", "set_name").agg(F.count("*").alias("rows"), F.avg("label").alias("mix")).collect()
+        by_set = texts.groupBy("corpus", "set_name")
+        sizes = by_set.agg(F.count("*").alias("rows"), F.avg("label").alias("mix")).collect()
         test_texts = texts.where(F.col("set_name") == TEST)
 
         def scored_by(corpus: str) -> DataFrame | None:

@@ -1,5 +1,6 @@
 """The three classifiers with their standard settings."""
 
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from moodmill.learning.forest import ForestSettings, fit_forest
 from moodmill.learning.linear import HINGE, LOGISTIC, LinearSettings, fit_linear
 from moodmill.models.classifiers import LOGREG, RANDFOREST, SVC, THRESHOLDS, Classifier
-from moodmill.runtime import in_parallel
+from moodmill.runtime import side_by_side
 
 Settings = LinearSettings | ForestSettings
 
@@ -21,14 +22,14 @@ STANDARD_SETTINGS: dict[str, Settings] = {
 
 def fit_classifiers(examples: DataFrame, size: int, settings: Mapping[str, Settings]) -> dict[str, Classifier]:
     """Fit classifiers by name. The linear ones share their scans, and forests grow alongside."""
-    linear = [name for name, choice in settings.items() if isinstance(choice, LinearSettings)]
-    batches = [[name] for name in settings if name not in linear] + ([linear] if linear else [])
+    linear = {name: choice for name, choice in settings.items() if isinstance(choice, LinearSettings)}
 
-    def fit(names: list[str]) -> dict[str, Classifier]:
-        if names is not linear:
-            return {name: fit_forest(examples, settings[name]) for name in names}
-        fits = fit_linear(examples, size, [settings[name] for name in names])
-        return {name: fitted.model for name, fitted in zip(names, fits)}
+    def fit_linear_models() -> dict[str, Classifier]:
+        fits = fit_linear(examples, size, list(linear.values())) if linear else []
+        return {name: fit.model for name, fit in zip(linear, fits)}
 
-    models = {name: model for batch in in_parallel(examples.sparkSession, fit, batches) for name, model in batch.items()}
+    def fit_forests() -> dict[str, Classifier]:
+        return {name: fit_forest(examples, choice) for name, choice in settings.items() if name not in linear}
+
+    models = ChainMap(*side_by_side(examples.sparkSession, fit_linear_models, fit_forests))
     return {name: models[name] for name in settings}

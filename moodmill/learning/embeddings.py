@@ -1,14 +1,15 @@
 """Learning skip-gram word vectors from prepared texts, that is from rows with a ``words`` column."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Word2Vec
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from moodmill.functions.draws import DEFAULT_SEED
-from moodmill.models.word_vectors import MIN_COUNT, VECTOR_SIZE, WordVectors
-from moodmill.operators.features import with_features
+from moodmill.functions.draws import DEFAULT_SEED, random_fraction
+from moodmill.models.word_vectors import MIN_COUNT, VECTOR_SIZE, WordVectors, bands_within, summarise_bands
+from moodmill.operators.features import with_features, with_unknown_words
 from moodmill.operators.vocabulary import word_counts
 from moodmill.runtime import materialize, task_slots
 from moodmill.sources.model_store import WORD_VECTORS, ModelStore
@@ -45,16 +46,16 @@ def learn_word_vectors(texts: DataFrame, settings: SkipGram = SkipGram()) -> Wor
     aggregation. ``texts`` is read several times and should be cached.
     """
     texts = texts.select("words")
-    counts = materialize(word_counts(texts).where(F.col("occurrences") >= settings.min_count), "vocabulary")
-    extent = _extent(counts)
-    if not extent.words:
+    counts = materialize(word_counts(texts).where(F.col("occurrences") >= settings.min_count))
+    bands = summarise_bands(counts, "count(*) AS words", "sum(occurrences) AS total", "min(occurrences) AS rarest")
+    if not bands:
         return WordVectors(counts.withColumn("vec", F.array().cast("array<float>")))
-    if extent.words <= settings.max_trained_words:
-        vectors = _train(texts, extent, settings)
-    else:
-        trained = _train(texts, _extent(_most_frequent(counts, settings.max_trained_words)), settings)
-        derived = _context_means(texts, WordVectors(trained)).join(trained, "word", "left_anti")
-        vectors = trained.unionByName(derived)
+    trainable = bands_within(bands, "words", settings.max_trained_words)
+    if not trainable:
+        raise ValueError(f"{bands[0].words} words are about equally frequent; raise max_trained_words")
+    vectors = _train(texts, trainable, settings)
+    if len(trainable) < len(bands):
+        vectors = vectors.unionByName(_context_means(texts, WordVectors(vectors), settings.seed))
     return WordVectors(counts.join(vectors, "word"))
 
 
@@ -65,39 +66,30 @@ def load_or_learn_word_vectors(texts: DataFrame, store: ModelStore, settings: Sk
     return store.load_word_vectors()
 
 
-def _extent(counts: DataFrame) -> Row:
-    return counts.selectExpr("count(*) AS words", "sum(occurrences) AS occurrences", "min(occurrences) AS rarest").first()
-
-
-def _most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
-    """The words above the lowest count that leaves at most ``max_words``.
-
-    Only the different counts are ordered, and n occurrences make fewer than sqrt(2n) of those.
-    """
-    at_least = F.sum("count").over(Window.orderBy(F.desc("occurrences")))
-    levels = counts.groupBy("occurrences").count().withColumn("words", at_least)
-    cutoff = levels.where(F.col("words") <= max_words).agg(F.min("occurrences")).first()[0]
-    if cutoff is None:
-        raise ValueError(f"more than {max_words} words share the highest count; raise max_trained_words")
-    return counts.where(F.col("occurrences") >= cutoff)
-
-
-def _train(texts: DataFrame, extent: Row, settings: SkipGram) -> DataFrame:
-    busy_slots = min(task_slots(texts.sparkSession), extent.occurrences // MIN_WORDS_PER_TASK)
+def _train(texts: DataFrame, bands: Sequence[Row], settings: SkipGram) -> DataFrame:
+    """Skip-gram vectors for the words of the given frequency bands."""
+    occurrences = sum(band.total for band in bands)
+    busy_slots = min(task_slots(texts.sparkSession), occurrences // MIN_WORDS_PER_TASK)
     estimator = Word2Vec(
         inputCol="words",
         vectorSize=settings.size,
-        minCount=extent.rarest,
+        minCount=bands[-1].rarest,
         windowSize=settings.window,
         seed=settings.seed,
-        numPartitions=max(1, busy_slots, extent.occurrences // MAX_WORDS_PER_TASK),
-        maxIter=max(1, min(MAX_PASSES, MIN_WORDS_SEEN // extent.occurrences)),
+        numPartitions=max(1, busy_slots, occurrences // MAX_WORDS_PER_TASK),
+        maxIter=max(1, min(MAX_PASSES, MIN_WORDS_SEEN // occurrences)),
     )
     return word2vec_table(estimator.fit(texts))
 
 
-def _context_means(texts: DataFrame, vectors: WordVectors) -> DataFrame:
-    contexts = with_features(texts.withColumn("members", F.col("words")), vectors)
-    means = F.array(*(F.avg(F.col("features")[position]) for position in range(vectors.size)))
-    occurrences = contexts.select(F.explode("members").alias("word"), "features")
-    return occurrences.groupBy("word").agg(means.cast("array<float>").alias("vec"))
+def _context_means(texts: DataFrame, trained: WordVectors, seed: int) -> DataFrame:
+    """For each untrained word, the mean vector of the texts that it occurs in.
+
+    A word that never meets a trained one gets small random numbers, as a word without context does in training.
+    """
+    contexts = with_features(with_unknown_words(texts, trained), trained)
+    occurrences = contexts.select(F.explode_outer("unknown").alias("word"), "features").where("word IS NOT NULL")
+    means = F.array(*(F.avg(F.col("features")[position]) for position in range(trained.size)))
+    noise = F.transform("mean", lambda _, at: (random_fraction("vector", seed, "word", at) - 0.5) / trained.size)
+    vector = F.when(F.exists("mean", lambda number: number != 0), F.col("mean")).otherwise(noise)
+    return occurrences.groupBy("word").agg(means.alias("mean")).select("word", vector.cast("array<float>").alias("vec"))

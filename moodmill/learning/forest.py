@@ -1,5 +1,6 @@
 """Fitting random forests with Spark ML."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.draws import DEFAULT_SEED
 from moodmill.models.classifiers import Forest
-from moodmill.runtime import in_parallel, scratch_folder
+from moodmill.operators.partitioning import partition_count
+from moodmill.runtime import in_parallel, scratch_folder, task_slots
 from moodmill.sources.spark_ml import read_forest
 
 
@@ -45,13 +47,19 @@ def fit_forest_folds(
     Trees are grown independently and from the top, so a large forest contains the smaller ones.
     Only the largest of each impurity is fitted, and the others are cut out of it.
     """
+    spark = examples.sparkSession
     num_trees, max_depth = max(choice.num_trees for choice in settings), max(choice.max_depth for choice in settings)
     largest = {choice: replace(choice, num_trees=num_trees, max_depth=max_depth) for choice in settings}
     fits = [(choice, fold) for choice in dict.fromkeys(largest.values()) for fold in folds]
+    if partition_count(examples) <= task_slots(spark):
+        # Every task ships statistics for all nodes of a level, so small concurrent fits share the cores.
+        examples = examples.coalesce(math.ceil(task_slots(spark) / len(folds)))
 
     def fit(job: tuple[ForestSettings, int]) -> Forest:
         choice, fold = job
         return fit_forest(examples.where(F.col("fold") != fold), choice)
 
-    grown = dict(zip(fits, in_parallel(examples.sparkSession, fit, fits, at_once=len(folds))))
-    return [[grown[largest[choice], fold].cut(choice.num_trees, choice.max_depth) for fold in folds] for choice in settings]
+    grown = dict(zip(fits, in_parallel(spark, fit, fits, at_once=len(folds))))
+    return [
+        [grown[largest[choice], fold].cut(choice.num_trees, choice.max_depth) for fold in folds] for choice in settings
+    ]

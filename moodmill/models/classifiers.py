@@ -63,7 +63,9 @@ class Forest:
         nodes = nodes[list(NODE_COLUMNS)].sort_values(["tree_no", "node_no"], ignore_index=True)
         index = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
         inner = nodes["feature_no"].to_numpy() >= 0
-        sides = [index.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", side]])) for side in ("left_no", "right_no")]
+        sides = [
+            index.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", side]])) for side in ("left_no", "right_no")
+        ]
         children = np.where(inner, sides, np.arange(len(nodes))).T.copy()
         depths = np.full(len(nodes), -1)
         level, depth = np.flatnonzero(nodes["node_no"] == 0), 0

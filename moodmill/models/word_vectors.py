@@ -1,12 +1,14 @@
 """A table of word vectors, and its in-memory form for use inside tasks."""
 
+import itertools
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Numbers per word vector, and how often a word must occur in the training texts to get one.
@@ -20,10 +22,32 @@ INDEX_BYTES_PER_WORD = 80
 Lookup = tuple[pd.Index, np.ndarray]
 
 
+def frequency_band(words: DataFrame) -> Column:
+    """A number that rises with a ``word``'s frequency and takes fewer than 512 values in any table.
+
+    It follows ``occurrences`` if the table has them. Otherwise short words count as the frequent ones.
+    """
+    if "occurrences" in words.columns:
+        return F.expr("floor(8 * log2(greatest(occurrences, 1)))")
+    return F.expr("-least(length(word), 500)")
+
+
+def summarise_bands(words: DataFrame, *aggregates: str) -> list[Row]:
+    """The aggregates of each frequency ``band`` of a table of words, the most frequent first."""
+    bands = words.groupBy(frequency_band(words).alias("band")).agg(*map(F.expr, aggregates))
+    return sorted(bands.collect(), reverse=True)
+
+
+def bands_within(bands: Sequence[Row], cost: str, budget: int) -> Sequence[Row]:
+    """The leading bands whose costs add up to no more than the budget."""
+    return bands[: sum(total <= budget for total in itertools.accumulate(band[cost] for band in bands))]
+
+
 class WordVectors:
-    """Word vectors as a table of ``word string, vec array<float>``.
+    """Word vectors as a table of ``word string, vec array<float>`` and, optionally, ``occurrences``.
 
-    A vocabulary grows with its corpus, so it is measured before it is broadcast.
+    A vocabulary grows with its corpus, so it is measured first. As many of its most frequent words as
+    fit the limit are ``broadcast``, and the ``remainder`` stays a table.
     """
 
     def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
@@ -31,33 +55,46 @@ class WordVectors:
         self.max_broadcast_bytes = max_broadcast_bytes
 
     @cached_property
-    def _extent(self) -> Row:
-        length = F.size("vec")
-        extent = self.table.agg(
-            F.min(length).alias("shortest"),
-            F.max(length).alias("longest"),
-            F.sum(F.octet_length("word") + 4 * length + INDEX_BYTES_PER_WORD).alias("bytes"),
-        ).first()
-        if extent.shortest != extent.longest:
-            raise ValueError(f"word vectors have from {extent.shortest} to {extent.longest} numbers")
-        return extent
+    def _bands(self) -> list[Row]:
+        return summarise_bands(
+            self.table,
+            "min(size(vec)) AS shortest",
+            "max(size(vec)) AS longest",
+            f"sum(octet_length(word) + 4 * size(vec) + {INDEX_BYTES_PER_WORD}) AS bytes",
+        )
+
+    @cached_property
+    def _first_band_left_out(self) -> int | None:
+        fitting = bands_within(self._bands, "bytes", self.max_broadcast_bytes)
+        return self._bands[len(fitting)].band if len(fitting) < len(self._bands) else None
 
     @property
     def is_empty(self) -> bool:
         """Whether no word has a vector."""
-        return self._extent.longest is None
+        return not self._bands
 
     @property
     def size(self) -> int:
         """Numbers per vector."""
-        return self._extent.longest or VECTOR_SIZE
+        sizes = {size for band in self._bands for size in (band.shortest, band.longest)} or {VECTOR_SIZE}
+        if len(sizes) > 1:
+            raise ValueError(f"word vectors have from {min(sizes)} to {max(sizes)} numbers")
+        return sizes.pop()
 
-    @cached_property
-    def broadcast(self) -> Broadcast | None:
-        """The table as a broadcast ``Lookup``, or ``None`` if it is too large for that."""
-        if (self._extent.bytes or 0) > self.max_broadcast_bytes:
+    @property
+    def remainder(self) -> DataFrame | None:
+        """The ``word`` and ``vec`` of the words that the broadcast has no room for; ``None`` if all fit."""
+        if self._first_band_left_out is None:
             return None
-        fetched = self.table.select("word", "vec").toArrow()
+        return self.table.where(frequency_band(self.table) <= self._first_band_left_out).select("word", "vec")
+
+    @cached_property
+    def broadcast(self) -> Broadcast[Lookup]:
+        """The most frequent words, and normally all, as a ``Lookup`` for tasks."""
+        fitting = self.table
+        if self._first_band_left_out is not None:
+            fitting = fitting.where(frequency_band(fitting) > self._first_band_left_out)
+        fetched = fitting.select("word", "vec").toArrow()
         numbers = fetched["vec"].combine_chunks().flatten().to_numpy()
         matrix = np.concatenate([numbers, np.zeros(self.size, numbers.dtype)]).reshape(-1, self.size)
         index = pd.Index(fetched["word"].to_pylist(), dtype=object)

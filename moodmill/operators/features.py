@@ -1,8 +1,8 @@
 """Looking a text's words up in the word vectors.
 
-While the vectors fit their broadcast limit, a lookup is a map over Arrow batches and nothing is
-shuffled. A join would have to take every text apart and shuffle it back together, so it serves
-only larger vocabularies. Both ways give the same result.
+Frequent words are looked up in a broadcast, as a map over Arrow batches that shuffles nothing. A join
+would have to take every text apart and shuffle it back together. So it serves only the rare words
+of a vocabulary that exceeds the broadcast limit, and only the texts that hold such words.
 """
 
 from collections.abc import Iterable
@@ -27,43 +27,62 @@ def with_features(rows: DataFrame, vectors: WordVectors) -> DataFrame:
     A text without words gets zeros.
     """
     lookup = vectors.broadcast
-    if lookup is None:
-        sums = [F.sum(F.col("vec")[position].cast("double")) for position in range(vectors.size)]
-        means = F.array(*(F.coalesce(total, F.lit(0.0)) / F.count("*") for total in sums))
-        return _aggregate_by_join(rows, vectors, means.alias("features")).drop("words")
 
     @F.arrow_udf("array<double>")
     def text_vector(texts: pa.Array) -> pa.Array:
         return from_matrix(mean_vectors(lookup.value, texts))
 
-    return rows.withColumn("features", text_vector("words")).drop("words")
+    pooled = rows.withColumn("features", text_vector("words"))
+    if vectors.remainder is None:
+        return pooled.drop("words")
+    unfinished = pooled.withColumns({"_length": F.size("words"), "_rare": _outside_broadcast(vectors)}).drop("words")
+    sums = F.array(*(F.coalesce(F.sum(F.col("vec")[position]), F.lit(0.0)) for position in range(vectors.size)))
+    completed = F.zip_with("features", "_found", lambda mean, rare_sum: mean + rare_sum / F.col("_length"))
+    return (
+        _join_rare_words(unfinished, vectors.remainder, sums)
+        .withColumn("features", F.coalesce(completed, "features"))
+        .drop("_length", "_found")
+    )
 
 
 def with_unknown_words(rows: DataFrame, vectors: WordVectors) -> DataFrame:
     """Add ``unknown``: those of ``words`` that have no vector, with repeats and in any order."""
+    if vectors.remainder is None:
+        return rows.withColumn("unknown", _outside_broadcast(vectors))
+    missing = F.collect_list(F.when(F.col("vec").isNull(), F.col("word")))
+    return (
+        _join_rare_words(rows.withColumn("_rare", _outside_broadcast(vectors)), vectors.remainder, missing)
+        .withColumn("unknown", F.coalesce("_found", F.array()))
+        .drop("_found")
+    )
+
+
+def _outside_broadcast(vectors: WordVectors) -> Column:
     lookup = vectors.broadcast
-    if lookup is None:
-        missing = F.collect_list(F.when(F.col("vec").isNull(), F.col("word")))
-        return _aggregate_by_join(rows, vectors, missing.alias("unknown"))
 
     @F.arrow_udf("array<string>")
     def without_vector(texts: pa.Array) -> pa.Array:
         return unknown_words(lookup.value, texts)
 
-    return rows.withColumn("unknown", without_vector("words"))
+    return without_vector("words")
 
 
-def _aggregate_by_join(rows: DataFrame, vectors: WordVectors, aggregate: Column) -> DataFrame:
-    """Add an aggregate over each row's ``word`` and ``vec`` pairs, broadcasting nothing.
+def _join_rare_words(rows: DataFrame, remainder: DataFrame, aggregate: Column) -> DataFrame:
+    """Replace the words in ``_rare`` by ``_found``, an aggregate over their ``word`` and ``vec``; null without any.
 
-    Frequent words would swamp their tasks, so occurrences are salted by row. A vector is copied
-    only to the salts under which its word occurs.
+    A word that was rare in training may flood these texts, so occurrences are salted by row. A vector
+    is copied only to the salts under which its word occurs. Row numbers are checkpointed, since a
+    recomputed partition need not repeat them.
     """
-    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    finished, waiting = numbered.where(F.size("_rare") == 0), numbered.where(F.size("_rare") > 0)
     salt = F.pmod(F.xxhash64("_row"), F.lit(shuffle_width(rows.sparkSession)))
-    occurrences = numbered.select("_row", salt.alias("_salt"), F.explode_outer("words").alias("word"))
-    salted_vectors = (
-        occurrences.select("word", "_salt").distinct().join(vectors.table.select("word", "vec").hint("merge"), "word")
+    occurrences = waiting.select("_row", salt.alias("_salt"), F.explode("_rare").alias("word"))
+    salted_vectors = occurrences.select("word", "_salt").distinct().join(remainder.hint("merge"), "word")
+    found = (
+        occurrences.join(salted_vectors.hint("merge"), ["word", "_salt"], "left")
+        .groupBy("_row")
+        .agg(aggregate.alias("_found"))
     )
-    per_row = occurrences.join(salted_vectors.hint("merge"), ["word", "_salt"], "left").groupBy("_row").agg(aggregate)
-    return numbered.join(per_row.hint("merge"), "_row").drop("_row")
+    joined = waiting.join(found.hint("merge"), "_row")
+    return joined.unionByName(finished, allowMissingColumns=True).drop("_row", "_rare")

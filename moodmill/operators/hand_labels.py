@@ -1,23 +1,19 @@
-"""Judging logged predictions by labels that people added, and choosing rows for them to label."""
+"""Judging logged predictions by labels that people added."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.draws import DEFAULT_SEED, random_fraction
 from moodmill.functions.labels import binary_label, is_binary
 from moodmill.operators.inspection import with_valid_label
-from moodmill.operators.logs import intact
 from moodmill.operators.metrics import OUTCOMES, outcome_counts, with_rates
-from moodmill.operators.partitioning import top_k
+from moodmill.operators.partitioning import MAX_BROADCAST_TEXT_BYTES, texts_fit_broadcast
 from moodmill.operators.scoring import TextScorer
 
-SAMPLE_SIZE = 500
-
 
 def evaluate(hand_labels: DataFrame) -> DataFrame:
     """Each model's outcome counts and rates. Rows without a usable prediction or label are ``skipped_rows``."""
     labelled = hand_labels.withColumn("label", binary_label(F.col("hand_label")))
-    return _judge(labelled, F.lit(1), "skipped_rows")
+    return _judge(labelled, "skipped_rows")
 
 
 def majority_labels(hand_labels: DataFrame) -> DataFrame:
@@ -30,13 +26,19 @@ def majority_labels(hand_labels: DataFrame) -> DataFrame:
     return votes.where("lead != 0").select("original_text", (F.col("lead") > 0).cast("double").alias("label"))
 
 
-def evaluate_log(log: DataFrame, hand_labels: DataFrame) -> DataFrame:
+def evaluate_log(
+    log: DataFrame, hand_labels: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_TEXT_BYTES
+) -> DataFrame:
     """Judge every log row by its text's majority label. The rest are ``unjudged_rows``.
 
-    The log is counted before the join, so that a viral text takes a few rows through it.
+    People label little, so the labels usually go to the log, which is then not shuffled at all. If
+    they are too many, the log is counted before the join, so that a viral text takes a few rows through it.
     """
+    truths = majority_labels(hand_labels)
+    if texts_fit_broadcast(hand_labels, "original_text", max_broadcast_bytes):
+        return _judge(log.join(F.broadcast(truths), "original_text", "left"), "unjudged_rows")
     counted = log.groupBy("original_text", "model_name", "prediction").agg(F.count("*").alias("copies"))
-    return _judge(counted.join(majority_labels(hand_labels), "original_text", "left"), F.col("copies"), "unjudged_rows")
+    return _judge(counted.join(truths, "original_text", "left"), "unjudged_rows", "copies")
 
 
 def rescore(hand_labels: DataFrame, scorer: TextScorer) -> DataFrame:
@@ -52,36 +54,6 @@ def rescore(hand_labels: DataFrame, scorer: TextScorer) -> DataFrame:
     )
 
 
-def sample_for_labelling(log: DataFrame, size: int = SAMPLE_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Draw ``size`` intact rows of each model with equal chances, numbered by ``sample_no``.
-
-    Every row gets a random waiting time and the shortest win. Log rows have no id, so equal rows
-    are counted instead of numbered: among ``c`` copies, the first waits an exponential time divided
-    by ``c``, the next a further one divided by ``c - 1``, and so on. That is repeatable, and only
-    rows whose first copy wins need their other copies' times at all.
-    """
-    fields = ["logged_at", "original_text", "prediction"]
-
-    def wait(copy: Column) -> Column:
-        return -F.log(random_fraction("sample", seed, "model_name", *fields, copy)) / (F.col("copies") - copy)
-
-    distinct = (
-        intact(log)
-        .where(F.col("original_text").isNotNull())
-        .groupBy("model_name", *fields)
-        .agg(F.count("*").alias("copies"))
-    )
-    first_copies = distinct.withColumn("time", wait(F.lit(0).cast("bigint")))
-    contenders = top_k(first_copies, ["model_name"], ["time", *fields], size, "place")
-    last_copy = F.least(F.col("copies") - 1, size - F.col("place"))
-    copies = contenders.withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
-    in_turn = Window.partitionBy("model_name", "place").orderBy("copy")
-    timed = copies.withColumn("time", F.sum(wait(F.col("copy"))).over(in_turn))
-    return top_k(timed, ["model_name"], ["time", "place"], size, "sample_no").select("model_name", "sample_no", *fields)
-
-
-def _judge(rows: DataFrame, copies: Column, remainder: str) -> DataFrame:
-    counts = rows.groupBy("model_name").agg(
-        F.sum(copies).alias("all_rows"), *outcome_counts(F.col("prediction"), F.col("label"), copies)
-    )
+def _judge(rows: DataFrame, remainder: str, copies: str = "1") -> DataFrame:
+    counts = rows.groupBy("model_name").agg(F.expr(f"sum({copies}) AS all_rows"), *outcome_counts(copies=copies))
     return with_rates(counts.selectExpr("model_name", f"all_rows - tp - fp - fn - tn AS {remainder}", *OUTCOMES))

@@ -11,20 +11,20 @@ from moodmill.operators.partitioning import top_k
 OUTCOMES = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
 
 
-def outcome_counts(prediction: Column, label: Column, rows: Column | int = 1) -> list[Column]:
-    """Aggregates for ``tp``, ``fp``, ``fn`` and ``tn``, where an input row stands for ``rows`` rows.
+def outcome_counts(prediction: str = "prediction", copies: str = "1") -> list[Column]:
+    """Aggregates for ``tp``, ``fp``, ``fn`` and ``tn`` against ``label``. Both arguments are SQL expressions.
 
-    A row counts only if both prediction and label are 0 or 1.
+    A row counts ``copies`` times, and only if both prediction and label are 0 or 1.
     """
     return [
-        F.coalesce(F.sum(F.when((prediction == predicted) & (label == true), rows)), F.lit(0)).alias(name)
+        F.expr(f"coalesce(sum(if({prediction} = {predicted} AND label = {true}, {copies}, 0)), 0) AS {name}")
         for name, (predicted, true) in OUTCOMES.items()
     ]
 
 
-def confusion(rows: DataFrame, group: Sequence[Column | str], label: str = "label") -> DataFrame:
-    """The four outcome counts of ``prediction`` per group."""
-    return rows.groupBy(*group).agg(*outcome_counts(F.col("prediction"), F.col(label)))
+def confusion(rows: DataFrame, group: Sequence[Column | str]) -> DataFrame:
+    """The four outcome counts of ``prediction`` against ``label`` per group."""
+    return rows.groupBy(*group).agg(*outcome_counts())
 
 
 def with_rates(counts: DataFrame) -> DataFrame:
@@ -52,11 +52,8 @@ def at_largest_prediction() -> Column:
 def threshold_sweep(rows: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Outcome counts and rates of predicting 1 for a ``score`` above each threshold, from one scan."""
     points = [
-        F.struct(
-            F.lit(float(threshold)).alias("threshold"),
-            *outcome_counts((F.col("score") > threshold).cast("int"), F.col("label")),
-        )
-        for threshold in thresholds
+        F.struct(F.lit(threshold).alias("threshold"), *outcome_counts(f"int(score > {threshold}D)"))
+        for threshold in map(float, thresholds)
     ]
     return with_rates(rows.agg(F.array(*points).alias("points")).select(F.inline("points")))
 

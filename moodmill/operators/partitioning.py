@@ -9,16 +9,25 @@ from pyspark.sql import functions as F
 from moodmill.runtime import task_slots
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_TEXT_BYTES = 64 * 2**20
+BROADCAST_BYTES_PER_ROW = 64
+MAX_TASKS_PER_SPLIT = 64
 TOP_K_SHARDS = 64
 
 
+def partition_count(rows: DataFrame) -> int:
+    """How many tasks read a scan or a cached table. For any other plan this would run its shuffles."""
+    return rows.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Let all cores share heavy per-row work on an input with few splits.
+    """Let all cores share heavy per-row work on an input that is read in a single wave of tasks.
 
-    An input that is large enough to occupy the cluster is returned as it is, without a shuffle.
+    Such an input may have its rows in far fewer tasks than it has splits, since Parquet row groups
+    and CSV files cannot be divided. An input of several waves is returned as it is, without a shuffle.
     """
-    slots = task_slots(scan.sparkSession)
-    return scan.repartition(slots) if 2 * scan.rdd.getNumPartitions() <= slots else scan
+    splits, slots = partition_count(scan), task_slots(scan.sparkSession)
+    return scan.repartition(min(slots, splits * MAX_TASKS_PER_SPLIT)) if 0 < splits <= slots else scan
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
@@ -37,6 +46,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
 
 
+def texts_fit_broadcast(rows: DataFrame, text: str, max_bytes: int = MAX_BROADCAST_TEXT_BYTES) -> bool:
+    """Measure whether a table with these rows' texts and a few numbers is small enough to broadcast."""
+    return (rows.agg(F.sum(F.octet_length(text) + BROADCAST_BYTES_PER_ROW)).first()[0] or 0) <= max_bytes
+
+
 def with_running_totals(
     rows: DataFrame,
     group: Sequence[str],
@@ -67,7 +81,7 @@ def with_running_totals(
         )
     )
     so_far = (
-        Window.partitionBy(*group, "_section")
+        Window.partitionBy("_section", *group)
         .orderBy(F.desc_nulls_last("_carried"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from moodmill.models.classifiers import Classifier
 from moodmill.models.word_vectors import WordVectors, from_matrix, to_matrix
 from moodmill.operators.features import with_features, with_words
+from moodmill.runtime import side_by_side
 
 
 class SavedModels(Protocol):
@@ -65,7 +66,10 @@ class TextScorer:
     @classmethod
     def load(cls, saved: SavedModels, names: Sequence[str], stop_words: Sequence[str]) -> "TextScorer":
         """A scorer with the saved word vectors and the named classifiers."""
-        return cls(stop_words, saved.load_word_vectors(), saved.load_classifiers(names))
+        vectors = saved.load_word_vectors()
+        spark = vectors.table.sparkSession
+        classifiers, _ = side_by_side(spark, lambda: saved.load_classifiers(names), lambda: vectors.broadcast)
+        return cls(stop_words, vectors, classifiers)
 
     @property
     def names(self) -> list[str]:

@@ -60,14 +60,16 @@ def stratified_split_approx(spark: SparkSession, data_dir: str, seed: int = DEFA
 
 def shuffle_and_index(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each labelled set with a gapless index in a shuffled order."""
-    indexed = splitting.with_shuffled_index(read_table(spark, data_dir, "labelled_texts"), ["set_name"], ["row_id"], seed)
+    sets = read_table(spark, data_dir, "labelled_texts")
+    indexed = splitting.with_shuffled_index(sets, ["set_name"], ["row_id"], seed)
     return indexed.select("row_id", "set_name", "row_index", "raw_text", "sentiment")
 
 
 def assign_folds(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The cross-validation fold of each validly labelled training row, as tuning uses it."""
     train = read_table(spark, data_dir, "labelled_texts").where(F.col("set_name") == splitting.TRAIN)
-    return splitting.with_folds(inspection.with_valid_label(train), "row_id", seed=seed).select("row_id", "label", "fold")
+    folded = splitting.with_folds(inspection.with_valid_label(train), "row_id", seed=seed)
+    return folded.select("row_id", "label", "fold")
 
 
 def _labelled_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

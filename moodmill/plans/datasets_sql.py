@@ -33,7 +33,9 @@ FROM labelled_texts
 QUALIFY row_number() OVER (PARTITION BY set_name ORDER BY row_id) <= 20
 """
 
-MATCHING_TWEETS_SQL = "SELECT item_id, sentiment, sentiment_text FROM tweets WHERE sentiment_text = 'good morning everyone!'"
+MATCHING_TWEETS_SQL = """
+SELECT item_id, sentiment, sentiment_text FROM tweets WHERE sentiment_text = 'good morning everyone!'
+"""
 
 ROW_VERDICTS_SQL = f"""
 SELECT row_id, {sql.binary_label("sentiment")} AS label,

@@ -9,9 +9,9 @@ from moodmill.learning.embeddings import learn_word_vectors, load_or_learn_word_
 from moodmill.operators import vocabulary
 from moodmill.operators.features import with_features, with_words
 from moodmill.operators.splitting import SET_NAMES, TEST, TRAIN
-from moodmill.plans.inputs import labelled_set, prepared_set, saved_vectors
-from moodmill.runtime import persisted, scratch_folder
-from moodmill.sources.model_store import WORD_VECTORS, ModelStore
+from moodmill.plans.inputs import labelled_set, model_store, prepared_set, saved_vectors
+from moodmill.runtime import persisted
+from moodmill.sources.model_store import WORD_VECTORS
 from moodmill.sources.tables import has_table, read_stop_words, read_texts
 
 STREAM = "stream"
@@ -24,7 +24,7 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_word_vectors(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Learn word vectors from the train set and save them. Fails if ``model_root`` has some already."""
-    store = ModelStore(spark, model_root or scratch_folder(spark, "models"))
+    store = model_store(spark, model_root)
     store.require_absent([WORD_VECTORS])
     with persisted(prepared_set(spark, data_dir, TRAIN).select("words")) as texts:
         store.save_word_vectors(learn_word_vectors(texts))
@@ -42,7 +42,7 @@ def build_training_frame(spark: SparkSession, data_dir: str, model_root: str | N
         vectors = saved_vectors(spark, data_dir)
     else:
         with persisted(texts):
-            vectors = load_or_learn_word_vectors(texts, ModelStore(spark, model_root or scratch_folder(spark, "models")))
+            vectors = load_or_learn_word_vectors(texts, model_store(spark, model_root))
     return with_features(texts, vectors).select("row_id", "features", numeric_label(F.col("sentiment")).alias("label"))
 
 

@@ -26,7 +26,8 @@ GROUP BY word
 VOCABULARY_SQL = f"SELECT * FROM ({TRAIN_WORD_COUNTS_SQL}) WHERE occurrences >= 15"
 
 VOCABULARY_CHANGES_SQL = f"""
-SELECT word, coalesce(counts.occurrences, 0) AS occurrences, CASE WHEN vec IS NULL THEN 'added' ELSE 'dropped' END AS effect
+SELECT word, coalesce(counts.occurrences, 0) AS occurrences,
+       CASE WHEN vec IS NULL THEN 'added' ELSE 'dropped' END AS effect
 FROM ({TRAIN_WORD_COUNTS_SQL}) AS counts FULL JOIN word_vectors USING (word)
 WHERE (vec IS NULL) = (coalesce(counts.occurrences, 0) >= 15)
 """

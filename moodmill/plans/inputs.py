@@ -9,6 +9,8 @@ from moodmill.models.word_vectors import WordVectors
 from moodmill.operators.corpora import Corpora
 from moodmill.operators.features import with_words
 from moodmill.operators.scoring import TextScorer
+from moodmill.runtime import scratch_folder
+from moodmill.sources.model_store import ModelStore
 from moodmill.sources.tables import ModelTables, read_stop_words, read_table, read_texts
 
 
@@ -35,3 +37,8 @@ def saved_vectors(spark: SparkSession, data_dir: str) -> WordVectors:
 def saved_scorer(spark: SparkSession, data_dir: str, names: Sequence[str]) -> TextScorer:
     """A scorer with the stop list, the saved word vectors and the named saved classifiers."""
     return TextScorer.load(ModelTables(spark, data_dir), names, read_stop_words(spark, data_dir))
+
+
+def model_store(spark: SparkSession, model_root: str | None) -> ModelStore:
+    """The store under ``model_root``, or a new one in scratch space."""
+    return ModelStore(spark, model_root or scratch_folder(spark, "models"))

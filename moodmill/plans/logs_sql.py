@@ -19,7 +19,8 @@ HAVING logreg_rows <> randforest_rows OR logreg_rows <> svc_rows OR torn_rows >
 OUTAGES_SQL = f"""
 SELECT *, (epoch_us(silent_until) - epoch_us(silent_from)) / 1e6 AS silent_seconds
 FROM (
-    SELECT model_name, lag(instant) OVER (PARTITION BY model_name ORDER BY instant) AS silent_from, instant AS silent_until
+    SELECT model_name, lag(instant) OVER (PARTITION BY model_name ORDER BY instant) AS silent_from,
+           instant AS silent_until
     FROM (SELECT DISTINCT model_name, {sql.utc("logged_at")} AS instant FROM prediction_log WHERE logged_at IS NOT NULL)
 )
 WHERE silent_seconds > 300
@@ -77,7 +78,8 @@ WITH {sql.scored_texts("hand_labels", "original_text")}
 SELECT model_name, count(*) AS judged_rows, count(*) FILTER (logged = label) AS logged_right,
        count(*) FILTER (prediction = label) AS rescored_right
 FROM (
-    SELECT model_name, coalesce(original_text, '') AS text, prediction AS logged, {sql.binary_label("hand_label")} AS label
+    SELECT model_name, coalesce(original_text, '') AS text, prediction AS logged,
+           {sql.binary_label("hand_label")} AS label
     FROM hand_labels WHERE prediction IN (0, 1) AND label IS NOT NULL
 ) JOIN scored USING (model_name, text)
 GROUP BY model_name

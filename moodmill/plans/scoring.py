@@ -10,9 +10,8 @@ from moodmill.operators import metrics
 from moodmill.operators.inspection import with_valid_label
 from moodmill.operators.scoring import probability
 from moodmill.operators.splitting import TEST
-from moodmill.plans.inputs import labelled_set, saved_scorer
-from moodmill.runtime import scratch_folder
-from moodmill.sources.model_store import WORD_VECTORS, ModelStore
+from moodmill.plans.inputs import labelled_set, model_store, saved_scorer
+from moodmill.sources.model_store import WORD_VECTORS
 from moodmill.sources.tables import ModelTables, read_texts
 
 SWEPT_THRESHOLDS = (0.0, 0.4, 0.5, 0.6)
@@ -55,7 +54,7 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_store_round_trip(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Copy the saved models into a model store, load them by name, and return a checksum of each copy."""
-    tables, store = ModelTables(spark, data_dir), ModelStore(spark, model_root or scratch_folder(spark, "models"))
+    tables, store = ModelTables(spark, data_dir), model_store(spark, model_root)
     store.require_absent([WORD_VECTORS, *MODEL_NAMES])
     store.save_word_vectors(tables.load_word_vectors())
     store.save_classifiers(tables.load_classifiers(MODEL_NAMES))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions import text
-from moodmill.operators.vocabulary import cleaning_losses
+from moodmill.operators.cleaning_losses import cleaning_losses
 from moodmill.sources.tables import read_stop_words, read_table, read_texts
 
 
@@ -53,7 +53,7 @@ def clean_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower-case tokens of each uncleaned tweet."""
     tokenized = read_table(spark, data_dir, "tweets").withColumn("tokens", text.tokenize(F.col("sentiment_text")))
-    return tokenized.select("item_id", F.array_join("tokens", " ").alias("tokens"), F.size("tokens").alias("token_count"))
+    return tokenized.selectExpr("item_id", "array_join(tokens, ' ') AS tokens", "size(tokens) AS token_count")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,37 @@
 """The Spark session, its shared scratch space and helpers for running jobs on it."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A long-running stream would otherwise keep the checkpointed rows of every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of each expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_checkpoint_dir_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "moodmill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, leaving the master and its resources to ``spark-submit`` unless given."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -39,26 +45,29 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which every executor can reach, ready for checkpoints.
 
     Only a session on a single machine may leave that setting out; it gets a temporary folder.
     """
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="moodmill-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/moodmill/{purpose}-{uuid.uuid4().hex}"
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
+    with _checkpoint_dir_lock:
+        if not context.getCheckpointDir():
+            if not named and not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="moodmill-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/moodmill/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which outlives any executor, and read it back."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a checkpoint in the shared folder, which outlives any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 @contextmanager
@@ -87,7 +96,12 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:
-    """Submit the Spark jobs of independent actions side by side; results keep the items' order."""
+    """Apply an action to each item, submitting their Spark jobs side by side. Results keep the items' order."""
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [result.result() for result in pending]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of independent actions whose Spark jobs run at the same time."""
+    return in_parallel(spark, lambda action: action(), actions, at_once=len(actions))

@@ -23,7 +23,7 @@ TWEET_ENCODING = "ISO-8859-1"
 FILES_PER_BATCH = 500
 
 
-def read_tweet_files(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_tweet_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Latin-1 CSV files of labelled tweets as ``item_id, sentiment, sentiment_text``."""
     tweets = read_csv(spark, path, TWEET_FILE_SCHEMA, header=True, encoding=TWEET_ENCODING, line_end=line_end)
     return tweets.toDF("item_id", "sentiment", "sentiment_text")
@@ -94,7 +94,7 @@ def read_sentence_files(
         fields = F.split("value", "\t", 2)
         return lines.select(fields[0].cast("bigint").alias("line_id"), "site", fields[1].alias("line_text"))
     # Positions hold only for one way of splitting the files, so they are pinned before they are counted.
-    pinned = materialize(lines.withColumn("position", F.monotonically_increasing_id()), "sentence-lines")
+    pinned = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
     block = F.struct("site", "file_path", "file_block_start")
     counted = with_running_totals(pinned, [], block, ["position"], {"lines": F.lit(1)})
     return counted.select((F.col("lines") - 1).alias("line_id"), "site", F.col("value").alias("line_text"))

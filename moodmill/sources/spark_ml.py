@@ -19,6 +19,7 @@ from moodmill.models.classifiers import (
 )
 from moodmill.models.word_vectors import WordVectors
 from moodmill.operators.partitioning import collect_bounded
+from moodmill.sources import folders
 
 
 def word2vec_table(model: Word2VecModel) -> DataFrame:
@@ -28,7 +29,8 @@ def word2vec_table(model: Word2VecModel) -> DataFrame:
 
 def read_word_vectors(spark: SparkSession, path: str) -> WordVectors:
     """A saved ``Word2VecModel``. Its data is scanned as a table, so it may be of any size."""
-    return WordVectors(spark.read.schema("word string, vector array<float>").parquet(f"{path}/data").toDF("word", "vec"))
+    saved = spark.read.schema("word string, vector array<float>").parquet(f"{path}/data")
+    return WordVectors(saved.toDF("word", "vec"))
 
 
 def read_forest(spark: SparkSession, path: str) -> Forest:
@@ -47,8 +49,13 @@ def read_forest(spark: SparkSession, path: str) -> Forest:
 
 
 def read_classifier(spark: SparkSession, name: str, path: str) -> Classifier:
-    """A saved Spark ML classifier of the named kind. Linear models keep their threshold."""
+    """A saved Spark ML classifier of the named kind. Linear models keep their threshold.
+
+    Of a saved ``CrossValidatorModel``, its best model is taken.
+    """
     check_model_names([name])
+    if folders.exists(spark, f"{path}/bestModel"):
+        path = f"{path}/bestModel"
     if name == RANDFOREST:
         return read_forest(spark, path)
     if name == SVC:

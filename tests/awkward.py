@@ -77,10 +77,12 @@ def _holdout_rows() -> list[tuple]:
         for example in range(90)
     ]
     rows += [(example, "randforest", 1, example % 2, example / 10, 0.0, 0.0) for example in range(10)]
-    return rows + [(example, "randforest", 2, example // 5, example / 10, 0.0, float(example > 2)) for example in range(10)]
+    rows += [(example, "randforest", 2, example // 5, example / 10, 0.0, float(example > 2)) for example in range(10)]
+    return rows
 
 
-_posts = [(number, _draw.choice(INSTANTS), text) for number, text in enumerate(TEXTS + [_text(False) for _ in range(60)])]
+_post_texts = TEXTS + [_text(False) for _ in range(60)]
+_posts = [(number, _draw.choice(INSTANTS), text) for number, text in enumerate(_post_texts)]
 _review_folders = ["train/pos", "train/neg", "test/pos", "test/neg"]
 _odd_paths = [
     *("train/pos/_x", "test/neg/.y", "test/neg/..", "train/neg/a b%20+:é.gz", "train/pos/1.txt\n"),

@@ -80,8 +80,11 @@ def test_all_jobs_in_order(spark, tmp_path, capsys):
 
 
 def test_models_adopted_from_spark_ml_predict_as_they_did_there(spark, tmp_path):
-    noisy = [(number, float(label if number % 7 else 1 - label), text) for number, (label, text) in enumerate(labelled_texts(150))]
-    texts = spark.createDataFrame([*noisy, (150, 0.0, ""), (151, 1.0, "fun unheard")], "id int, label double, text string")
+    noisy = [
+        (number, float(label if number % 7 else 1 - label), text)
+        for number, (label, text) in enumerate([*labelled_texts(150), (0, ""), (1, "fun unheard")])
+    ]
+    texts = spark.createDataFrame(noisy, "id int, label double, text string")
     texts.write.parquet(f"{tmp_path}/texts")
     prepared = with_words(texts.coalesce(1), "text", english_stop_words())
     models = {"word_vectors": Word2Vec(inputCol="words", outputCol="features", vectorSize=4, seed=1).fit(prepared)}

@@ -29,7 +29,12 @@ def test_columns_in_another_order_are_refused(spark, tmp_path):
 
 def test_reviews_are_read_from_label_folders(spark, tmp_path):
     root = tmp_path / "with space"
-    files = {"train/pos/1.txt": "fine \r\nmore", "train/neg/_2": "", "test/neg/3.txt": "\nlate", "train/unsup/4.txt": "x"}
+    files = {
+        "train/pos/1.txt": "fine \r\nmore",
+        "train/neg/_2": "",
+        "test/neg/3.txt": "\nlate",
+        "train/unsup/4.txt": "x",
+    }
     for path, content in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(content.encode())
@@ -46,14 +51,16 @@ def test_sentences_are_read_with_any_line_end_or_none(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes(b"heading\n\n Good\tone. \t1\r\nspace after 0 \nlast\t0")
     (tmp_path / "b.txt").write_bytes(b"7\n")
     lines = read_sentence_files(spark, {"films": str(tmp_path / "a.txt"), "phones": str(tmp_path / "b.txt")})
-    assert set(bag(labelled_sentences(lines))) == {(2, "films", "Good\tone.", 1), (4, "films", "last", 0), (5, "phones", "", 7)}
+    expected = {(2, "films", "Good\tone.", 1), (4, "films", "last", 0), (5, "phones", "", 7)}
+    assert set(bag(labelled_sentences(lines))) == expected
 
 
 def test_line_numbers_run_through_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("".join(f"line {number}\n" for number in range(3000)))
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
         lines = read_sentence_files(spark, {"site": str(tmp_path / "lines.txt")}).collect()
-    assert sorted((line.line_id, line.line_text) for line in lines) == [(number, f"line {number}") for number in range(3000)]
+    expected = [(number, f"line {number}") for number in range(3000)]
+    assert sorted((line.line_id, line.line_text) for line in lines) == expected
 
 
 def test_numbered_lines_keep_their_ids(spark, tmp_path):
@@ -65,8 +72,10 @@ def test_numbered_lines_keep_their_ids(spark, tmp_path):
 def test_any_text_survives_the_csv_export(spark, tmp_path):
     draw = random.Random(1)
     pieces = [*"a \t\r\n\",\\#'\x00\x85é﻿ \U0001f600", "\r\n", '""', "NULL"]
-    rows = [(number, *("".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(2))) for number in range(20_000)]
-    write_labelled_set(spark.createDataFrame(rows, "row_id bigint, raw_text string, sentiment string"), f"{tmp_path}/set")
+    fields = ("".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(40_000))
+    rows = [(number, next(fields), next(fields)) for number in range(20_000)]
+    labelled = spark.createDataFrame(rows, "row_id bigint, raw_text string, sentiment string")
+    write_labelled_set(labelled, f"{tmp_path}/set")
     expected = {(number, text or None, label or None): 1 for number, text, label in rows}
     assert bag(read_labelled_set(spark, f"{tmp_path}/set")) == expected
 

@@ -39,7 +39,8 @@ def test_cleaning(spark):
 
 
 def test_markup_can_be_removed_tag_by_tag(spark):
-    check(spark, lambda value: text.strip_markup(value, greedy=False), {"p <b>hi</b> q": "p  hi  q", "<b\n>x <": " x <"})
+    cases = {"p <b>hi</b> q": "p  hi  q", "<b\n>x <": " x <"}
+    check(spark, lambda value: text.strip_markup(value, greedy=False), cases)
 
 
 def test_words(spark):

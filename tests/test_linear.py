@@ -22,7 +22,8 @@ LABELS = (FEATURES @ [1, 50, 0.02, 0] - 50 + _random.logistic(size=1500) > 0).as
 
 def examples(spark, features=FEATURES, labels=LABELS):
     folds = np.arange(len(labels), dtype=np.int32) % 3
-    return spark.createDataFrame(pa.table({"features": from_matrix(features), "label": labels, "fold": folds})).coalesce(2)
+    table = pa.table({"features": from_matrix(features), "label": labels, "fold": folds})
+    return spark.createDataFrame(table).coalesce(2)
 
 
 def objective(settings, intercept, weights, features=FEATURES, labels=LABELS):
@@ -50,7 +51,10 @@ def fitted_by(estimator, spark):
 def test_logistic_regression_is_that_of_spark_ml(spark, settings):
     (fit,) = fit_linear(examples(spark), 4, [settings])
     estimator = LogisticRegression(
-        regParam=settings.reg_param, elasticNetParam=settings.elastic_net, fitIntercept=settings.fit_intercept, tol=1e-12
+        regParam=settings.reg_param,
+        elasticNetParam=settings.elastic_net,
+        fitIntercept=settings.fit_intercept,
+        tol=1e-12,
     )
     intercept, weights = fitted_by(estimator, spark)
     assert fit.rows == len(LABELS)
@@ -86,12 +90,15 @@ def test_all_models_and_folds_share_a_few_scans(spark, monkeypatch):
 
 def test_constant_features_get_no_weight_and_copied_ones_do_no_harm(spark):
     padded = np.column_stack([FEATURES, FEATURES[:, 0], np.full(len(LABELS), 0.3), np.zeros(len(LABELS))])
-    for fit, plain in zip(fit_linear(examples(spark, padded), 7, [PLAIN, MARGIN]), fit_linear(examples(spark), 4, [PLAIN, MARGIN])):
+    plain_fits = fit_linear(examples(spark), 4, [PLAIN, MARGIN])
+    for fit, plain in zip(fit_linear(examples(spark, padded), 7, [PLAIN, MARGIN]), plain_fits):
         assert fit.model.weights[5:] == (0, 0)
         assert fit.objective == pytest.approx(plain.objective)
 
 
-@pytest.mark.parametrize("labels", [(FEATURES[:60, 0] > 0.2).astype(float), np.ones(60)], ids=["separable", "one_label"])
+@pytest.mark.parametrize(
+    "labels", [(FEATURES[:60, 0] > 0.2).astype(float), np.ones(60)], ids=["separable", "one_label"]
+)
 def test_separable_examples_end_with_a_negligible_loss(spark, labels):
     for settings, fit in zip([PLAIN, MARGIN], fit_linear(examples(spark, FEATURES[:60], labels), 4, [PLAIN, MARGIN])):
         assert objective(settings, fit.model.intercept, fit.model.weights, FEATURES[:60], labels) < 1e-4
@@ -103,7 +110,8 @@ def test_no_examples_give_a_model_of_zeros(spark):
 
 
 def test_partial_sums_may_be_added_in_several_levels(spark, monkeypatch):
-    packed, probes = losses.pack(examples(spark)).repartition(5), [losses.Probe(0, 1.0, 0.5, (0.1, 2.0, 0.0, -0.3, 1.0))]
+    packed = losses.pack(examples(spark)).repartition(5)
+    probes = [losses.Probe(0, 1.0, 0.5, (0.1, 2.0, 0.0, -0.3, 1.0))]
     (direct,) = losses.measure(packed, 5, probes)
     monkeypatch.setattr(losses, "PARTIAL_SUMS_PER_TASK", 2)
     (layered,) = losses.measure(packed, 5, probes)

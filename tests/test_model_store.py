@@ -41,7 +41,8 @@ def test_only_named_models_are_loaded_and_none_is_written_over(spark, tmp_path):
 def test_releases_are_numbered_in_turn(spark, scorer, tmp_path):
     releases = ModelReleases(spark, f"{tmp_path}/releases")
     assert releases.latest() == 0
-    assert [releases.publish(scorer.vectors, {"svc": replace(MODEL, intercept=value)}) for value in (1.0, 2.0)] == [1, 2]
+    numbers = [releases.publish(scorer.vectors, {"svc": replace(MODEL, intercept=value)}) for value in (1.0, 2.0)]
+    assert numbers == [1, 2]
     assert releases.store(releases.latest()).load_classifiers(["svc"])["svc"].intercept == 2
 
 

@@ -10,7 +10,8 @@ from tests.comparing import bag
 
 @pytest.fixture
 def lopsided(spark):
-    return spark.range(3000).selectExpr("id", "CASE WHEN id % 9 = 0 THEN NULL WHEN id % 9 = 1 THEN 'few' ELSE 'most' END AS key")
+    key = "CASE WHEN id % 9 = 0 THEN NULL WHEN id % 9 = 1 THEN 'few' ELSE 'most' END AS key"
+    return spark.range(3000).selectExpr("id", key)
 
 
 def test_running_totals_equal_those_of_one_window(lopsided):
@@ -26,11 +27,13 @@ def test_top_k_equals_a_full_ranking(lopsided, k):
     assert bag(top_k(lopsided, ["key"], [F.desc("id")], k, "place")) == bag(ranked.where(F.col("place") <= k))
 
 
-def test_only_an_input_with_few_splits_is_spread(spark):
+def test_only_an_input_of_a_single_wave_is_spread(spark):
     slots = spark.sparkContext.defaultParallelism
-    wide = spark.range(10_000_000, numPartitions=slots)
+    wide = spark.range(10_000_000, numPartitions=slots + 1)
     assert spread(wide) is wide
-    assert spread(spark.range(10_000_000, numPartitions=1).where("id < 100")).rdd.getNumPartitions() == slots
+    for splits in (1, slots):
+        in_first_split = spark.range(10_000_000, numPartitions=splits).where("id < 1000")
+        assert spread(in_first_split).select(F.spark_partition_id()).distinct().count() == min(slots, 64 * splits)
 
 
 def test_rows_beyond_the_bound_are_neither_broadcast_nor_collected(spark):

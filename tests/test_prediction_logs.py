@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators import hand_labels
 from moodmill.operators.logs import intact
+from moodmill.operators.sampling import sample_for_labelling
 from moodmill.plans.logs import sample_log_for_labelling
 from moodmill.sources.daily_logs import DailyLogStore, log_day
 from moodmill.sources.prediction_logs import PredictionLogs, read_hand_labels, read_log_files
@@ -47,7 +48,8 @@ def test_log_lines_hold_time_with_offset_text_and_prediction(spark, tmp_path):
 def test_compaction_keeps_every_row_in_one_file_and_leaves_the_source(log, logs, tmp_path):
     before = contents(tmp_path / "logs")
     final = logs.compact(["svc"], f"{tmp_path}/final")
-    expected = log.selectExpr("'svc'", "date_trunc('millisecond', logged_at)", "nullif(original_text, '')", "prediction")
+    cut_time = "date_trunc('millisecond', logged_at)"
+    expected = log.selectExpr("'svc'", cut_time, "nullif(original_text, '')", "prediction")
     assert bag(final.read(["svc"])) == bag(expected) + bag(expected)
     assert len(list((tmp_path / "final/svc").glob("*.csv"))) == 1
     assert contents(tmp_path / "logs") == before
@@ -96,7 +98,7 @@ def test_sample_is_fair_repeatable_and_written_for_labelling(spark, small_dir, t
     candidates = intact(log).where("original_text IS NOT NULL")
     sample = sample_log_for_labelling(spark, small_dir, f"{tmp_path}/sample")
     assert bag(sample.drop("sample_no")) <= bag(candidates)
-    assert bag(sample) == bag(hand_labels.sample_for_labelling(log.repartition(5)))
+    assert bag(sample) == bag(sample_for_labelling(log.repartition(5)))
     everything = candidates.toPandas()
     for name, drawn in sample.toPandas().groupby("model_name"):
         pool = everything[everything["model_name"] == name]
@@ -109,15 +111,15 @@ def test_sample_is_fair_repeatable_and_written_for_labelling(spark, small_dir, t
 
 def test_a_small_log_is_sampled_whole(log):
     candidates = intact(log).where("original_text IS NOT NULL")
-    assert bag(hand_labels.sample_for_labelling(log).drop("sample_no")) == bag(candidates)
+    assert bag(sample_for_labelling(log).drop("sample_no")) == bag(candidates)
 
 
 def test_copies_of_one_row_are_sampled_in_proportion(spark):
     log = spark.range(120_000).selectExpr(
         "string(id % 40) AS model_name",
         "timestamp_seconds(0) AS logged_at",
-        "CASE id div 40 % 3 WHEN 0 THEN 'viral' WHEN 1 THEN 'repost ' || id div 1200 ELSE 'own ' || id END AS original_text",
+        "elt(int(id div 40 % 3) + 1, 'viral', 'repost ' || id div 1200, 'own ' || id) AS original_text",
         "1D AS prediction",
     )
-    kinds = Counter(row.original_text.split()[0] for row in hand_labels.sample_for_labelling(log, size=300).collect())
+    kinds = Counter(row.original_text.split()[0] for row in sample_for_labelling(log, size=300).collect())
     assert kinds == pytest.approx({"viral": 4000, "repost": 4000, "own": 4000}, abs=200)

@@ -8,14 +8,19 @@ from moodmill.runtime import CHECKPOINT_DIR, in_parallel, scratch_folder, sessio
 
 
 def cluster_session(settings):
-    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    checkpoint_dirs = [None]
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: checkpoint_dirs[-1], setCheckpointDir=checkpoint_dirs.append
+    )
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_scratch_folders_are_new_and_lie_in_the_shared_folder():
+def test_scratch_folders_are_new_and_lie_in_the_shared_folder_with_the_checkpoints():
     session = cluster_session({CHECKPOINT_DIR: "hdfs:///shared/"})
     first, second = scratch_folder(session, "work"), scratch_folder(session, "work")
     assert first != second
     assert first.startswith("hdfs:///shared/moodmill/work-")
+    assert session.sparkContext.getCheckpointDir() == "hdfs:///shared/"
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -81,7 +81,8 @@ def test_monitors_survive_a_crash_just_after_storing_a_batch(
 
 def test_a_stream_can_score_with_vectors_too_large_to_broadcast(spark, awkward_dir, logreg_scorer, tmp_path):
     joining = replace(logreg_scorer, vectors=WordVectors(logreg_scorer.vectors.table, max_broadcast_bytes=0))
-    minutes = monitors.track_minute_sentiment(table_feed(spark, awkward_dir, "stream_lines"), joining, str(tmp_path), CATCH_UP)
+    feed = table_feed(spark, awkward_dir, "stream_lines")
+    minutes = monitors.track_minute_sentiment(feed, joining, str(tmp_path), CATCH_UP)
     assert_matches_sql(minutes, streams_sql.MINUTE_SENTIMENT_SQL, awkward_dir)
 
 
@@ -96,7 +97,8 @@ def test_a_small_table_is_stored_with_one_row_per_key(spark, tmp_path):
 
 def test_a_large_table_is_not_rewritten_for_every_batch(spark, tmp_path):
     for batch_id in range(8):
-        rows = spark.range(1, 1000, numPartitions=1).selectExpr(f"if(id = 1, 0, xxhash64(id, {batch_id})) AS key", "1L AS amount")
+        key = f"if(id = 1, 0, xxhash64(id, {batch_id})) AS key"
+        rows = spark.range(1, 1000, numPartitions=1).selectExpr(key, "1L AS amount")
         table = RunningTable(spark, str(tmp_path), TOTALS, rewrite_bytes=0)
         table.upsert(rows, batch_id)
     assert len(list(tmp_path.iterdir())) == 8, "parts of earlier runs are never removed"
@@ -111,7 +113,9 @@ def test_prepared_posts_equal_those_of_one_batch(spark, batched_feed, awkward_di
     assert sorted(stored.collect()) == sorted(expected.collect())
 
 
-def test_a_batch_cut_off_between_two_models_ends_up_once_in_every_log(spark, batched_feed, awkward_dir, scorer, tmp_path):
+def test_a_batch_cut_off_between_two_models_ends_up_once_in_every_log(
+    spark, batched_feed, awkward_dir, scorer, tmp_path
+):
     class FailingLogs(PredictionLogs):
         def append(self, model, rows, batch_name):
             if model == "svc" and batch_name.endswith("1"):
@@ -133,7 +137,8 @@ def test_a_batch_cut_off_between_two_models_ends_up_once_in_every_log(spark, bat
 def test_a_timed_run_ends_by_itself_and_the_next_one_resumes(spark, logreg_scorer, inbox, tmp_path):
     def run(final):
         feed = text_feed(spark, "text", {"path": str(inbox)})
-        logs = live.score_and_compact(feed, logreg_scorer, f"{tmp_path}/logs", f"{tmp_path}/{final}", Schedule(3600, 0.5))
+        schedule = Schedule(batch_seconds=3600, run_seconds=0.5)
+        logs = live.score_and_compact(feed, logreg_scorer, f"{tmp_path}/logs", f"{tmp_path}/{final}", schedule)
         return bag(logs.read(["logreg"]).select("original_text", "prediction"))
 
     deliver(inbox, "nothing", "")
@@ -157,12 +162,14 @@ def test_a_batch_under_way_at_the_deadline_is_finished(spark, inbox, tmp_path):
 
     deliver(inbox, "one", "post\n")
     schedule = Schedule(batch_seconds=0.1, run_seconds=0.5)
-    run_to_end(start_batches(text_feed(spark, "text", {"path": str(inbox)}), handle, f"{tmp_path}/progress", schedule), schedule)
+    feed = text_feed(spark, "text", {"path": str(inbox)})
+    run_to_end(start_batches(feed, handle, f"{tmp_path}/progress", schedule), schedule)
     assert finished == [1]
 
 
 def test_a_running_stream_takes_up_a_new_release(spark, scorer, inbox, tmp_path):
-    releases, logs = ModelReleases(spark, f"{tmp_path}/releases"), PredictionLogs(spark, f"{tmp_path}/logs", {"release": "int"})
+    releases = ModelReleases(spark, f"{tmp_path}/releases")
+    logs = PredictionLogs(spark, f"{tmp_path}/logs", {"release": "int"})
     releases.publish(scorer.vectors, scorer.classifiers)
     deliver(inbox, "one", "a great day\n")
     refreshing = RefreshingScorer(releases, ["logreg"], scorer.stop_words)
@@ -190,7 +197,8 @@ def test_each_socket_run_adds_to_the_logs_as_a_new_stream(spark, logreg_scorer,
     monkeypatch.setattr(live, "socket_feed", lambda spark, host, port: text_feed(spark, "text", {"path": str(inbox)}))
     deliver(inbox, "one", "a great day\n")
     for run in (1, 2):
-        final = live.score_socket(spark, "feed.invalid", 9, logreg_scorer, f"{tmp_path}/logs", f"{tmp_path}/{run}", CATCH_UP)
+        folders = f"{tmp_path}/logs", f"{tmp_path}/{run}"
+        final = live.score_socket(spark, "feed.invalid", 9, logreg_scorer, *folders, CATCH_UP)
         assert final.read(["logreg"]).count() == run
 
 

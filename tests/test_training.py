@@ -102,13 +102,15 @@ def test_tuning_job_saves_the_best_candidate(spark, small_dir, csv_dir, stop_wor
 
 
 def test_the_last_parameter_of_a_grid_varies_fastest():
-    assert [tuple(point.values()) for point in grid_points({"a": (1, 2), "b": "xy"})] == [(1, "x"), (1, "y"), (2, "x"), (2, "y")]
+    points = grid_points({"a": (1, 2), "b": "xy"})
+    assert [tuple(point.values()) for point in points] == [(1, "x"), (1, "y"), (2, "x"), (2, "y")]
 
 
 def test_cross_validation_equals_that_of_spark_ml(spark, train_matrix):
     features, signs = train_matrix
     columns = {"features": from_matrix(features[:, :4].copy()), "label": (signs + 1) / 2}
-    examples = spark.createDataFrame(pa.table(columns | {"fold": np.arange(len(signs), dtype=np.int32) % 2})).coalesce(1)
+    columns["fold"] = np.arange(len(signs), dtype=np.int32) % 2
+    examples = spark.createDataFrame(pa.table(columns)).coalesce(1)
     trials = cross_validate(examples, 4, STANDARD_SETTINGS["logreg"], {"reg_param": (0.0, 0.1, 9.0, 0.0)}, folds=2)
     estimator = LogisticRegression(elasticNetParam=0.5, tol=1e-9)
     validator = CrossValidator(
@@ -119,7 +121,7 @@ def test_cross_validation_equals_that_of_spark_ml(spark, train_matrix):
         foldCol="fold",
     )
     expected = validator.fit(examples.withColumn("features", array_to_vector("features"))).avgMetrics
-    assert [trial.mean_auc for trial in trials] == pytest.approx([*expected, expected[0]], abs=1e-4)
+    assert [trial.mean_metric for trial in trials] == pytest.approx([*expected, expected[0]], abs=1e-4)
     assert best_trial(trials).candidate == 1 + np.argmax(expected)
 
 
@@ -138,11 +140,13 @@ def test_each_penalised_refit_is_at_its_minimum(spark, small_dir, train_matrix):
     fits = training.refit_logreg_penalty_grid(spark, small_dir).collect()
     assert [(fit.reg_param, fit.elastic_net) for fit in fits] == [(r, a) for r in (0.1, 0.2) for a in (0, 0.5, 0.8, 1)]
     for fit in fits:
-        l1, l2, scaled = fit.reg_param * fit.elastic_net, fit.reg_param * (1 - fit.elastic_net), fit.weights * deviations
+        l1, l2 = fit.reg_param * fit.elastic_net, fit.reg_param * (1 - fit.elastic_net)
+        scaled = fit.weights * deviations
         signed = signs * (features @ fit.weights + fit.intercept)
         residuals = -signs / (1 + np.exp(signed)) / len(signs)
         slopes = residuals @ features / deviations + l2 * scaled
-        assert fit.objective == pytest.approx(np.logaddexp(0, -signed).mean() + l1 * abs(scaled).sum() + l2 * scaled @ scaled / 2)
+        penalty = l1 * abs(scaled).sum() + l2 * scaled @ scaled / 2
+        assert fit.objective == pytest.approx(np.logaddexp(0, -signed).mean() + penalty)
         assert abs(residuals.sum()) < 1e-6
         assert np.where(scaled == 0, abs(slopes) - l1, abs(slopes + l1 * np.sign(scaled))).max() < 1e-6
 
