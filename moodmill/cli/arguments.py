@@ -8,7 +8,7 @@ from typing import NoReturn
 from moodmill.cli import commands
 from moodmill.functions.draws import DEFAULT_SEED
 from moodmill.learning.tuning import AUC, METRICS
-from moodmill.models.classifiers import MODEL_NAMES
+from moodmill.models.classifiers import LOGREG, MODEL_NAMES
 from moodmill.models.word_vectors import MIN_COUNT, VECTOR_SIZE
 from moodmill.operators.sampling import SAMPLE_SIZE
 from moodmill.operators.splitting import FOLDS
@@ -63,7 +63,12 @@ SHARED_ARGUMENTS = {
     "--final": {"required": True, "help": "folder for the compacted logs"},
     "--output": {"required": True, "help": "folder for the result"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random draws (default: %(default)s)"},
+    "--data": {"required": True, "help": "folder with one <table>.parquet per table"},
+    "--duration": {"type": parse_duration, "default": "2 minutes", "help": "default: %(default)s"},
+    "--batch-interval": {"type": parse_duration, "default": "60 seconds", "help": "default: %(default)s"},
+    "--catch-up": {"action": "store_true", "help": "work off what is waiting, then stop"},
 }
+SCHEDULE_ARGUMENTS = ("--duration", "--batch-interval", "--catch-up")
 TRAINING_ARGUMENTS = ("--train", "--models", "--stop-words", "--vector-size", "--min-count")
 OPTIONAL_OUTPUT = "folder for the whole result as Parquet (default: print its first rows)"
 
@@ -107,7 +112,7 @@ def _add_scoring_commands(command: AddCommand) -> None:
     score.add_argument("--input", required=True, help="Parquet table to score")
     score.add_argument("--text-column", default="text", help="its column of raw texts (default: %(default)s)")
 
-    stream = command(commands.stream, "names", "--logs", "--final", "--stop-words")
+    stream = command(commands.stream, "names", "--logs", "--final", "--stop-words", *SCHEDULE_ARGUMENTS)
     models = stream.add_mutually_exclusive_group(required=True)
     models.add_argument("--models", help="folder of saved models")
     models.add_argument("--releases", help="folder of model releases; each batch uses the newest")
@@ -115,9 +120,10 @@ def _add_scoring_commands(command: AddCommand) -> None:
     feed.add_argument("--socket", type=_address, metavar="HOST:PORT", help="read one post per line from a socket")
     feed.add_argument("--source", help="read the value column of a Spark streaming source, such as text or kafka")
     stream.add_argument("--option", action="append", default=[], type=_assignment, help="KEY=VALUE for the source")
-    stream.add_argument("--duration", type=parse_duration, default="2 minutes", help="default: %(default)s")
-    stream.add_argument("--batch-interval", type=parse_duration, default="60 seconds", help="default: %(default)s")
-    stream.add_argument("--catch-up", action="store_true", help="work off what is waiting, then stop")
+
+    monitor = command(commands.monitor, "--data", "--models", "--output", "--stop-words", *SCHEDULE_ARGUMENTS)
+    monitor.add_argument("kind", choices=commands.MONITORS, help="what to count in the table stream_lines")
+    monitor.add_argument("--model", choices=MODEL_NAMES, default=LOGREG, help="default: %(default)s")
 
     release = command(commands.release, "names", "--models")
     release.add_argument("--releases", required=True, help="folder of model releases")
@@ -147,7 +153,7 @@ def _add_other_commands(command: AddCommand) -> None:
     queries = command(commands.query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in ready_made_queries().items():
         query = queries.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
-        query.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
+        query.add_argument("--data", **SHARED_ARGUMENTS["--data"])
         query.add_argument("--output", help=OPTIONAL_OUTPUT)
 
     adopt = command(commands.adopt, "--models")

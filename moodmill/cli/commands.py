@@ -18,7 +18,8 @@ from moodmill.sources.daily_logs import DailyLogStore, on_days
 from moodmill.sources.model_store import WORD_VECTORS, ModelReleases, ModelStore
 from moodmill.sources.prediction_logs import PredictionLogs, read_hand_labels, read_spark_default_log
 from moodmill.sources.tables import english_stop_words, stop_list
-from moodmill.streaming.feeds import text_feed
+from moodmill.streaming import monitors
+from moodmill.streaming.feeds import table_feed, text_feed
 from moodmill.streaming.runner import CATCH_UP, Schedule
 from moodmill.streaming.scoring import RefreshingScorer
 
@@ -29,6 +30,14 @@ LOG_REPORTS = {
     "agreement": lambda log, names: logs.agreement(log),
     "completeness": logs.incomplete_minutes,
 }
+MONITORS = {
+    "minutes": monitors.track_minute_sentiment,
+    "hashtags": monitors.track_hashtag_sentiment,
+    "texts": monitors.track_text_predictions,
+    "unknown-words": lambda feed, scorer, output, schedule: monitors.track_unknown_words(
+        feed, scorer.stop_words, scorer.vectors, output, schedule
+    ),
+}
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -66,12 +75,17 @@ def stream(spark: SparkSession, args: Namespace) -> None:
         scorer = RefreshingScorer(ModelReleases(spark, args.releases), args.names, _stop_words(spark, args))
     else:
         scorer = TextScorer.load(ModelStore(spark, args.models), args.names, _stop_words(spark, args))
-    schedule = CATCH_UP if args.catch_up else Schedule(args.batch_interval, args.duration)
     if args.socket:
-        live.score_socket(spark, *args.socket, scorer, args.logs, args.final, schedule)
+        live.score_socket(spark, *args.socket, scorer, args.logs, args.final, _schedule(args))
     else:
         feed = text_feed(spark, args.source, dict(args.option))
-        live.score_and_compact(feed, scorer, args.logs, args.final, schedule)
+        live.score_and_compact(feed, scorer, args.logs, args.final, _schedule(args))
+
+
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of running totals current while files of posts arrive, and print its first rows at the end."""
+    scorer = TextScorer.load(ModelStore(spark, args.models), [args.model], _stop_words(spark, args))
+    _present(MONITORS[args.kind](table_feed(spark, args.data, "stream_lines"), scorer, args.output, _schedule(args)))
 
 
 def release(spark: SparkSession, args: Namespace) -> None:
@@ -135,6 +149,10 @@ def _stop_words(spark: SparkSession, args: Namespace) -> list[str]:
     return stop_list(spark.read.text(args.stop_words)) if args.stop_words else english_stop_words()
 
 
+def _schedule(args: Namespace) -> Schedule:
+    return CATCH_UP if args.catch_up else Schedule(args.batch_interval, args.duration)
+
+
 def _present(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)

@@ -15,13 +15,13 @@ from moodmill.runtime import materialize, task_slots
 from moodmill.sources.model_store import WORD_VECTORS, ModelStore
 from moodmill.sources.spark_ml import word2vec_table
 
-# A task needs some text to learn from before its vectors are worth averaging with the others'.
-MIN_WORDS_PER_TASK = 10_000
+# Tasks learn apart and their vectors are averaged, so each must meet the average word this often.
+MIN_MEETINGS_PER_TASK = 20
 MAX_WORDS_PER_TASK = 100_000_000
 
 # A small corpus is passed over repeatedly, until about this many words have been seen.
 MIN_WORDS_SEEN = 200_000
-MAX_PASSES = 10
+MAX_PASSES = 5
 
 
 @dataclass(frozen=True)
@@ -68,8 +68,8 @@ def load_or_learn_word_vectors(texts: DataFrame, store: ModelStore, settings: Sk
 
 def _train(texts: DataFrame, bands: Sequence[Row], settings: SkipGram) -> DataFrame:
     """Skip-gram vectors for the words of the given frequency bands."""
-    occurrences = sum(band.total for band in bands)
-    busy_slots = min(task_slots(texts.sparkSession), occurrences // MIN_WORDS_PER_TASK)
+    words, occurrences = sum(band.words for band in bands), sum(band.total for band in bands)
+    busy_slots = min(task_slots(texts.sparkSession), occurrences // (words * MIN_MEETINGS_PER_TASK))
     estimator = Word2Vec(
         inputCol="words",
         vectorSize=settings.size,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.draws import DEFAULT_SEED
 from moodmill.models.classifiers import Forest
-from moodmill.operators.partitioning import partition_count
+from moodmill.operators.partitioning import is_single_wave
 from moodmill.runtime import in_parallel, scratch_folder, task_slots
 from moodmill.sources.spark_ml import read_forest
 
@@ -51,15 +51,16 @@ def fit_forest_folds(
     num_trees, max_depth = max(choice.num_trees for choice in settings), max(choice.max_depth for choice in settings)
     largest = {choice: replace(choice, num_trees=num_trees, max_depth=max_depth) for choice in settings}
     fits = [(choice, fold) for choice in dict.fromkeys(largest.values()) for fold in folds]
-    if partition_count(examples) <= task_slots(spark):
-        # Every task ships statistics for all nodes of a level, so small concurrent fits share the cores.
-        examples = examples.coalesce(math.ceil(task_slots(spark) / len(folds)))
+    # A fit caches its own copy of the examples, so large ones run in turn. Small ones share the cores.
+    at_once = len(folds) if is_single_wave(examples) else 1
+    if at_once > 1:
+        examples = examples.coalesce(math.ceil(task_slots(spark) / at_once))
 
     def fit(job: tuple[ForestSettings, int]) -> Forest:
         choice, fold = job
         return fit_forest(examples.where(F.col("fold") != fold), choice)
 
-    grown = dict(zip(fits, in_parallel(spark, fit, fits, at_once=len(folds))))
+    grown = dict(zip(fits, in_parallel(spark, fit, fits, at_once)))
     return [
         [grown[largest[choice], fold].cut(choice.num_trees, choice.max_depth) for fold in folds] for choice in settings
     ]

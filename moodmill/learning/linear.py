@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from moodmill.learning.losses import NO_FOLD, Probe, Reading, measure, pack
 from moodmill.models.classifiers import LinearModel
+from moodmill.operators.partitioning import partition_count
 from moodmill.runtime import persisted
 
 LOGISTIC = "logistic"
@@ -69,7 +70,7 @@ def fit_linear_folds(
     waiting = {key: next(descent) for key, descent in descents.items()}
     fits = {}
     with persisted(pack(examples)) as packed:
-        partitions = packed.rdd.getNumPartitions()
+        partitions = partition_count(packed)
         while waiting:
             probes = list(dict.fromkeys(waiting.values()))
             readings = dict(zip(probes, measure(packed, partitions, probes)))

@@ -12,6 +12,7 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_TEXT_BYTES = 64 * 2**20
 BROADCAST_BYTES_PER_ROW = 64
 MAX_TASKS_PER_SPLIT = 64
+SKETCHES_PER_SHARD = 256
 TOP_K_SHARDS = 64
 
 
@@ -20,14 +21,19 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
+def is_single_wave(scan: DataFrame) -> bool:
+    """Whether a scan or cached table is so small that all its tasks run at once."""
+    return partition_count(scan) <= task_slots(scan.sparkSession)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Let all cores share heavy per-row work on an input that is read in a single wave of tasks.
 
     Such an input may have its rows in far fewer tasks than it has splits, since Parquet row groups
     and CSV files cannot be divided. An input of several waves is returned as it is, without a shuffle.
     """
-    splits, slots = partition_count(scan), task_slots(scan.sparkSession)
-    return scan.repartition(min(slots, splits * MAX_TASKS_PER_SPLIT)) if 0 < splits <= slots else scan
+    tasks = min(task_slots(scan.sparkSession), partition_count(scan) * MAX_TASKS_PER_SPLIT)
+    return scan.repartition(tasks) if tasks and is_single_wave(scan) else scan
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
@@ -94,6 +100,11 @@ def with_running_totals(
     )
 
 
+def sketch_shard() -> Column:
+    """A grouping key under which a few hundred tasks merge their sketches, so that no task gets those of all."""
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_SHARD)
+
+
 def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, place: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.draws import DEFAULT_SEED, random_fraction
 from moodmill.operators.logs import intact
-from moodmill.operators.partitioning import top_k
+from moodmill.operators.partitioning import is_single_wave, top_k
 
 SAMPLE_SIZE = 500
 FIELDS = ("logged_at", "original_text", "prediction")
@@ -24,9 +24,10 @@ def sample_for_labelling(log: DataFrame, size: int = SAMPLE_SIZE, seed: int = DE
     """Draw ``size`` intact rows of each model with equal chances, numbered by ``sample_no``."""
     first_draw = _draw(seed, F.lit(0).cast("bigint"))
     candidates = intact(log).where(F.col("original_text").isNotNull())
+    if not is_single_wave(log):
+        candidates = _with_a_chance(candidates, size, first_draw)
     first_copies = (
-        _with_a_chance(candidates, size, first_draw)
-        .groupBy("model_name", *FIELDS)
+        candidates.groupBy("model_name", *FIELDS)
         .agg(F.count("*").alias("copies"))
         .withColumn("time", first_draw / F.col("copies"))
     )

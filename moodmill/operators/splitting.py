@@ -17,6 +17,9 @@ SET_NAMES = (TRAIN, TEST)
 FOLDS = 5
 RANGES_PER_TASK = 16
 
+# The band of draws in which a label's last test row is sought misses it with odds of e to the minus this.
+BAND_CONFIDENCE = 100
+
 
 def stratified_split(
     rows: DataFrame, label: str, key: str, test_share: float, seed: int = DEFAULT_SEED, within: Sequence[str] = ()
@@ -25,53 +28,47 @@ def stratified_split(
 
     Every label gets its proportional number of test rows, separately for each value of the columns
     ``within``. ``key`` must be unique. A label's test rows are those with the lowest draws, yet no
-    label is ever sorted: a histogram shows which narrow range of draws holds the last test row,
-    only that range is ranked, and all rows are then compared with that one row where they lie.
+    label is ever sorted. Draws are spread evenly, so the last test row lies in a known band that holds
+    about 11 * sqrt(n) of a label's n rows (Meng, 2013). Only that band is ranked, and all rows are then
+    compared with that one row where they lie.
     """
     _check_share(test_share)
-    draw = random_long("split", seed, key)
-    drawn = rows.withColumns(
-        {
-            "_stratum": F.struct(*within, label),
-            "_ticket": F.struct(draw.alias("draw"), F.col(key).alias("key")),
-            "_range": draw_range(draw, RANGES_PER_TASK * shuffle_width(rows.sparkSession)),
-        }
-    )
-    histogram = drawn.groupBy(*within, label, "_range").agg(F.count("*").alias("_rows"))
-    boundaries = broadcast_if_small(_boundary_ranges(histogram, label, within, Fraction(str(test_share))))
-    last_tickets = broadcast_if_small(
-        drawn.join(boundaries, ["_stratum", "_range"])
-        .withColumn("_place", F.row_number().over(Window.partitionBy("_stratum").orderBy("_ticket")))
-        .where("_place = _needed")
-        .select("_stratum", F.col("_ticket").alias("_last_ticket"))
-    )
+    ticket = F.struct(random_long("split", seed, key).alias("draw"), F.col(key).alias("key"))
+    drawn = rows.withColumns({"_stratum": F.struct(*within, label), "_ticket": ticket})
+    quotas = broadcast_if_small(_quotas(rows, label, within, Fraction(str(test_share))))
+    last_tickets = broadcast_if_small(_last_tickets(drawn.join(quotas, "_stratum")))
     set_name = _set_name(F.col("_ticket") <= F.col("_last_ticket"))
     return drawn.join(last_tickets, "_stratum", "left").select(*rows.columns, set_name)
 
 
-def _boundary_ranges(histogram: DataFrame, label: str, within: Sequence[str], share: Fraction) -> DataFrame:
-    """Per stratum, the range of draws in which its quota runs out, and how many rows that range gives."""
-    stratum = Window.partitionBy(*within, label)
-    rows = F.sum(F.col("_rows").cast("decimal(19, 0)"))
-    sized = histogram.withColumns(
-        {
-            "_all": rows.over(Window.partitionBy(*within)),
-            "_up_to_label": rows.over(Window.partitionBy(*within).orderBy(label)),
-            "_of_label": rows.over(stratum),
-            "_before": rows.over(stratum.orderBy("_range")) - F.col("_rows"),
-        }
-    )
+def _quotas(rows: DataFrame, label: str, within: Sequence[str], share: Fraction) -> DataFrame:
+    """Each stratum's ``_size`` and its ``_quota`` of test rows, in exact integer arithmetic."""
+    sizes = rows.groupBy(*within, label).agg(F.count("*").alias("_size"))
+    total, labels = F.sum(F.col("_size").cast("decimal(19, 0)")), Window.partitionBy(*within)
+    summed = sizes.withColumns({"_all": total.over(labels), "_so_far": total.over(labels.orderBy(label))})
     test_rows = f"((_all * {share.numerator} + {share.denominator - 1}) div {share.denominator})"
 
-    # Rounding running totals, not single quotas, makes the quotas add up exactly.
-    def quota_of(labelled: str) -> str:
+    def rounded_share(labelled: str) -> str:
         return f"((2 * {test_rows} * ({labelled}) + _all) div (2 * _all))"
 
-    needed = F.expr(f"bigint({quota_of('_up_to_label')} - {quota_of('_up_to_label - _of_label')} - _before)")
+    # Rounding running totals, not single quotas, makes the quotas add up exactly.
+    quota = F.expr(f"{rounded_share('_so_far')} - {rounded_share('_so_far - _size')} AS _quota")
+    return summed.select(F.struct(*within, label).alias("_stratum"), "_size", quota)
+
+
+def _last_tickets(drawn: DataFrame) -> DataFrame:
+    """Per stratum, the ticket at the place of its ``_quota``. Rows below the band are only counted."""
+    expected_place = (F.col("_ticket.draw") / float(2**64) + 0.5) * F.col("_size")
+    variance = F.col("_quota") * (1 - F.col("_quota") / F.col("_size"))
+    slack = F.sqrt(2 * BAND_CONFIDENCE * variance) + 3 * BAND_CONFIDENCE
+    ticket_in_band = F.when(expected_place >= F.col("_quota") - slack, F.col("_ticket"))
     return (
-        sized.withColumn("_needed", needed)
-        .where("_needed BETWEEN 1 AND _rows")
-        .select(F.struct(*within, label).alias("_stratum"), "_range", "_needed")
+        drawn.where(expected_place <= F.col("_quota") + slack)
+        .groupBy("_stratum", "_quota", ticket_in_band.alias("_last_ticket"))
+        .count()
+        .withColumn("_place", F.sum("count").over(Window.partitionBy("_stratum").orderBy("_last_ticket")))
+        .where("_place = _quota")
+        .select("_stratum", "_last_ticket")
     )
 
 

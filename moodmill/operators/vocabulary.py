@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodmill.models.word_vectors import MIN_COUNT, WordVectors
 from moodmill.operators.features import with_unknown_words
+from moodmill.operators.partitioning import sketch_shard
 
 HLL_BITS = 14
 SKETCH_SHARDS = 32
@@ -66,17 +67,21 @@ def estimate_vocabulary_sizes(texts: DataFrame, origins: Sequence[str], combined
 
     One scan fills a 16 kB HyperLogLog sketch per origin, good to about 1%. No word is shuffled.
     """
-    listed = _occurrences(texts, F.col("words"), "origin")
-    chosen = {name: F.when(F.col("origin") == name, F.col("word")) for name in origins} | {combined: F.col("word")}
+    shards = (
+        _occurrences(texts, F.col("words"), "origin")
+        .groupBy("origin", sketch_shard().alias("shard"))
+        .agg(F.count("*").alias("words"), F.hll_sketch_agg("word", HLL_BITS).alias("sketch"))
+    )
+    chosen = {name: F.col("origin") == name for name in origins} | {combined: F.lit(True)}
     sizes = [
         F.struct(
             F.lit(name).alias("origin"),
-            F.count(word).alias("words"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(word, HLL_BITS)).alias("distinct_words"),
+            F.coalesce(F.sum(F.when(counted, F.col("words"))), F.lit(0)).alias("words"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.when(counted, F.col("sketch")))).alias("distinct_words"),
         )
-        for name, word in chosen.items()
+        for name, counted in chosen.items()
     ]
-    return listed.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
+    return shards.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
 
 
 def frequent_unknown_words(texts: DataFrame, vectors: WordVectors, min_share: float = 1 / 200) -> DataFrame:

@@ -30,7 +30,7 @@ def strip_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews without markup, removed greedily as for training and also tag by tag."""
     review = F.col("file_text")
-    return read_table(spark, data_dir, "movie_reviews").select(
+    return read_texts(spark, data_dir, "movie_reviews").select(
         "file_path",
         text.strip_markup(review).alias("greedy_text"),
         text.strip_markup(review, greedy=False).alias("tagwise_text"),

@@ -81,16 +81,16 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a session setting a value within a block, unless the user has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def session_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give session settings values within a block, except where the user has chosen one."""
+    unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unchosen:
+            spark.conf.unset(key)
 
 
 def in_parallel(

@@ -20,12 +20,18 @@ from moodmill.operators.logs import intact, sentiment_counts, with_positive_shar
 from moodmill.operators.metrics import OUTCOMES, confusion, with_rates
 from moodmill.operators.partitioning import spread
 from moodmill.operators.scoring import TextScorer
-from moodmill.runtime import session_setting
+from moodmill.runtime import session_settings
 from moodmill.streaming.runner import Schedule, run_to_end, start_batches
 from moodmill.streaming.running_table import Aggregates, RunningTable
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that may outgrow memory is kept in RocksDB, and a batch saves only what it changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 MINUTE_SENTIMENT = Aggregates(
     "minute_start timestamp, posts bigint, positives bigint",
@@ -130,7 +136,7 @@ def track_text_predictions(feed: DataFrame, scorer: TextScorer, output: str, sch
 
     lines = feed.select("line_id", "received_at", "line_text")
     first_deliveries = lines.mapInArrow(_drop_local_copies, lines.schema).dropDuplicates(["line_id"])
-    with session_setting(feed.sparkSession, STATE_STORE, ROCKSDB):
+    with session_settings(feed.sparkSession, STATE_ON_DISK):
         return _track(first_deliveries, summarise, TEXT_PREDICTIONS, output, schedule)
 
 

@@ -11,8 +11,13 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomFores
 from pyspark.ml.feature import Word2Vec
 
 from moodmill.cli import build_parser, main
+from moodmill.cli.commands import LOG_REPORTS
 from moodmill.operators.features import with_words
+from moodmill.plans.catalog import ready_made_queries
+from moodmill.sources.daily_logs import DailyLogStore
+from moodmill.sources.model_store import ModelStore
 from moodmill.sources.tables import english_stop_words
+from tests.comparing import bag
 
 WORDS = (["awful", "sad", "broken", "dull"], ["great", "happy", "solid", "fun"])
 
@@ -79,6 +84,41 @@ def test_all_jobs_in_order(spark, tmp_path, capsys):
     assert "|svc|0|1|0|0|1|1.0|1.0|1.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_an_older_log_is_adopted_archived_and_reported_on(spark, tmp_path, capsys):
+    at = tmp_path
+    records = [
+        r'2024-03-01T23:59:04.199+03:00,"@Shop \"fine\", really",1.0',
+        "2024-03-02T03:00:00.000+03:00,@shop no,0.0",
+    ]
+    (at / "older.csv").write_text("\n".join(records))
+    run(f"adopt-logs svc={at}/older.csv --logs {at}/logs")
+    assert [record[1] for record in read_records(at / "logs")] == ['@Shop "fine", really', "@shop no"]
+    run(f"archive svc --logs {at}/logs --day 2024-03-02 --store {at}/daily")
+    assert [row.original_text for row in DailyLogStore(spark, f"{at}/daily").read().collect()] == ["@shop no"]
+    for kind in LOG_REPORTS:
+        run(f"report {kind} svc --logs {at}/logs")
+    assert "|svc|shop|2|1|0.5|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_monitor_and_a_ready_made_query_agree(spark, tiny_dir, logreg_scorer, tmp_path):
+    store, at = ModelStore(spark, f"{tmp_path}/models"), tmp_path
+    store.save_word_vectors(logreg_scorer.vectors)
+    store.save_classifiers(logreg_scorer.classifiers)
+    (at / "stop.txt").write_text("\n".join(logreg_scorer.stop_words))
+    inputs = f"--data {tiny_dir} --models {at}/models --stop-words {at}/stop.txt"
+    run(f"monitor unknown-words {inputs} --catch-up --output {at}/running")
+    run(f"query stream_unknown_word_rate --data {tiny_dir} --output {at}/result")
+    assert bag(spark.read.parquet(f"{at}/running/batches-0-0")) == bag(spark.read.parquet(f"{at}/result")) != {}
+
+
+def test_help_says_what_each_ready_made_query_is_for(capsys):
+    with pytest.raises(SystemExit, match="0"):
+        run("query --help")
+    listed = "".join(capsys.readouterr().out.split())
+    for name, query in ready_made_queries().items():
+        assert name + "".join(query.__doc__.splitlines()[0].split()) in listed
+
+
 def test_models_adopted_from_spark_ml_predict_as_they_did_there(spark, tmp_path):
     noisy = [
         (number, float(label if number % 7 else 1 - label), text)
@@ -96,7 +136,8 @@ def test_models_adopted_from_spark_ml_predict_as_they_did_there(spark, tmp_path)
     }
     models |= {name: estimator.fit(examples) for name, estimator in estimators.items()}
     for name, model in models.items():
-        model.save(f"{tmp_path}/{name}")
+        # A saved cross-validation keeps its winner in a folder of this name.
+        model.save(f"{tmp_path}/{name}/bestModel" if name == "svc" else f"{tmp_path}/{name}")
 
     run(f"adopt {' '.join(f'{name}={tmp_path}/{name}' for name in models)} --models {tmp_path}/models")
     run(f"score --models {tmp_path}/models --input {tmp_path}/texts --output {tmp_path}/scored")

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from moodmill.operators.corpora import labelled_reviews, labelled_sentences
-from moodmill.runtime import session_setting
+from moodmill.runtime import session_settings
 from moodmill.sources.corpora import read_review_tree, read_sentence_files, read_tweet_files
 from moodmill.sources.labelled_sets import read_labelled_set, write_labelled_set
 from tests.comparing import bag
@@ -19,6 +19,7 @@ def test_tweets_are_read_from_latin1_csv(spark, tmp_path, line_end):
     with open(tmp_path / "tweets.csv", "w", encoding="latin-1", newline="") as file:
         csv.writer(file, lineterminator=line_end).writerows([("ItemID", "Sentiment", "SentimentText"), *rows])
     assert set(bag(read_tweet_files(spark, str(tmp_path / "tweets.csv"), line_end))) == set(rows)
+    assert set(bag(read_tweet_files(spark, str(tmp_path / "tweets.csv")))) == set(rows)
 
 
 def test_columns_in_another_order_are_refused(spark, tmp_path):
@@ -57,7 +58,7 @@ def test_sentences_are_read_with_any_line_end_or_none(spark, tmp_path):
 
 def test_line_numbers_run_through_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "lines.txt").write_text("".join(f"line {number}\n" for number in range(3000)))
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = read_sentence_files(spark, {"site": str(tmp_path / "lines.txt")}).collect()
     expected = [(number, f"line {number}") for number in range(3000)]
     assert sorted((line.line_id, line.line_text) for line in lines) == expected

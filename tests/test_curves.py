@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-from moodmill.operators import curves
+from moodmill.operators import curves, partitioning
 from moodmill.plans import holdout, holdout_sql
 from tests.comparing import pairwise_area, run_sql
 
@@ -31,6 +31,20 @@ def test_areas_hold_however_the_scores_are_distributed(shaped, area, tolerance):
     assert {row.shape: row.auc for row in area(shaped, ["shape"]).collect()} == pytest.approx(expected, abs=tolerance)
 
 
+def test_sketches_may_be_merged_in_shards(shaped, monkeypatch):
+    monkeypatch.setattr(partitioning, "SKETCHES_PER_SHARD", 3)
+    rows = shaped.toPandas()
+    for row in curves.approximate_roc_area(shaped, ["shape"]).collect():
+        shape = rows[rows["shape"] == row.shape]
+        assert (row.positives, row.negatives) == (1800, 4200)
+        assert row.auc == pytest.approx(pairwise_area(shape["score"], shape["label"]), abs=0.0025)
+    for row in curves.score_percentiles(shaped, ["shape"], [0, 5, 50, 100]).collect():
+        ordered = np.sort(rows[(rows["shape"] == row.shape) & (rows["label"] == row.label)]["score"])
+        positions = np.flatnonzero(ordered == row.score) + 1
+        assert row.examples == len(ordered)
+        assert np.abs(positions - len(ordered) * row.pct / 100).min() <= 1 + 0.0006 * len(ordered)
+
+
 def test_ungrouped_area_equals_that_of_spark_ml(shaped):
     plain = shaped.where("shape = 'plain'")
     expected = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(plain)

@@ -1,7 +1,9 @@
 """Text, label, time and draw expressions. All texts are made up for the tests."""
 
 import re
+import time
 from datetime import date
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -43,6 +45,14 @@ def test_markup_can_be_removed_tag_by_tag(spark):
     check(spark, lambda value: text.strip_markup(value, greedy=False), cases)
 
 
+@pytest.mark.parametrize("greedy", [True, False])
+def test_a_flood_of_unclosed_brackets_takes_linear_time(spark, greedy):
+    flood = "<b> x" + "<3" * 500_000
+    started = time.monotonic()
+    assert evaluate(spark, lambda value: text.strip_markup(value, greedy), [flood]) == ["  x" + "<3" * 500_000]
+    assert time.monotonic() - started < 60
+
+
 def test_words(spark):
     cases = {
         "café Привет": ["caf"],
@@ -77,6 +87,14 @@ def test_words_equal_those_of_plain_python(spark, texts):
     assert evaluate(spark, lambda value: text.words(value, ["the", "a", "not"]), texts) == list(map(expected, texts))
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("<>a$\\\n\r\x85\u2028\u2029", max_size=12), min_size=100, max_size=100))
+def test_anchoring_does_not_change_what_counts_as_markup(spark, texts):
+    for greedy, pattern in ((True, text.GREEDY_MARKUP), (False, text.SINGLE_TAG)):
+        anchored = evaluate(spark, partial(text.strip_markup, greedy=greedy), texts)
+        assert anchored == evaluate(spark, partial(F.regexp_replace, pattern=pattern, replacement=" "), texts)
+
+
 def test_repeats_can_be_collapsed_from_sql(spark):
     text.register_sql_functions(spark)
     assert tuple(spark.sql("SELECT collapse_repeats('soooo'), collapse_repeats(NULL)").first()) == ("soo", None)

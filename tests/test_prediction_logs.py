@@ -11,10 +11,11 @@ from moodmill.operators import hand_labels
 from moodmill.operators.logs import intact
 from moodmill.operators.sampling import sample_for_labelling
 from moodmill.plans.logs import sample_log_for_labelling
+from moodmill.plans.logs_sql import JUDGED_LOG_SQL
 from moodmill.sources.daily_logs import DailyLogStore, log_day
 from moodmill.sources.prediction_logs import PredictionLogs, read_hand_labels, read_log_files
 from moodmill.sources.tables import SCHEMAS, read_table
-from tests.comparing import bag
+from tests.comparing import assert_matches_sql, bag
 
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
 
@@ -123,3 +124,30 @@ def test_copies_of_one_row_are_sampled_in_proportion(spark):
     )
     kinds = Counter(row.original_text.split()[0] for row in sample_for_labelling(log, size=300).collect())
     assert kinds == pytest.approx({"viral": 4000, "repost": 4000, "own": 4000}, abs=200)
+
+
+def test_thinning_out_a_large_log_does_not_change_its_sample(spark):
+    def sample(partitions):
+        log = spark.range(150_000, numPartitions=partitions).selectExpr(
+            "CASE WHEN id < 30 THEN 'few' WHEN id < 3000 THEN 'some' ELSE 'most' END AS model_name",
+            "timestamp_seconds(0) AS logged_at",
+            "elt(int(id % 3) + 1, 'viral', 'repost ' || id div 90, 'own ' || id) AS original_text",
+            "1D AS prediction",
+        )
+        return bag(sample_for_labelling(log, size=100))
+
+    thinned = sample(spark.sparkContext.defaultParallelism + 1)
+    assert thinned.total() == 230
+    assert thinned == sample(1)
+
+
+def test_hand_labels_too_many_to_broadcast_judge_the_log_alike(spark, data_dir):
+    log, labels = (read_table(spark, data_dir, table) for table in ("prediction_log", "hand_labels"))
+    assert_matches_sql(hand_labels.evaluate_log(log, labels, max_broadcast_bytes=0), JUDGED_LOG_SQL, data_dir)
+
+
+def test_a_log_of_very_many_files_is_read_by_several_tasks(logs, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodmill.sources.prediction_logs.MAX_SPLITS_PER_TASK", 1)
+    final = logs.compact(["svc"], f"{tmp_path}/final")
+    assert len(list((tmp_path / "final/svc").glob("*.csv"))) == 1
+    assert bag(final.read(["svc"])) == bag(logs.read(["svc"]))

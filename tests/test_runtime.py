@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from moodmill.runtime import CHECKPOINT_DIR, in_parallel, scratch_folder, session_setting
+from moodmill.runtime import CHECKPOINT_DIR, in_parallel, scratch_folder, session_settings
 
 
 def cluster_session(settings):
@@ -39,6 +39,6 @@ def test_parallel_actions_keep_their_order_and_the_callers_job_properties(spark)
 
 
 def test_a_temporary_setting_yields_to_the_users_choice(spark):
-    with session_setting(spark, "spark.sql.shuffle.partitions", "3"), session_setting(spark, "test.setting", "on"):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "test.setting": "on"}):
         assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("test.setting")) == ("8", "on")
     assert spark.conf.get("test.setting", None) is None

@@ -153,6 +153,13 @@ def test_a_timed_run_ends_by_itself_and_the_next_one_resumes(spark, logreg_score
     assert not spark.streams.active
 
 
+def test_a_stream_whose_progress_is_gone_does_not_mistake_new_batches_for_old(spark, logreg_scorer, inbox, tmp_path):
+    (tmp_path / "logs/logreg/feed-00000000").mkdir(parents=True)
+    feed, logs = text_feed(spark, "text", {"path": str(inbox)}), PredictionLogs(spark, f"{tmp_path}/logs")
+    with pytest.raises(FileExistsError, match="is gone"):
+        start_scoring(feed, logreg_scorer, logs, CATCH_UP)
+
+
 def test_a_batch_under_way_at_the_deadline_is_finished(spark, inbox, tmp_path):
     finished = []
 

@@ -10,6 +10,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
 from moodmill.jobs import training as jobs
 from moodmill.learning.classifiers import STANDARD_SETTINGS
+from moodmill.learning.linear import fit_linear
 from moodmill.learning.tuning import GRIDS, best_trial, cross_validate, grid_points
 from moodmill.models.word_vectors import from_matrix
 from moodmill.operators.inspection import with_valid_label
@@ -125,6 +126,36 @@ def test_cross_validation_equals_that_of_spark_ml(spark, train_matrix):
     assert best_trial(trials).candidate == 1 + np.argmax(expected)
 
 
+def test_cross_validated_f1_equals_that_of_separate_fits(spark, train_matrix):
+    features, signs = train_matrix
+    folds = np.arange(len(signs), dtype=np.int32) % 2
+    table = pa.table({"features": from_matrix(features), "label": (signs + 1) / 2, "fold": folds})
+    examples, thresholds = spark.createDataFrame(table).coalesce(1), (-0.3, 0.6, 99.0)
+    trials = cross_validate(examples, 25, STANDARD_SETTINGS["logreg"], {"threshold": thresholds}, 2, metric="f1")
+    expected = np.zeros(len(thresholds))
+    for fold in (0, 1):
+        (fit,) = fit_linear(examples.where(f"fold != {fold}"), 25, [STANDARD_SETTINGS["logreg"]])
+        predicted = fit.model.score(features[folds == fold])[:, None] > thresholds
+        positive = signs[folds == fold, None] > 0
+        expected += (predicted & positive).sum(axis=0) / (predicted.sum(axis=0) + positive.sum())
+    assert [trial.mean_metric for trial in trials] == pytest.approx(expected)
+
+
+def test_tuning_by_f1_saves_the_threshold_that_it_chose(spark, small_dir, tmp_path):
+    candidates = training.tune_svc_by_f1(spark, small_dir, str(tmp_path)).toPandas()
+    assert len(candidates) == 36
+    assert candidates.groupby("threshold")["mean_f1"].max().is_monotonic_decreasing
+    (best,) = candidates[candidates["is_best"]].itertuples()
+    assert best.mean_f1 == candidates["mean_f1"].max() > 0.6
+    assert ModelStore(spark, str(tmp_path)).load_classifiers(["svc"])["svc"].threshold == best.threshold == 0.4
+
+
+@pytest.mark.parametrize("choice", [{"metric": "accuracy"}, {"folds": 1}])
+def test_a_search_that_cannot_work_is_refused_before_any_training(choice):
+    with pytest.raises(ValueError, match="metric|folds"):
+        jobs.Search(**choice)
+
+
 def test_refitted_logistic_regression_is_at_its_minimum(spark, small_dir, train_matrix):
     features, signs = train_matrix
     (fit,) = training.refit_logreg(spark, small_dir).collect()
