@@ -1,7 +1,7 @@
 """Jobs that train, tune and test the classifiers. A set is rows of ``row_id, raw_text, sentiment``."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from moodmill.operators.metrics import OUTCOMES, at_largest_prediction, outcome_
 from moodmill.operators.partitioning import spread
 from moodmill.operators.scoring import TextScorer, with_outcomes
 from moodmill.operators.splitting import FOLDS, with_folds
-from moodmill.runtime import persisted, side_by_side
+from moodmill.runtime import materialize, persisted, side_by_side
 from moodmill.sources.labelled_sets import read_labelled_set
 from moodmill.sources.model_store import WORD_VECTORS, ModelStore
 
@@ -63,15 +63,13 @@ def training_data(
     """
     label = binary_label(F.col("sentiment")).alias("label")
     texts = with_words(train_set, "raw_text", stop_words).select("row_id", "words", label)
-    with ExitStack() as while_fitting:
-        with ExitStack() as while_preparing:
-            if store.has(WORD_VECTORS):
-                print(f"Reusing the word vectors under {store.root}")
-            else:
-                while_preparing.enter_context(persisted(texts))
-            vectors = load_or_learn_word_vectors(texts, store, skip_gram)
-            examples = while_fitting.enter_context(persisted(with_features(texts.where("label IS NOT NULL"), vectors)))
-            rows = examples.count()
+    if store.has(WORD_VECTORS):
+        print(f"Reusing the word vectors under {store.root}")
+    else:
+        texts = materialize(texts)
+    vectors = load_or_learn_word_vectors(texts, store, skip_gram)
+    with persisted(with_features(texts.where("label IS NOT NULL"), vectors)) as examples:
+        rows = examples.count()
         if not rows:
             raise ValueError("the train set has no row labelled 0 or 1")
         yield TrainingData(examples, rows, vectors)
@@ -163,8 +161,9 @@ def tune_on(
 
 
 def _show_test_previews(test_set: DataFrame, scorer: TextScorer) -> None:
-    first_rows = with_words(test_set.limit(PREVIEW_ROWS), "raw_text", scorer.stop_words)
-    prepared = with_features(first_rows, scorer.vectors).select(
+    taken = test_set.select("raw_text", "label").take(PREVIEW_ROWS)
+    first_rows = summary_table(test_set.sparkSession, taken, "raw_text string, label double").coalesce(1)
+    prepared = with_features(with_words(first_rows, "raw_text", scorer.stop_words), scorer.vectors).select(
         clean(F.col("raw_text")).alias("text"), "features", F.col("features").alias("vector"), "label"
     )
     scored = computed(with_outcomes(prepared, scorer.classifiers))

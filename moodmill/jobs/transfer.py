@@ -15,9 +15,10 @@ from moodmill.models.classifiers import LOGREG
 from moodmill.operators.corpora import CORPUS_NAMES, Corpora
 from moodmill.operators.curves import roc_area
 from moodmill.operators.features import with_features, with_words
+from moodmill.operators.partitioning import spread
 from moodmill.operators.scoring import with_outcomes
 from moodmill.operators.splitting import TEST, TRAIN
-from moodmill.runtime import in_parallel, persisted
+from moodmill.runtime import in_parallel, materialize, persisted
 
 
 def cross_corpus_areas(corpora: Corpora, stop_words: Sequence[str]) -> DataFrame:
@@ -27,22 +28,21 @@ def cross_corpus_areas(corpora: Corpora, stop_words: Sequence[str]) -> DataFrame
     """
     spark = corpora.tweets.sparkSession
     label = F.col("sentiment").cast("double").alias("label")
-    texts = with_words(corpora.split(), "raw_text", stop_words).select("corpus", "set_name", "words", label)
-    with persisted(texts):
-        by_set = texts.groupBy("corpus", "set_name")
-        sizes = by_set.agg(F.count("*").alias("rows"), F.avg("label").alias("mix")).collect()
-        test_texts = texts.where(F.col("set_name") == TEST)
+    prepared = with_words(spread(corpora.split()), "raw_text", stop_words)
+    texts = materialize(prepared.select("corpus", "set_name", "words", label))
+    sizes = texts.groupBy("corpus", "set_name").agg(F.count("*").alias("rows"), F.avg("label").alias("mix")).collect()
 
-        def scored_by(corpus: str) -> DataFrame | None:
-            return _train_and_score(texts.where((F.col("corpus") == corpus) & (F.col("set_name") == TRAIN)), test_texts)
+    def scored_by(corpus: str) -> DataFrame | None:
+        train_texts = texts.where((F.col("corpus") == corpus) & (F.col("set_name") == TRAIN))
+        return _train_and_score(train_texts, texts.where(F.col("set_name") == TEST))
 
-        trainable = [size.corpus for size in sizes if size.set_name == TRAIN and 0 < size.mix < 1]
-        scores = [
-            scored.withColumn("trained_on", F.lit(corpus))
-            for corpus, scored in zip(trainable, in_parallel(spark, scored_by, trainable))
-            if scored is not None
-        ]
-        areas = _areas(reduce(DataFrame.unionByName, scores)) if scores else {}
+    trainable = [size.corpus for size in sizes if size.set_name == TRAIN and 0 < size.mix < 1]
+    scores = [
+        scored.withColumn("trained_on", F.lit(corpus))
+        for corpus, scored in zip(trainable, in_parallel(spark, scored_by, trainable))
+        if scored is not None
+    ]
+    areas = _areas(reduce(DataFrame.unionByName, scores)) if scores else {}
     rows = Counter({(size.corpus, size.set_name): size.rows for size in sizes})
     return summary_table(
         spark,

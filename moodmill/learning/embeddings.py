@@ -43,7 +43,10 @@ def learn_word_vectors(texts: DataFrame, settings: SkipGram = SkipGram()) -> Wor
 
     Training is spread over all cores. If there are more words than can be trained, the most frequent
     are, and each other word gets the mean vector of the texts it occurs in, which is a plain
-    aggregation. ``texts`` is read several times and should be cached.
+    aggregation.
+
+    ``texts`` should be materialized. They are read several times, and Spark ML deals them out to its
+    tasks in the order they come, which it can repeat after losing an executor only if that is fixed.
     """
     texts = texts.select("words")
     counts = materialize(word_counts(texts).where(F.col("occurrences") >= settings.min_count))

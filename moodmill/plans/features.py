@@ -10,7 +10,7 @@ from moodmill.operators import vocabulary
 from moodmill.operators.features import with_features, with_words
 from moodmill.operators.splitting import SET_NAMES, TEST, TRAIN
 from moodmill.plans.inputs import labelled_set, model_store, prepared_set, saved_vectors
-from moodmill.runtime import persisted
+from moodmill.runtime import materialize
 from moodmill.sources.model_store import WORD_VECTORS
 from moodmill.sources.tables import has_table, read_stop_words, read_texts
 
@@ -26,8 +26,7 @@ def fit_word_vectors(spark: SparkSession, data_dir: str, model_root: str | None
     """Learn word vectors from the train set and save them. Fails if ``model_root`` has some already."""
     store = model_store(spark, model_root)
     store.require_absent([WORD_VECTORS])
-    with persisted(prepared_set(spark, data_dir, TRAIN).select("words")) as texts:
-        store.save_word_vectors(learn_word_vectors(texts))
+    store.save_word_vectors(learn_word_vectors(materialize(prepared_set(spark, data_dir, TRAIN).select("words"))))
     return store.load_word_vectors().table.select("word", "occurrences", F.col("vec").cast("array<double>"))
 
 
@@ -41,8 +40,8 @@ def build_training_frame(spark: SparkSession, data_dir: str, model_root: str | N
     if has_table(spark, data_dir, WORD_VECTORS):
         vectors = saved_vectors(spark, data_dir)
     else:
-        with persisted(texts):
-            vectors = load_or_learn_word_vectors(texts, model_store(spark, model_root))
+        texts = materialize(texts)
+        vectors = load_or_learn_word_vectors(texts, model_store(spark, model_root))
     return with_features(texts, vectors).select("row_id", "features", numeric_label(F.col("sentiment")).alias("label"))
 
 
