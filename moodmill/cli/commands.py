@@ -10,7 +10,7 @@ from moodmill.learning.embeddings import SkipGram
 from moodmill.operators import hand_labels, logs
 from moodmill.operators.corpora import Corpora
 from moodmill.operators.partitioning import spread
-from moodmill.operators.scoring import TextScorer
+from moodmill.operators.scoring import TextScorer, with_probability
 from moodmill.plans.catalog import ready_made_queries
 from moodmill.sources import spark_ml
 from moodmill.sources.corpora import read_review_tree, read_sentence_files, read_tweet_files
@@ -66,7 +66,7 @@ def tune(spark: SparkSession, args: Namespace) -> None:
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a Parquet table of texts with saved models."""
     scorer = TextScorer.load(ModelStore(spark, args.models), args.names, _stop_words(spark, args))
-    scorer.score(spread(spark.read.parquet(args.input)), args.text_column).write.parquet(args.output)
+    with_probability(scorer.score(spread(spark.read.parquet(args.input)), args.text_column)).write.parquet(args.output)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -6,10 +6,10 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.models.classifiers import Classifier
+from moodmill.models.classifiers import LOGREG, RANDFOREST, Classifier
 from moodmill.models.word_vectors import WordVectors, from_matrix, to_matrix
 from moodmill.operators.features import with_features, with_words
 from moodmill.runtime import side_by_side
@@ -50,9 +50,11 @@ def by_model(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select("*", F.inline(outcomes)).drop(*names)
 
 
-def probability(margin: Column) -> Column:
-    """The probability of label 1 that a logistic regression's margin stands for."""
-    return 1 / (1 + F.exp(-margin))
+def with_probability(scored: DataFrame) -> DataFrame:
+    """Add the ``probability`` of label 1 that a model's ``score`` stands for. A support vector margin has none."""
+    model, score = F.col("model_name"), F.col("score")
+    probability = F.when(model == LOGREG, 1 / (1 + F.exp(-score))).when(model == RANDFOREST, score)
+    return scored.withColumn("probability", probability)
 
 
 @dataclass(frozen=True)

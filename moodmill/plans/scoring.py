@@ -2,13 +2,12 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodmill.jobs.reports import summary_table
 from moodmill.models.classifiers import LOGREG, MODEL_NAMES, RANDFOREST, SVC, Classifier, Forest
 from moodmill.operators import metrics
 from moodmill.operators.inspection import with_valid_label
-from moodmill.operators.scoring import probability
+from moodmill.operators.scoring import with_probability
 from moodmill.operators.splitting import TEST
 from moodmill.plans.inputs import labelled_set, model_store, saved_scorer
 from moodmill.sources.model_store import WORD_VECTORS
@@ -20,15 +19,13 @@ ERRORS_PER_LABEL = 20
 
 def score_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet's margin, probability and prediction by the saved logistic regression."""
-    margin = F.col("score")
-    return _scored_tweets(spark, data_dir, LOGREG).select(
-        "item_id", margin.alias("margin"), probability(margin).alias("probability"), "prediction"
-    )
+    scored = with_probability(_scored_tweets(spark, data_dir, LOGREG))
+    return scored.selectExpr("item_id", "score AS margin", "probability", "prediction")
 
 
 def score_randforest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet's probability and prediction by the saved random forest."""
-    return _scored_tweets(spark, data_dir, RANDFOREST).selectExpr("item_id", "score AS probability", "prediction")
+    return with_probability(_scored_tweets(spark, data_dir, RANDFOREST)).select("item_id", "probability", "prediction")
 
 
 def score_svc(spark: SparkSession, data_dir: str) -> DataFrame:

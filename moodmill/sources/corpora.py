@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodmill.operators.corpora import LABEL_FOLDERS
 from moodmill.operators.partitioning import with_running_totals
 from moodmill.operators.splitting import SET_NAMES
-from moodmill.runtime import materialize, task_slots
+from moodmill.runtime import materialize, shuffle_width
 from moodmill.sources import folders
 from moodmill.sources.csv_files import read_csv
 from moodmill.sources.tables import SCHEMAS
@@ -68,7 +68,7 @@ def read_review_tree(spark: SparkSession, root: str) -> DataFrame:
     return (
         spark.range(len(label_folders), numPartitions=len(label_folders))
         .mapInArrow(list_files, "file_path string")
-        .repartition(task_slots(spark), "file_path")
+        .repartition(shuffle_width(spark), "file_path")
         .mapInArrow(read_files, SCHEMAS["movie_reviews"])
     )
 
