@@ -11,4 +11,7 @@ from moodmill.runtime import build_session
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong arguments give a usage message and exit code 1 before Spark starts."""
     args = build_parser().parse_args(argv)
-    args.run(SparkSession.getActiveSession() or build_session(f"moodmill {args.command}"), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(f"moodmill {args.command}"), args)
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"moodmill {args.command}: {error}") from error

@@ -108,11 +108,11 @@ def _add_training_commands(command: AddCommand) -> None:
 
 
 def _add_scoring_commands(command: AddCommand) -> None:
-    score = command(commands.score, "names", "--models", "--output", "--stop-words")
+    score = command(commands.score, "names", "--models", "--output")
     score.add_argument("--input", required=True, help="Parquet table to score")
     score.add_argument("--text-column", default="text", help="its column of raw texts (default: %(default)s)")
 
-    stream = command(commands.stream, "names", "--logs", "--final", "--stop-words", *SCHEDULE_ARGUMENTS)
+    stream = command(commands.stream, "names", "--logs", "--final", *SCHEDULE_ARGUMENTS)
     models = stream.add_mutually_exclusive_group(required=True)
     models.add_argument("--models", help="folder of saved models")
     models.add_argument("--releases", help="folder of model releases; each batch uses the newest")
@@ -121,7 +121,7 @@ def _add_scoring_commands(command: AddCommand) -> None:
     feed.add_argument("--source", help="read the value column of a Spark streaming source, such as text or kafka")
     stream.add_argument("--option", action="append", default=[], type=_assignment, help="KEY=VALUE for the source")
 
-    monitor = command(commands.monitor, "--data", "--models", "--output", "--stop-words", *SCHEDULE_ARGUMENTS)
+    monitor = command(commands.monitor, "--data", "--models", "--output", *SCHEDULE_ARGUMENTS)
     monitor.add_argument("kind", choices=commands.MONITORS, help="what to count in the table stream_lines")
     monitor.add_argument("--model", choices=MODEL_NAMES, default=LOGREG, help="default: %(default)s")
 
@@ -156,7 +156,7 @@ def _add_other_commands(command: AddCommand) -> None:
         query.add_argument("--data", **SHARED_ARGUMENTS["--data"])
         query.add_argument("--output", help=OPTIONAL_OUTPUT)
 
-    adopt = command(commands.adopt, "--models")
+    adopt = command(commands.adopt, "--models", "--stop-words")
     kinds = ", ".join([WORD_VECTORS, *MODEL_NAMES])
     adopt.add_argument("saved", nargs="+", type=_assignment, metavar="NAME=PATH", help=f"NAME is one of {kinds}")
 

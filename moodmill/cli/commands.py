@@ -65,16 +65,16 @@ def tune(spark: SparkSession, args: Namespace) -> None:
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a Parquet table of texts with saved models."""
-    scorer = TextScorer.load(ModelStore(spark, args.models), args.names, _stop_words(spark, args))
+    scorer = TextScorer.load(ModelStore(spark, args.models), args.names)
     with_probability(scorer.score(spread(spark.read.parquet(args.input)), args.text_column)).write.parquet(args.output)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Score a live feed into one log per model for a set time, then compact the logs."""
     if args.releases:
-        scorer = RefreshingScorer(ModelReleases(spark, args.releases), args.names, _stop_words(spark, args))
+        scorer = RefreshingScorer(ModelReleases(spark, args.releases), args.names)
     else:
-        scorer = TextScorer.load(ModelStore(spark, args.models), args.names, _stop_words(spark, args))
+        scorer = TextScorer.load(ModelStore(spark, args.models), args.names)
     if args.socket:
         live.score_socket(spark, *args.socket, scorer, args.logs, args.final, _schedule(args))
     else:
@@ -84,14 +84,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of running totals current while files of posts arrive, and print its first rows at the end."""
-    scorer = TextScorer.load(ModelStore(spark, args.models), [args.model], _stop_words(spark, args))
+    scorer = TextScorer.load(ModelStore(spark, args.models), [args.model])
     _present(MONITORS[args.kind](table_feed(spark, args.data, "stream_lines"), scorer, args.output, _schedule(args)))
 
 
 def release(spark: SparkSession, args: Namespace) -> None:
     """Publish saved models as the next release, which running streams take up with their next batch."""
-    store = ModelStore(spark, args.models)
-    number = ModelReleases(spark, args.releases).publish(store.load_word_vectors(), store.load_classifiers(args.names))
+    number = ModelReleases(spark, args.releases).publish(TextScorer.load(ModelStore(spark, args.models), args.names))
     print(f"Published release {number}")
 
 
@@ -101,7 +100,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
-    """Merge days of the logs into a Parquet store. Days that are there already are replaced."""
+    """Merge days of the logs into a Parquet store. A day that is there already is replaced for all models."""
     log = PredictionLogs(spark, args.logs).read(args.names)
     DailyLogStore(spark, args.store).merge(on_days(log, args.day) if args.day else log)
 
@@ -130,6 +129,7 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
     """Copy models that Spark ML saved into a model folder."""
     store, paths = ModelStore(spark, args.models), dict(args.saved)
     store.require_absent(list(paths))
+    store.keep_stop_words(_stop_words(spark, args))
     vectors_path = paths.pop(WORD_VECTORS, None)
     if paths:
         store.save_classifiers({name: spark_ml.read_classifier(spark, name, path) for name, path in paths.items()})

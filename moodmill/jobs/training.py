@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.labels import binary_label
 from moodmill.functions.text import clean
 from moodmill.jobs.reports import computed, show, summary_table
 from moodmill.learning.classifiers import STANDARD_SETTINGS, fit_classifiers
@@ -52,23 +51,30 @@ class Search:
             raise ValueError(f"cross-validation needs at least two folds, not {self.folds}")
 
 
-@contextmanager
-def training_data(
+def texts_and_vectors(
     train_set: DataFrame, stop_words: Sequence[str], store: ModelStore, skip_gram: SkipGram = SkipGram()
-) -> Iterator[TrainingData]:
-    """Prepare a train set for a block of fits.
+) -> tuple[DataFrame, WordVectors]:
+    """A train set as ``row_id, words, sentiment``, and the word vectors for it.
 
     The store's word vectors are reused. If it has none, they are learned from all texts, whatever
-    their label, and saved there.
+    their label, and saved there with the stop list.
     """
-    label = binary_label(F.col("sentiment")).alias("label")
-    texts = with_words(train_set, "raw_text", stop_words).select("row_id", "words", label)
+    store.keep_stop_words(stop_words)
+    texts = with_words(train_set, "raw_text", stop_words).select("row_id", "words", "sentiment")
     if store.has(WORD_VECTORS):
         print(f"Reusing the word vectors under {store.root}")
     else:
         texts = materialize(texts)
-    vectors = load_or_learn_word_vectors(texts, store, skip_gram)
-    with persisted(with_features(texts.where("label IS NOT NULL"), vectors)) as examples:
+    return texts, load_or_learn_word_vectors(texts, store, skip_gram)
+
+
+@contextmanager
+def training_data(
+    train_set: DataFrame, stop_words: Sequence[str], store: ModelStore, skip_gram: SkipGram = SkipGram()
+) -> Iterator[TrainingData]:
+    """Prepare a train set for a block of fits, with word vectors as in ``texts_and_vectors``."""
+    texts, vectors = texts_and_vectors(train_set, stop_words, store, skip_gram)
+    with persisted(with_features(with_valid_label(texts).drop("sentiment"), vectors)) as examples:
         rows = examples.count()
         if not rows:
             raise ValueError("the train set has no row labelled 0 or 1")

@@ -5,7 +5,7 @@ needs about ten scans, and each scan serves every model and fold. Spark ML's est
 the same objectives, but scan the examples up to hundreds of times for each single model.
 """
 
-from collections.abc import Generator, Sequence
+from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +19,19 @@ from moodmill.runtime import persisted
 LOGISTIC = "logistic"
 HINGE = "hinge"
 
-LOGISTIC_TOLERANCE = 1e-12
-HINGE_RELATIVE_TOLERANCE = 2.5e-3
+# A descent ends when a step promises less than this, or the examples turn out to be separable.
+MIN_GAIN = 1e-12
 NEGLIGIBLE_OBJECTIVE = 1e-6
+
+# A hinge objective is brought this close to its minimum, sharpening the softened loss by this factor at a time.
+HINGE_RELATIVE_TOLERANCE = 2.5e-3
 SHARPENING = 4
-SMALLEST_STEP = 1e-9
+
+# The first of these fractions of a Newton step is taken that delivers this share of the gain it promises.
+STEP_LENGTHS = tuple(3.0**-power for power in range(19))
+SUFFICIENT_GAIN = 1e-4
+
+# Keeps the Hessian invertible when features are copies of each other.
 RIDGE = 1e-12
 
 
@@ -111,21 +119,34 @@ def _descend(settings: LinearSettings, held_out: int, size: int) -> Generator[Pr
             softness /= SHARPENING
             reading = yield probe(point)
             continue
-        if gain < LOGISTIC_TOLERANCE:
+        if gain < MIN_GAIN:
             break
-        length, start = 1.0, reading.loss + penalty.at(point)
-        while length > SMALLEST_STEP:
-            trial = yield probe(point + length * step)
-            if trial.loss + penalty.at(point + length * step) <= start - 1e-4 * length * gain:
-                point, reading = point + length * step, trial
-                break
-            length /= 3
-        else:
+        moved = yield from _line_search(point, reading, step, gain, penalty, probe)
+        if moved is None:
             break
+        point, reading = moved
     model = LinearModel(float(point[-1]), tuple(point[:-1].tolist()), settings.threshold)
     return LinearFit(model, objective(), reading.rows)
 
 
+def _line_search(
+    point: np.ndarray,
+    reading: Reading,
+    step: np.ndarray,
+    gain: float,
+    penalty: "_Penalty",
+    probe: Callable[[np.ndarray], Probe],
+) -> Generator[Probe, Reading, tuple[np.ndarray, Reading] | None]:
+    """The farthest point along the step that lowers the objective enough, with its reading, if there is one."""
+    start = reading.loss + penalty.at(point)
+    for length in STEP_LENGTHS:
+        there = point + length * step
+        trial = yield probe(there)
+        if trial.loss + penalty.at(there) <= start - SUFFICIENT_GAIN * length * gain:
+            return there, trial
+    return None
+
+
 def _deviations(at_origin: Reading) -> np.ndarray:
     """The features' sample standard deviations.
 

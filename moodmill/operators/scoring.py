@@ -18,6 +18,9 @@ from moodmill.runtime import side_by_side
 class SavedModels(Protocol):
     """Anywhere that word vectors and classifiers can be loaded from."""
 
+    def load_stop_words(self) -> list[str]:
+        """The stop list with which the models were trained."""
+
     def load_word_vectors(self) -> WordVectors:
         """The saved word vectors."""
 
@@ -66,11 +69,15 @@ class TextScorer:
     classifiers: Mapping[str, Classifier]
 
     @classmethod
-    def load(cls, saved: SavedModels, names: Sequence[str], stop_words: Sequence[str]) -> "TextScorer":
-        """A scorer with the saved word vectors and the named classifiers."""
+    def load(cls, saved: SavedModels, names: Sequence[str]) -> "TextScorer":
+        """A scorer with the saved stop list and word vectors, and the named classifiers."""
         vectors = saved.load_word_vectors()
-        spark = vectors.table.sparkSession
-        classifiers, _ = side_by_side(spark, lambda: saved.load_classifiers(names), lambda: vectors.broadcast)
+        stop_words, classifiers, _ = side_by_side(
+            vectors.table.sparkSession,
+            saved.load_stop_words,
+            lambda: saved.load_classifiers(names),
+            lambda: vectors.broadcast,
+        )
         return cls(stop_words, vectors, classifiers)
 
     @property

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import numeric_label
 from moodmill.functions.text import clean, drop_stop_words, tokenize
-from moodmill.learning.embeddings import learn_word_vectors, load_or_learn_word_vectors
+from moodmill.jobs.training import texts_and_vectors
 from moodmill.operators import vocabulary
 from moodmill.operators.features import with_features, with_words
 from moodmill.operators.splitting import SET_NAMES, TEST, TRAIN
 from moodmill.plans.inputs import labelled_set, model_store, prepared_set, saved_vectors
-from moodmill.runtime import materialize
 from moodmill.sources.model_store import WORD_VECTORS
 from moodmill.sources.tables import has_table, read_stop_words, read_texts
 
@@ -26,8 +25,8 @@ def fit_word_vectors(spark: SparkSession, data_dir: str, model_root: str | None
     """Learn word vectors from the train set and save them. Fails if ``model_root`` has some already."""
     store = model_store(spark, model_root)
     store.require_absent([WORD_VECTORS])
-    store.save_word_vectors(learn_word_vectors(materialize(prepared_set(spark, data_dir, TRAIN).select("words"))))
-    return store.load_word_vectors().table.select("word", "occurrences", F.col("vec").cast("array<double>"))
+    _, vectors = texts_and_vectors(labelled_set(spark, data_dir, TRAIN), read_stop_words(spark, data_dir), store)
+    return vectors.table.select("word", "occurrences", F.col("vec").cast("array<double>"))
 
 
 def build_training_frame(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
@@ -36,12 +35,11 @@ def build_training_frame(spark: SparkSession, data_dir: str, model_root: str | N
     The data folder's word vectors are used. If it has none, those under ``model_root`` are, which
     are learned and saved first if need be.
     """
-    texts = prepared_set(spark, data_dir, TRAIN).select("row_id", "words", "sentiment")
     if has_table(spark, data_dir, WORD_VECTORS):
-        vectors = saved_vectors(spark, data_dir)
+        texts, vectors = prepared_set(spark, data_dir, TRAIN), saved_vectors(spark, data_dir)
     else:
-        texts = materialize(texts)
-        vectors = load_or_learn_word_vectors(texts, model_store(spark, model_root))
+        train_set, stop_words = labelled_set(spark, data_dir, TRAIN), read_stop_words(spark, data_dir)
+        texts, vectors = texts_and_vectors(train_set, stop_words, model_store(spark, model_root))
     return with_features(texts, vectors).select("row_id", "features", numeric_label(F.col("sentiment")).alias("label"))
 
 

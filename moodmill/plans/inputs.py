@@ -36,7 +36,7 @@ def saved_vectors(spark: SparkSession, data_dir: str) -> WordVectors:
 
 def saved_scorer(spark: SparkSession, data_dir: str, names: Sequence[str]) -> TextScorer:
     """A scorer with the stop list, the saved word vectors and the named saved classifiers."""
-    return TextScorer.load(ModelTables(spark, data_dir), names, read_stop_words(spark, data_dir))
+    return TextScorer.load(ModelTables(spark, data_dir), names)
 
 
 def model_store(spark: SparkSession, model_root: str | None) -> ModelStore:

@@ -1,4 +1,4 @@
-"""A folder of saved models, each a small Parquet table in a folder of its own."""
+"""A folder with all that scoring needs: stop list, word vectors and classifiers, each a Parquet table."""
 
 from collections.abc import Mapping, Sequence
 
@@ -17,9 +17,12 @@ from moodmill.models.classifiers import (
 )
 from moodmill.models.word_vectors import WordVectors
 from moodmill.operators.partitioning import collect_bounded
-from moodmill.runtime import in_parallel
+from moodmill.operators.scoring import TextScorer
+from moodmill.runtime import in_parallel, side_by_side
 from moodmill.sources import folders
+from moodmill.sources.tables import SCHEMAS, english_stop_words, stop_list
 
+STOP_WORDS = "stop_words"
 WORD_VECTORS = "word_vectors"
 LINEAR_SCHEMA = "intercept double, weights array<double>, threshold double"
 FOREST_SCHEMA = f"{NODE_SCHEMA}, threshold double"
@@ -40,6 +43,20 @@ class ModelStore:
         """Fail if any of the names is taken."""
         folders.require_absent(self.spark, *(f"{self.root}/{name}" for name in names))
 
+    def keep_stop_words(self, stop_words: Sequence[str]) -> None:
+        """Save the stop list with which this store's models are trained. Fails if it has another one."""
+        if not self.has(STOP_WORDS):
+            words = self.spark.createDataFrame(pa.table({"word": pa.array(stop_words, pa.string())}))
+            folders.publish(self.spark, self.root, STOP_WORDS, words.coalesce(1).write.parquet)
+        elif set(stop_words) != set(self.load_stop_words()):
+            raise ValueError(f"the models under {self.root} are trained with another stop list")
+
+    def load_stop_words(self) -> list[str]:
+        """The saved stop list, or Spark's English one if none is saved."""
+        if not self.has(STOP_WORDS):
+            return english_stop_words()
+        return stop_list(self.spark.read.schema(SCHEMAS[STOP_WORDS]).parquet(self._saved(STOP_WORDS)))
+
     def save_word_vectors(self, vectors: WordVectors) -> None:
         """Save word vectors with any further columns of their table."""
         folders.publish(self.spark, self.root, WORD_VECTORS, vectors.table.write.parquet)
@@ -103,13 +120,17 @@ class ModelReleases:
         """The models of one release."""
         return ModelStore(self.spark, f"{self.root}/release-{number}")
 
-    def publish(self, vectors: WordVectors, classifiers: Mapping[str, Classifier]) -> int:
-        """Add a release and return its number."""
+    def publish(self, scorer: TextScorer) -> int:
+        """Add a scorer's models as a release and return its number."""
 
         def write(draft: str) -> None:
             store = ModelStore(self.spark, draft)
-            store.save_word_vectors(vectors)
-            store.save_classifiers(classifiers)
+            side_by_side(
+                self.spark,
+                lambda: store.keep_stop_words(scorer.stop_words),
+                lambda: store.save_word_vectors(scorer.vectors),
+                lambda: store.save_classifiers(scorer.classifiers),
+            )
 
         number = self.latest() + 1
         folders.publish(self.spark, self.root, f"release-{number}", write)

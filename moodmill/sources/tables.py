@@ -74,12 +74,16 @@ def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 class ModelTables:
-    """The saved models of a data folder: ``word_vectors``, ``linear_models`` and ``forest_nodes``."""
+    """The saved models of a data folder: ``stop_words``, ``word_vectors``, ``linear_models`` and ``forest_nodes``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
 
+    def load_stop_words(self) -> list[str]:
+        """The stop list that the models go with."""
+        return read_stop_words(self.spark, self.data_dir)
+
     def load_word_vectors(self) -> WordVectors:
         """The saved word vectors; fails if the table is missing."""
         return WordVectors(read_table(self.spark, self.data_dir, "word_vectors"))

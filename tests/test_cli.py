@@ -69,8 +69,13 @@ def test_all_jobs_in_order(spark, tmp_path, capsys):
 
     run(f"merge --tweets {at}/tweets.csv --reviews {at}/reviews --sentences phones={at}/phones.txt --output {at}/sets")
     assert len([record for record in read_records(at / "sets/test") if record[0]]) == 40 + 4 + 5
-    run(f"train logreg svc --train {at}/sets/train --test {at}/sets/test --models {at}/models")
+    (at / "stop.txt").write_text("it\nwas\nand\n")
+    sets = f"--train {at}/sets/train --test {at}/sets/test"
+    run(f"train logreg svc {sets} --stop-words {at}/stop.txt --models {at}/models")
+    with pytest.raises(SystemExit, match="refusing to write over .*svc"):
+        run(f"train svc {sets} --models {at}/models")
     run(f"release logreg svc --models {at}/models --releases {at}/releases")
+    assert ModelStore(spark, f"{at}/releases/release-1").load_stop_words() == ["it", "was", "and"]
     feed = f"--source text --option path={at}/inbox --catch-up"
     run(f"stream logreg svc --releases {at}/releases {feed} --logs {at}/logs --final {at}/final")
     run(f"compact svc --logs {at}/logs --final {at}/again")
@@ -104,9 +109,8 @@ def test_a_monitor_and_a_ready_made_query_agree(spark, tiny_dir, logreg_scorer,
     store, at = ModelStore(spark, f"{tmp_path}/models"), tmp_path
     store.save_word_vectors(logreg_scorer.vectors)
     store.save_classifiers(logreg_scorer.classifiers)
-    (at / "stop.txt").write_text("\n".join(logreg_scorer.stop_words))
-    inputs = f"--data {tiny_dir} --models {at}/models --stop-words {at}/stop.txt"
-    run(f"monitor unknown-words {inputs} --catch-up --output {at}/running")
+    store.keep_stop_words(logreg_scorer.stop_words)
+    run(f"monitor unknown-words --data {tiny_dir} --models {at}/models --catch-up --output {at}/running")
     run(f"query stream_unknown_word_rate --data {tiny_dir} --output {at}/result")
     assert bag(spark.read.parquet(f"{at}/running/batches-0-0")) == bag(spark.read.parquet(f"{at}/result")) != {}
 

@@ -16,9 +16,10 @@ MODEL = LinearModel(0.5, (1.0, -2.0), threshold=0.4)
 
 def test_loaded_models_score_as_the_saved_ones_did(spark, scorer, awkward_dir, tmp_path):
     store = ModelStore(spark, str(tmp_path))
+    store.keep_stop_words(scorer.stop_words)
     store.save_word_vectors(scorer.vectors)
     store.save_classifiers(scorer.classifiers)
-    loaded, tweets = TextScorer.load(store, MODEL_NAMES, scorer.stop_words), read_table(spark, awkward_dir, "tweets")
+    loaded, tweets = TextScorer.load(store, MODEL_NAMES), read_table(spark, awkward_dir, "tweets")
     assert bag(loaded.score(tweets, "sentiment_text")) == bag(scorer.score(tweets, "sentiment_text"))
     with pytest.raises(FileExistsError):
         store.save_word_vectors(scorer.vectors)
@@ -38,11 +39,22 @@ def test_only_named_models_are_loaded_and_none_is_written_over(spark, tmp_path):
         store.load_classifiers(["bayes"])
 
 
+@pytest.mark.parametrize("stop_words", [[], ["so", "very"]])
+def test_a_store_keeps_the_one_stop_list_that_its_models_are_trained_with(spark, tmp_path, stop_words):
+    store = ModelStore(spark, str(tmp_path))
+    assert "the" in store.load_stop_words()
+    store.keep_stop_words(stop_words)
+    store.keep_stop_words(stop_words[::-1])
+    with pytest.raises(ValueError, match="another stop list"):
+        store.keep_stop_words(["so"])
+    assert store.load_stop_words() == stop_words
+
+
 def test_releases_are_numbered_in_turn(spark, scorer, tmp_path):
     releases = ModelReleases(spark, f"{tmp_path}/releases")
     assert releases.latest() == 0
-    numbers = [releases.publish(scorer.vectors, {"svc": replace(MODEL, intercept=value)}) for value in (1.0, 2.0)]
-    assert numbers == [1, 2]
+    scorers = [replace(scorer, classifiers={"svc": replace(MODEL, intercept=value)}) for value in (1.0, 2.0)]
+    assert list(map(releases.publish, scorers)) == [1, 2]
     assert releases.store(releases.latest()).load_classifiers(["svc"])["svc"].intercept == 2
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.jobs import live
 from moodmill.models.classifiers import MODEL_NAMES, LinearModel
 from moodmill.models.word_vectors import WordVectors
+from moodmill.operators.scoring import TextScorer
 from moodmill.plans import streams_sql
 from moodmill.sources.model_store import ModelReleases
 from moodmill.sources.prediction_logs import LINE_ID_FIELD, PredictionLogs
@@ -177,14 +178,14 @@ def test_a_batch_under_way_at_the_deadline_is_finished(spark, inbox, tmp_path):
 def test_a_running_stream_takes_up_a_new_release(spark, scorer, inbox, tmp_path):
     releases = ModelReleases(spark, f"{tmp_path}/releases")
     logs = PredictionLogs(spark, f"{tmp_path}/logs", {"release": "int"})
-    releases.publish(scorer.vectors, scorer.classifiers)
+    releases.publish(scorer)
     deliver(inbox, "one", "a great day\n")
-    refreshing = RefreshingScorer(releases, ["logreg"], scorer.stop_words)
+    refreshing = RefreshingScorer(releases, ["logreg"])
     query = start_scoring(text_feed(spark, "text", {"path": str(inbox)}), refreshing, logs, Schedule(0.1, None))
     try:
         query.processAllAvailable()
         shorter = WordVectors(spark.createDataFrame([("great", [1.0])], "word string, vec array<float>"))
-        releases.publish(shorter, {"logreg": LinearModel(0.0, (-1.0,))})
+        releases.publish(TextScorer([], shorter, {"logreg": LinearModel(0.0, (-1.0,))}))
         deliver(inbox, "two", "a great day\n")
         while query.isActive and not (tmp_path / "logs/logreg/feed-00000001").exists():
             query.processAllAvailable()

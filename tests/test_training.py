@@ -70,7 +70,7 @@ def test_training_job_reports_what_its_saved_models_predict(spark, small_dir, cs
     previews = capsys.readouterr().out.splitlines()
     assert sum(line.startswith("|") for line in previews) == 5 * 21
     train_set, test_set = (with_valid_label(labelled_set(spark, small_dir, name)) for name in ("train", "test"))
-    saved = TextScorer.load(ModelStore(spark, str(tmp_path)), ["logreg", "randforest", "svc"], stop_words)
+    saved = TextScorer.load(ModelStore(spark, str(tmp_path)), ["logreg", "randforest", "svc"])
     expected = confusion(saved.score(test_set, "raw_text"), ["model_name"])
     assert bag(results.select(*expected.columns)) == bag(expected)
     sizes = (train_set.count(), test_set.count(), test_set.where("label = 1").count())
@@ -95,7 +95,7 @@ def test_tuning_job_saves_the_best_candidate(spark, small_dir, csv_dir, stop_wor
     assert candidates[list(GRIDS[name])].to_dict("records") == grid_points(GRIDS[name])
     assert candidates.index[candidates["is_best"]].tolist() == [candidates["mean_auc"].idxmax()]
     assert candidates["mean_auc"].max() > 0.7
-    saved = TextScorer.load(ModelStore(spark, str(tmp_path)), [name], stop_words)
+    saved = TextScorer.load(ModelStore(spark, str(tmp_path)), [name])
     scored = saved.score(with_valid_label(labelled_set(spark, small_dir, "test")), "raw_text").toPandas()
     assert pairwise_area(scored["score"], scored["label"]) == pytest.approx(candidates["mean_auc"].max(), abs=0.06)
     with pytest.raises(FileExistsError):
@@ -124,6 +124,8 @@ def test_cross_validation_equals_that_of_spark_ml(spark, train_matrix):
     expected = validator.fit(examples.withColumn("features", array_to_vector("features"))).avgMetrics
     assert [trial.mean_metric for trial in trials] == pytest.approx([*expected, expected[0]], abs=1e-4)
     assert best_trial(trials).candidate == 1 + np.argmax(expected)
+    sketched = cross_validate(examples, 4, STANDARD_SETTINGS["logreg"], {"reg_param": (0.0, 0.1, 9.0)}, 2, "approx_auc")
+    assert [trial.mean_metric for trial in sketched] == pytest.approx(expected, abs=0.0025)
 
 
 def test_cross_validated_f1_equals_that_of_separate_fits(spark, train_matrix):
