@@ -7,7 +7,7 @@ from moodmill.functions.labels import binary_label, is_binary
 from moodmill.operators.inspection import with_valid_label
 from moodmill.operators.metrics import OUTCOMES, outcome_counts, with_rates
 from moodmill.operators.partitioning import MAX_BROADCAST_TEXT_BYTES, texts_fit_broadcast
-from moodmill.operators.scoring import TextScorer
+from moodmill.operators.scoring import TextScorer, prediction_of_named_model
 
 
 def evaluate(hand_labels: DataFrame) -> DataFrame:
@@ -46,11 +46,10 @@ def rescore(hand_labels: DataFrame, scorer: TextScorer) -> DataFrame:
     names = scorer.names
     usable = hand_labels.where(F.col("model_name").isin(names) & is_binary(F.col("prediction")))
     scored = scorer.outcomes(with_valid_label(usable, "hand_label"), "original_text")
-    rescored = F.coalesce(*(F.when(F.col("model_name") == name, F.col(f"{name}.prediction")) for name in names))
     return scored.groupBy("model_name").agg(
         F.count("*").alias("judged_rows"),
         F.count_if(F.col("prediction") == F.col("label")).alias("logged_right"),
-        F.count_if(rescored == F.col("label")).alias("rescored_right"),
+        F.count_if(prediction_of_named_model(names) == F.col("label")).alias("rescored_right"),
     )
 
 

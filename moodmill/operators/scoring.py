@@ -6,7 +6,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.models.classifiers import LOGREG, RANDFOREST, Classifier
@@ -53,6 +53,11 @@ def by_model(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select("*", F.inline(outcomes)).drop(*names)
 
 
+def prediction_of_named_model(names: Sequence[str]) -> Column:
+    """From the models' outcome columns, the prediction of the one that the row's ``model_name`` names."""
+    return F.coalesce(*(F.when(F.col("model_name") == name, F.col(f"{name}.prediction")) for name in names))
+
+
 def with_probability(scored: DataFrame) -> DataFrame:
     """Add the ``probability`` of label 1 that a model's ``score`` stands for. A support vector margin has none."""
     model, score = F.col("model_name"), F.col("score")

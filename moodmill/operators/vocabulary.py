@@ -18,9 +18,17 @@ SKETCH_SHARDS = 32
 SKETCH_WORDS_PER_HEAVY_WORD = 40
 
 
+def word_occurrences(texts: DataFrame, words: Column, *others: str) -> DataFrame:
+    """One row per ``word`` with its ``position`` and the other named columns.
+
+    An inner explode makes Spark filter out empty lists first, which prepares every text twice.
+    """
+    return texts.select(*others, F.posexplode_outer(words).alias("position", "word")).where("word IS NOT NULL")
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """Each ``word`` with its ``occurrences``."""
-    return _occurrences(texts, F.col("words")).groupBy("word").agg(F.count("*").alias("occurrences"))
+    return word_occurrences(texts, F.col("words")).groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
 def vocabulary(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -29,7 +37,7 @@ def vocabulary(texts: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     A text lists its words and then its different words, so neither count needs a row identity.
     """
     sized = texts.select("words", F.size("words").alias("length"))
-    listed = _occurrences(sized, F.concat("words", F.array_distinct("words")), "length")
+    listed = word_occurrences(sized, F.concat("words", F.array_distinct("words")), "length")
     counts = listed.groupBy("word").agg(
         F.count_if(F.col("position") < F.col("length")).alias("occurrences"),
         F.count_if(F.col("position") >= F.col("length")).alias("texts"),
@@ -68,7 +76,7 @@ def estimate_vocabulary_sizes(texts: DataFrame, origins: Sequence[str], combined
     One scan fills a 16 kB HyperLogLog sketch per origin, good to about 1%. No word is shuffled.
     """
     shards = (
-        _occurrences(texts, F.col("words"), "origin")
+        word_occurrences(texts, F.col("words"), "origin")
         .groupBy("origin", sketch_shard().alias("shard"))
         .agg(F.count("*").alias("words"), F.hll_sketch_agg("word", HLL_BITS).alias("sketch"))
     )
@@ -91,18 +99,10 @@ def frequent_unknown_words(texts: DataFrame, vectors: WordVectors, min_share: fl
     A count is off by less than a tenth of the share, and no word below 80% of it is reported.
     """
     tracked = math.ceil(SKETCH_WORDS_PER_HEAVY_WORD / min_share)
-    unknown = _occurrences(with_unknown_words(texts.select("words"), vectors), F.col("unknown"))
+    unknown = word_occurrences(with_unknown_words(texts.select("words"), vectors), F.col("unknown"))
     sketches = unknown.groupBy((F.spark_partition_id() % SKETCH_SHARDS).alias("shard")).agg(
         F.count("*").alias("seen"), F.expr(f"approx_top_k(word, {tracked}, {2 * tracked})").alias("heavy")
     )
     listed = sketches.withColumn("total", F.sum("seen").over(Window.partitionBy())).select("total", F.inline("heavy"))
     counts = listed.groupBy(F.col("item").alias("word"), "total").agg(F.sum("count").alias("occurrences"))
     return counts.where(F.col("occurrences") >= 0.9 * min_share * F.col("total")).drop("total")
-
-
-def _occurrences(texts: DataFrame, words: Column, *others: str) -> DataFrame:
-    """One row per ``word`` with its ``position``.
-
-    An inner explode makes Spark filter out empty lists first, which prepares every text twice.
-    """
-    return texts.select(*others, F.posexplode_outer(words).alias("position", "word")).where("word IS NOT NULL")

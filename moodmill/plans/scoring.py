@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.jobs.reports import summary_table
 from moodmill.models.classifiers import LOGREG, MODEL_NAMES, RANDFOREST, SVC, Classifier, Forest
-from moodmill.operators import metrics
+from moodmill.operators import diagnosis, metrics
+from moodmill.operators.features import with_words
 from moodmill.operators.inspection import with_valid_label
 from moodmill.operators.scoring import with_probability
 from moodmill.operators.splitting import TEST
@@ -49,6 +50,19 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.selectExpr("label", "place", "row_id", "raw_text", "score AS margin")
 
 
+def evaluate_by_text_trait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved models' test results on texts with negations, links, markup and so on, to see what troubles them."""
+    test_set = with_valid_label(labelled_set(spark, data_dir, TEST))
+    return diagnosis.metrics_by_trait(test_set, "raw_text", saved_scorer(spark, data_dir, MODEL_NAMES))
+
+
+def words_behind_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each word pushes the live posts towards positive or negative in the saved logistic regression."""
+    saved = ModelTables(spark, data_dir)
+    posts = with_words(read_texts(spark, data_dir, "stream_lines"), "line_text", saved.load_stop_words())
+    return diagnosis.word_contributions(posts, saved.load_word_vectors(), saved.load_classifiers([LOGREG])[LOGREG])
+
+
 def model_store_round_trip(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Copy the saved models into a model store, load them by name, and return a checksum of each copy."""
     tables, store = ModelTables(spark, data_dir), model_store(spark, model_root)

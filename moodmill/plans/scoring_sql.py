@@ -51,6 +51,33 @@ WHERE model_name = 'logreg' AND prediction <> label
 QUALIFY place <= 20
 """
 
+TRAIT_METRICS_SQL = f"""
+WITH {sql.scored_texts(_TEST_SET, "raw_text")},
+traits AS (
+    SELECT text, 'all' AS trait FROM texts
+    UNION SELECT text, 'mention_or_hashtag' FROM texts WHERE {sql.without_mentions("text")} <> text
+    UNION SELECT text, 'link' FROM texts WHERE {sql.without_links("text")} <> text
+    UNION SELECT text, 'markup' FROM texts WHERE {sql.without_markup("text")} <> text
+    UNION SELECT text, 'stretched_letters' FROM texts WHERE {sql.without_repeats("text")} <> text
+    UNION SELECT text, 'negation' FROM occurrences WHERE word IN ('against', 'no', 'not')
+    UNION SELECT text, 'no_words' FROM texts ANTI JOIN occurrences USING (text)
+)
+SELECT model_name, trait, {sql.OUTCOME_COUNTS}, {sql.RATES}
+FROM {_TEST_SET} JOIN scored USING (text) JOIN traits USING (text)
+GROUP BY model_name, trait
+"""
+
+WORD_CONTRIBUTIONS_SQL = f"""
+WITH posts AS (SELECT {sql.words("line_text")} AS found FROM stream_lines, {sql.STOP_LIST}),
+leans AS (
+    SELECT word, list_dot_product(weights, vec::DOUBLE[]) AS lean
+    FROM word_vectors, linear_models WHERE model_name = 'logreg'
+)
+SELECT word, count(*) AS occurrences, lean, sum(lean / words) AS contribution
+FROM (SELECT unnest(found) AS word, len(found) AS words FROM posts) JOIN leans USING (word)
+GROUP BY word, lean
+"""
+
 MODEL_CHECKSUMS_SQL = """
 SELECT 'word_vectors' AS model_name, count(*) AS entries,
        coalesce(sum(list_sum([abs(number::DOUBLE) FOR number IN vec])), 0) AS abs_sum

@@ -44,6 +44,7 @@ def test_scoring_is_one_python_call_without_a_shuffle(spark, tiny_dir, scorer):
         scoring.evaluate_saved_models,
         scoring.svc_threshold_sweep,
         scoring.worst_errors,
+        scoring.words_behind_sentiment,
         logs.rescore_hand_labels,
     ],
 )
@@ -53,6 +54,10 @@ def test_each_text_is_cleaned_once(spark, tiny_dir, query):
     assert plan.count(r"http\S+") == len(text_scans)
 
 
+def test_finding_a_texts_traits_does_not_tokenise_it_again(spark, tiny_dir):
+    assert plan_of(scoring.evaluate_by_text_trait(spark, tiny_dir)).count("regexp_extract_all") == 1
+
+
 def test_the_text_sought_is_pushed_to_the_scan(spark, tiny_dir):
     assert "EqualTo(sentiment_text,hello)" in plan_of(datasets.find_tweets_by_text(spark, tiny_dir, "hello"))
 

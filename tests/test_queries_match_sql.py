@@ -47,6 +47,8 @@ STATEMENTS = {
     scoring.evaluate_saved_models: scoring_sql.TEST_METRICS_SQL,
     scoring.svc_threshold_sweep: scoring_sql.THRESHOLD_SWEEP_SQL,
     scoring.worst_errors: scoring_sql.WORST_ERRORS_SQL,
+    scoring.evaluate_by_text_trait: scoring_sql.TRAIT_METRICS_SQL,
+    scoring.words_behind_sentiment: scoring_sql.WORD_CONTRIBUTIONS_SQL,
     scoring.model_store_round_trip: scoring_sql.MODEL_CHECKSUMS_SQL,
     holdout.threshold_metrics: holdout_sql.THRESHOLD_CURVE_SQL,
     holdout.best_f1_threshold: holdout_sql.BEST_F1_SQL,
