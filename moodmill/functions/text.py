@@ -20,8 +20,11 @@ TOKEN = r"\w+"
 NEGATIONS = ("against", "no", "not")
 
 SINGLE_TAG = r"<[^>]*>"
-LINE_UP_TO_BRACKET = r"(?m)^([^<\n\r\x85  ]*+)"
+
+# Anchors that capture all before the first opening bracket of a line, and before the next one of the text.
+LINE_UP_TO_BRACKET = r"(?m)^([^<\n\r\x85\u2028\u2029]*+)"
 REST_UP_TO_BRACKET = r"\G([^<]*+)"
+
 ASCII_WHITESPACE = " \t\n\x0b\f\r"
 
 

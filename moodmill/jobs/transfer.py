@@ -18,7 +18,7 @@ from moodmill.operators.features import with_features, with_words
 from moodmill.operators.partitioning import spread
 from moodmill.operators.scoring import with_outcomes
 from moodmill.operators.splitting import TEST, TRAIN
-from moodmill.runtime import in_parallel, materialize, persisted
+from moodmill.runtime import in_parallel, materialize, persisted, side_by_side
 
 
 def cross_corpus_areas(corpora: Corpora, stop_words: Sequence[str]) -> DataFrame:
@@ -27,14 +27,17 @@ def cross_corpus_areas(corpora: Corpora, stop_words: Sequence[str]) -> DataFrame
     ``auc`` is null if either side lacks a label, or no training word is frequent enough for a vector.
     """
     spark = corpora.tweets.sparkSession
-    label = F.col("sentiment").cast("double").alias("label")
-    prepared = with_words(spread(corpora.split()), "raw_text", stop_words)
-    texts = materialize(prepared.select("corpus", "set_name", "words", label))
-    sizes = texts.groupBy("corpus", "set_name").agg(F.count("*").alias("rows"), F.avg("label").alias("mix")).collect()
+    examples = corpora.split().withColumn("label", F.col("sentiment").cast("double"))
+
+    def prepared(set_name: str, *names: str) -> DataFrame:
+        chosen = examples.where((F.col("set_name") == set_name) & F.col("corpus").isin(*names))
+        return materialize(with_words(spread(chosen), "raw_text", stop_words).select("corpus", "words", "label"))
+
+    counts = examples.groupBy("corpus", "set_name").agg(F.count("*").alias("rows"), F.avg("label").alias("mix"))
+    sizes, test_texts = side_by_side(spark, counts.collect, lambda: prepared(TEST, *CORPUS_NAMES))
 
     def scored_by(corpus: str) -> DataFrame | None:
-        train_texts = texts.where((F.col("corpus") == corpus) & (F.col("set_name") == TRAIN))
-        return _train_and_score(train_texts, texts.where(F.col("set_name") == TEST))
+        return _train_and_score(prepared(TRAIN, corpus), test_texts)
 
     trainable = [size.corpus for size in sizes if size.set_name == TRAIN and 0 < size.mix < 1]
     scores = [

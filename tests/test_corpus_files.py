@@ -72,7 +72,7 @@ def test_numbered_lines_keep_their_ids(spark, tmp_path):
 
 def test_any_text_survives_the_csv_export(spark, tmp_path):
     draw = random.Random(1)
-    pieces = [*"a \t\r\n\",\\#'\x00\x85é﻿ \U0001f600", "\r\n", '""', "NULL"]
+    pieces = [*"a \t\r\n\",\\#'\x00\x85é\ufeff\u2028\U0001f600", "\r\n", '""', "NULL"]
     fields = ("".join(draw.choices(pieces, k=draw.randrange(5))) for _ in range(40_000))
     rows = [(number, next(fields), next(fields)) for number in range(20_000)]
     labelled = spark.createDataFrame(rows, "row_id bigint, raw_text string, sentiment string")

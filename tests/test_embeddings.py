@@ -54,3 +54,16 @@ def test_saved_vectors_are_reused_whatever_the_texts(spark, tmp_path):
     for words in (["a", "b", "a", "b", "c"], ["x", "x"]):
         vectors = load_or_learn_word_vectors(spark.createDataFrame([(words,)], "words array<string>"), store, settings)
         assert ({row.word for row in vectors.table.collect()}, vectors.size) == ({"a", "b"}, 3)
+
+
+@pytest.mark.parametrize("words", [["alone"], ["same"] * 3000])
+def test_a_vocabulary_of_one_word_gets_a_vector(spark, words):
+    texts = spark.createDataFrame([(words,)] * 15, "words array<string>")
+    assert list(unit_vectors(learn_word_vectors(texts).table)) == words[:1]
+
+
+def test_a_word_that_never_meets_a_trained_one_still_gets_a_vector(spark):
+    texts = spark.createDataFrame([(["a", "b"],)] * 99 + [(["a", "near"],), (["far"],)] * 15, "words array<string>")
+    vectors = unit_vectors(learn_word_vectors(texts, SkipGram(max_trained_words=2)).table)
+    assert sorted(vectors) == ["a", "b", "far", "near"]
+    np.testing.assert_allclose(vectors["near"], vectors["a"], atol=1e-6)

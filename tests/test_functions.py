@@ -72,14 +72,14 @@ def test_any_stop_list_will_do(spark, stop_words, kept):
     check(spark, lambda value: text.words(value, stop_words), {"The it's": kept})
 
 
-PIECES = [*"aAb_1 \t\n\r\x0b\x85 <>#@'éİK", "http", "aaa", "the", "not"]
+PIECES = [*"aAb_1 \t\n\r\x0b\x85\u2028<>#@'éİ\u212a", "http", "aaa", "the", "not"]
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=20).map("".join), min_size=50, max_size=50))
 def test_words_equal_those_of_plain_python(spark, texts):
     def expected(raw):
-        for pattern in (r"[#@]\w+", r"http\S+", "<[^\n\r\x85  ]*>"):
+        for pattern in (r"[#@]\w+", r"http\S+", "<[^\n\r\x85\u2028\u2029]*>"):
             raw = re.sub(pattern, " ", raw, flags=re.ASCII)
         raw = re.sub(r"(\w)\1\1+", r"\1\1", raw, flags=re.ASCII)
         return [token for token in re.findall(r"\w+", raw.lower(), re.ASCII) if token not in ("the", "a")]
