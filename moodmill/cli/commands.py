@@ -12,7 +12,7 @@ from moodmill.operators.corpora import Corpora
 from moodmill.operators.partitioning import spread
 from moodmill.operators.scoring import TextScorer, with_probability
 from moodmill.plans.catalog import ready_made_queries
-from moodmill.sources import spark_ml
+from moodmill.sources import folders, spark_ml
 from moodmill.sources.corpora import read_review_tree, read_sentence_files, read_tweet_files
 from moodmill.sources.daily_logs import DailyLogStore, on_days
 from moodmill.sources.model_store import WORD_VECTORS, ModelReleases, ModelStore
@@ -122,6 +122,8 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
+    if args.output:
+        folders.require_absent(spark, args.output)
     _present(ready_made_queries()[args.name](spark, args.data), args.output)
 
 

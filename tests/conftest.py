@@ -10,7 +10,10 @@ from moodmill.plans.inputs import saved_scorer
 from moodmill.runtime import build_session
 from tests import awkward
 
-JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+# These speed up a run of many short jobs. Huge pages exist on Linux only, so unknown options are ignored.
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
 
 
 @pytest.fixture(scope="session")
