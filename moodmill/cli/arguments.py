@@ -105,6 +105,7 @@ def _add_training_commands(command: AddCommand) -> None:
     tune.add_argument("name", choices=MODEL_NAMES, help="the classifier to tune")
     tune.add_argument("--folds", type=_count, default=FOLDS, help="default: %(default)s")
     tune.add_argument("--metric", choices=METRICS, default=AUC, help="default: %(default)s")
+    tune.add_argument("--holdout-scores", metavar="PATH", help="folder to keep all held-out scores in")
 
 
 def _add_scoring_commands(command: AddCommand) -> None:

@@ -58,7 +58,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 def tune(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate one classifier's grid and save the best model."""
-    search = training.Search(folds=args.folds, metric=args.metric)
+    search = training.Search(folds=args.folds, metric=args.metric, holdout_path=args.holdout_scores)
     stop_words, skip_gram = _stop_words(spark, args), SkipGram(args.vector_size, args.min_count)
     _present(training.tune(spark, args.name, args.train, args.models, stop_words, search, skip_gram))
 

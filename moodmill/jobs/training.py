@@ -11,16 +11,17 @@ from moodmill.functions.text import clean
 from moodmill.jobs.reports import computed, show, summary_table
 from moodmill.learning.classifiers import STANDARD_SETTINGS, fit_classifiers
 from moodmill.learning.embeddings import SkipGram, load_or_learn_word_vectors
-from moodmill.learning.tuning import AUC, GRIDS, METRICS, Grid, best_trial, cross_validate
+from moodmill.learning.tuning import AUC, GRIDS, METRICS, Grid, Trial, best_trial, cross_validate, held_out_predictions
 from moodmill.models.classifiers import MODEL_NAMES, check_model_names
 from moodmill.models.word_vectors import WordVectors
 from moodmill.operators.features import with_features, with_words
 from moodmill.operators.inspection import PREVIEW_ROWS, with_valid_label
 from moodmill.operators.metrics import OUTCOMES, at_largest_prediction, outcome_counts
 from moodmill.operators.partitioning import spread
-from moodmill.operators.scoring import TextScorer, with_outcomes
+from moodmill.operators.scoring import TextScorer, with_outcomes, with_probability
 from moodmill.operators.splitting import FOLDS, with_folds
 from moodmill.runtime import materialize, persisted, side_by_side
+from moodmill.sources import folders
 from moodmill.sources.labelled_sets import read_labelled_set
 from moodmill.sources.model_store import WORD_VECTORS, ModelStore
 
@@ -38,11 +39,15 @@ class TrainingData:
 
 @dataclass(frozen=True)
 class Search:
-    """What tuning tries and how it compares the candidates. Without a ``grid``, the model's standard one is tried."""
+    """What tuning tries and how it compares the candidates. Without a ``grid``, the model's standard one is tried.
+
+    Given a ``holdout_path``, all held-out scores are written there as a ``holdout_scores`` table.
+    """
 
     grid: Grid | None = None
     folds: int = FOLDS
     metric: str = AUC
+    holdout_path: str | None = None
 
     def __post_init__(self) -> None:
         if self.metric not in METRICS:
@@ -152,11 +157,15 @@ def tune_on(
     check_model_names([name])
     grid = search.grid or GRIDS[name]
     store.require_absent([name])
+    if search.holdout_path:
+        folders.require_absent(store.spark, search.holdout_path)
     with training_data(train_set, stop_words, store, skip_gram) as data:
         folded = with_folds(data.examples, "row_id", search.folds)
         trials = cross_validate(folded, data.vectors.size, STANDARD_SETTINGS[name], grid, search.folds, search.metric)
         best = best_trial(trials)
         store.save_classifiers(fit_classifiers(data.examples, data.vectors.size, {name: best.settings}))
+        if search.holdout_path:
+            _holdout_scores(folded, name, trials).write.parquet(search.holdout_path)
     print(f"Best {name}: candidate {best.candidate} with {best.parameters}, mean {search.metric} {best.mean_metric}")
     parameters = ", ".join(f"{parameter} {PARAMETER_TYPES[type(values[0])]}" for parameter, values in grid.items())
     return summary_table(
@@ -166,6 +175,19 @@ def tune_on(
     )
 
 
+def _holdout_scores(folded: DataFrame, name: str, trials: Sequence[Trial]) -> DataFrame:
+    predicted = held_out_predictions(folded, [trial.models for trial in trials]).withColumn("model_name", F.lit(name))
+    return with_probability(predicted).selectExpr(
+        "row_id AS example_id",
+        "model_name",
+        "candidate",
+        "fold",
+        "coalesce(probability, score) AS score",
+        "prediction",
+        "label AS true_label",
+    )
+
+
 def _show_test_previews(test_set: DataFrame, scorer: TextScorer) -> None:
     taken = test_set.select("raw_text", "label").take(PREVIEW_ROWS)
     first_rows = summary_table(test_set.sparkSession, taken, "raw_text string, label double").coalesce(1)

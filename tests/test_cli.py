@@ -4,6 +4,7 @@ import csv
 import random
 import subprocess
 import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -38,7 +39,7 @@ def read_records(folder):
 @pytest.mark.parametrize("name", [[], ["bayes"]], ids=["missing", "unknown"])
 def test_tuning_without_a_known_model_prints_usage_and_exits_with_1(name):
     command = [sys.executable, "-m", "moodmill", "tune", *name, "--train", "train", "--models", "models"]
-    ended = subprocess.run(command, capture_output=True, text=True, timeout=120)
+    ended = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=120)
     assert ended.returncode == 1
     assert "usage:" in ended.stderr
     assert "{logreg,randforest,svc}" in ended.stderr

@@ -16,7 +16,7 @@ from moodmill.models.word_vectors import from_matrix
 from moodmill.operators.inspection import with_valid_label
 from moodmill.operators.metrics import confusion
 from moodmill.operators.scoring import TextScorer
-from moodmill.plans import features_sql, shared_sql, streams, training
+from moodmill.plans import features_sql, holdout, shared_sql, streams, training
 from moodmill.plans.inputs import labelled_set
 from moodmill.sources.labelled_sets import write_labelled_sets
 from moodmill.sources.model_store import ModelStore
@@ -102,6 +102,18 @@ def test_tuning_job_saves_the_best_candidate(spark, small_dir, csv_dir, stop_wor
         jobs.tune(spark, name, f"{csv_dir}/train", str(tmp_path), stop_words)
 
 
+@pytest.mark.parametrize(("name", "threshold"), [("logreg", 0.5), ("svc", 0.6)])
+def test_held_out_scores_lead_to_the_same_choice(spark, csv_dir, stop_words, tmp_path, name, threshold):
+    search = jobs.Search({"reg_param": (9.0, 0.0, 0.0)}, folds=3, holdout_path=f"{tmp_path}/holdout_scores.parquet")
+    tuned = jobs.tune(spark, name, f"{csv_dir}/train", f"{tmp_path}/models", stop_words, search).toPandas()
+    ranked = holdout.select_best_candidate(spark, str(tmp_path)).toPandas().sort_values("candidate")
+    assert ranked["mean_auc"].tolist() == pytest.approx(tuned["mean_auc"].tolist())
+    assert ranked["is_best"].tolist() == tuned["is_best"].tolist()
+    scores = read_table(spark, str(tmp_path), "holdout_scores").toPandas()
+    assert len(scores) == len(scores.groupby(["example_id", "candidate"])) == tuned["train_rows"].sum()
+    assert (scores["prediction"] == (scores["score"] > threshold)).all()
+
+
 def test_the_last_parameter_of_a_grid_varies_fastest():
     points = grid_points({"a": (1, 2), "b": "xy"})
     assert [tuple(point.values()) for point in points] == [(1, "x"), (1, "y"), (2, "x"), (2, "y")]
