@@ -35,9 +35,18 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def preview(sets: DataFrame, rows: int = PREVIEW_ROWS, width: int = PREVIEW_WIDTH) -> DataFrame:
-    """The first rows of each set by ``row_id``, with long texts shortened."""
-    short = sets.select("row_id", "set_name", shorten(F.col("raw_text"), width).alias("short_text"), "sentiment")
-    return top_k(short, ["set_name"], ["row_id"], rows, "_place").drop("_place")
+    """The first rows of each set by ``row_id``, with long texts shortened.
+
+    The ids are ranked on their own first, so that the scan of the texts can skip all files beyond them.
+    """
+
+    def first_rows(candidates: DataFrame) -> DataFrame:
+        return top_k(candidates, ["set_name"], ["row_id"], rows, "_place")
+
+    last_id = first_rows(sets).agg(F.max("row_id")).first()[0]
+    return first_rows(sets.where(F.col("row_id") <= F.lit(last_id))).select(
+        "row_id", "set_name", shorten(F.col("raw_text"), width).alias("short_text"), "sentiment"
+    )
 
 
 def find_text(rows: DataFrame, column: str, text: str) -> DataFrame:

@@ -62,6 +62,10 @@ def test_the_text_sought_is_pushed_to_the_scan(spark, tiny_dir):
     assert "EqualTo(sentiment_text,hello)" in plan_of(datasets.find_tweets_by_text(spark, tiny_dir, "hello"))
 
 
+def test_a_preview_reads_no_texts_beyond_its_last_id(spark, tiny_dir):
+    assert "LessThanOrEqual(row_id," in plan_of(datasets.preview_labelled_sets(spark, tiny_dir))
+
+
 def test_splits_shuffle_no_rows(spark, tiny_dir):
     tweets = read_table(spark, tiny_dir, "tweets")
     for split in (stratified_split(tweets, "sentiment", "item_id", 0.2), stable_split(tweets, "item_id", 0.2)):
