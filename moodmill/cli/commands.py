@@ -42,6 +42,7 @@ MONITORS = {
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the raw corpora into shuffled, indexed train and test CSV sets."""
+    datasets.require_unmerged(spark, args.output)
     corpora = Corpora(
         read_tweet_files(spark, args.tweets),
         read_review_tree(spark, args.reviews),

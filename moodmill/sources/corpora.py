@@ -25,7 +25,9 @@ FILES_PER_BATCH = 500
 
 def read_tweet_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Latin-1 CSV files of labelled tweets as ``item_id, sentiment, sentiment_text``."""
-    tweets = read_csv(spark, path, TWEET_FILE_SCHEMA, header=True, encoding=TWEET_ENCODING, line_end=line_end)
+    tweets = read_csv(
+        spark, path, TWEET_FILE_SCHEMA, header=True, encoding=TWEET_ENCODING, line_end=line_end, may_be_huge=True
+    )
     return tweets.toDF("item_id", "sentiment", "sentiment_text")
 
 

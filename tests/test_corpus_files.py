@@ -5,8 +5,10 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill.operators.corpora import labelled_reviews, labelled_sentences
+from moodmill.operators.partitioning import partition_count
 from moodmill.runtime import session_settings
 from moodmill.sources.corpora import read_review_tree, read_sentence_files, read_tweet_files
 from moodmill.sources.labelled_sets import read_labelled_set, write_labelled_set
@@ -22,6 +24,19 @@ def test_tweets_are_read_from_latin1_csv(spark, tmp_path, line_end):
     assert set(bag(read_tweet_files(spark, str(tmp_path / "tweets.csv")))) == set(rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(("last_text", "is_split"), [("one line", True), ('two "x"\nlines', False)])
+def test_a_large_file_is_split_unless_a_text_spans_lines(spark, tmp_path, line_end, last_text, is_split):
+    texts = [' é"é, £ ', "back\\", None, "NULL", '"', "#1 café"] * 500 + [last_text]
+    rows = [(number, number % 2, text) for number, text in enumerate(texts)]
+    with open(tmp_path / "tweets.csv", "w", encoding="latin-1", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("ItemID", "Sentiment", "SentimentText"), *rows])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        tweets = read_tweet_files(spark, str(tmp_path))
+        assert (partition_count(tweets) > 1) == is_split
+        assert bag(tweets) == dict.fromkeys(rows, 1)
+
+
 def test_columns_in_another_order_are_refused(spark, tmp_path):
     (tmp_path / "tweets.csv").write_text("Sentiment,ItemID,SentimentText\n1,7,hello\n")
     with pytest.raises(Exception, match="(?s)header does not conform|FAILED_READ_FILE"):
@@ -80,6 +95,13 @@ def test_any_text_survives_the_csv_export(spark, tmp_path):
     expected = {(number, text or None, label or None): 1 for number, text, label in rows}
     assert bag(read_labelled_set(spark, f"{tmp_path}/set")) == expected
 
+    on_one_line = ~F.concat_ws("", "raw_text", "sentiment").rlike(r"[\r\n]")
+    write_labelled_set(labelled.where(on_one_line).coalesce(1), f"{tmp_path}/splittable")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        split = read_labelled_set(spark, f"{tmp_path}/splittable")
+        assert partition_count(split) > 1
+        assert bag(split) == bag(read_labelled_set(spark, f"{tmp_path}/set").where(on_one_line))
+
 
 def test_labelled_sets_are_exchangeable_with_pandas(spark, tmp_path):
     frame = pd.DataFrame({"Text": ['He said "hi, you", ok', " a\nb\\"], "Sentiment": [1, 0]})
