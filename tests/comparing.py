@@ -9,8 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from moodmill.sources.tables import SCHEMAS
-
 
 def bag(rows: DataFrame) -> Counter:
     """The rows as a multiset."""
@@ -29,9 +27,8 @@ def pairwise_area(scores, labels) -> float | None:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
