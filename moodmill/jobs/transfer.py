@@ -31,7 +31,8 @@ def cross_corpus_areas(corpora: Corpora, stop_words: Sequence[str]) -> DataFrame
 
     def prepared(set_name: str, *names: str) -> DataFrame:
         chosen = examples.where((F.col("set_name") == set_name) & F.col("corpus").isin(*names))
-        return materialize(with_words(spread(chosen), "raw_text", stop_words).select("corpus", "words", "label"))
+        texts = with_words(spread(chosen), "raw_text", stop_words)
+        return materialize(texts.select("corpus", "source_key", "words", "label"))
 
     counts = examples.groupBy("corpus", "set_name").agg(F.count("*").alias("rows"), F.avg("label").alias("mix"))
     sizes, test_texts = side_by_side(spark, counts.collect, lambda: prepared(TEST, *CORPUS_NAMES))

@@ -1,65 +1,70 @@
-"""Learning skip-gram word vectors from prepared texts, that is from rows with a ``words`` column."""
+"""Learning skip-gram word vectors from prepared texts, that is from rows with a ``words`` column.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+The model is a table, so a vocabulary may exceed any one machine. In a pass, each partition of the
+texts is joined with the vectors of the words that it uses and trains its copies of them. The copies
+of each word are then averaged, weighted by how often their partitions used it.
+"""
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.sql import DataFrame, Row
+import itertools
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.draws import DEFAULT_SEED, random_fraction
-from moodmill.models.word_vectors import MIN_COUNT, VECTOR_SIZE, WordVectors, bands_within, summarise_bands
-from moodmill.operators.features import with_features, with_unknown_words
-from moodmill.operators.vocabulary import word_counts
+from moodmill.functions.draws import DEFAULT_SEED, random_fraction, random_long
+from moodmill.learning.skip_gram import SkipGramTrainer
+from moodmill.models.word_vectors import MIN_COUNT, VECTOR_SIZE, WordVectors, from_matrix, to_matrix
+from moodmill.operators.vocabulary import word_occurrences
 from moodmill.runtime import materialize, task_slots
 from moodmill.sources.model_store import WORD_VECTORS, ModelStore
-from moodmill.sources.spark_ml import word2vec_table
-
-# Tasks learn apart and their vectors are averaged, so each must meet the average word this often.
-MIN_MEETINGS_PER_TASK = 20
-MAX_WORDS_PER_TASK = 100_000_000
 
-# A small corpus is passed over repeatedly, until about this many words have been seen.
-MIN_WORDS_SEEN = 200_000
-MAX_PASSES = 5
+FIRST_LEARNING_RATE = 0.25
+COPY_SCHEMA = "word string, uses bigint, state array<float>"
 
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Settings for learning word vectors.
+    """Settings for learning word vectors. None of them follows the size of the corpus.
 
-    Spark ML holds the whole model in every task, so it trains at most ``max_trained_words`` words.
+    ``partitions`` is the number of tasks that train side by side, by default one per core of the
+    cluster. A task holds the vectors of its own texts' words only, so more tasks need less memory each.
     """
 
     size: int = VECTOR_SIZE
     min_count: int = MIN_COUNT
     window: int = 5
+    passes: int = 1
+    partitions: int | None = None
     seed: int = DEFAULT_SEED
-    max_trained_words: int = 1_000_000
 
+    def __post_init__(self) -> None:
+        if min(self.size, self.window, self.passes, 1 if self.partitions is None else self.partitions) < 1:
+            raise ValueError("size, window, passes and partitions must be at least 1")
 
-def learn_word_vectors(texts: DataFrame, settings: SkipGram = SkipGram()) -> WordVectors:
-    """A vector for every word that occurs ``min_count`` times, as a table of ``word, occurrences, vec``.
 
-    Training is spread over all cores. If there are more words than can be trained, the most frequent
-    are, and each other word gets the mean vector of the texts it occurs in, which is a plain
-    aggregation.
+def learn_word_vectors(texts: DataFrame, settings: SkipGram = SkipGram()) -> WordVectors:
+    """A trained vector for every word that occurs ``min_count`` times, as a table of ``word, occurrences, vec``.
 
-    ``texts`` should be materialized. They are read several times, and Spark ML deals them out to its
-    tasks in the order they come, which it can repeat after losing an executor only if that is fixed.
+    Texts are dealt out and ordered by a hash of all their columns. So an id column spreads the copies
+    of a viral text, and neither the input's partitioning nor a lost executor changes the result.
+    ``texts`` are read once more than there are passes, and should be cached or materialized.
     """
-    texts = texts.select("words")
-    counts = materialize(word_counts(texts).where(F.col("occurrences") >= settings.min_count))
-    bands = summarise_bands(counts, "count(*) AS words", "sum(occurrences) AS total", "min(occurrences) AS rarest")
-    if not bands:
-        return WordVectors(counts.withColumn("vec", F.array().cast("array<float>")))
-    trainable = bands_within(bands, "words", settings.max_trained_words)
-    if not trainable:
-        raise ValueError(f"{bands[0].words} words are about equally frequent; raise max_trained_words")
-    vectors = _train(texts, trainable, settings)
-    if len(trainable) < len(bands):
-        vectors = vectors.unionByName(_context_means(texts, WordVectors(vectors), settings.seed))
-    return WordVectors(counts.join(vectors, "word"))
+    settings = replace(settings, partitions=settings.partitions or task_slots(texts.sparkSession))
+    draw = random_long("skip-gram", settings.seed, *texts.columns)
+    part = F.pmod(draw, F.lit(settings.partitions)).cast("int")
+    dealt = texts.select(part.alias("part"), draw.alias("draw"), "words")
+    uses = word_occurrences(dealt, F.col("words"), "part").groupBy("word", "part").agg(F.count("*").alias("uses"))
+    uses = materialize(uses)
+    counts = uses.groupBy("word").agg(F.sum("uses").alias("occurrences"))
+    model = counts.where(F.col("occurrences") >= settings.min_count).withColumn("state", _first_state(settings))
+    for number in range(settings.passes):
+        copies = _trained_copies(dealt, uses.join(model.drop("occurrences"), "word"), settings, number)
+        model = materialize(_averaged(copies, 2 * settings.size))
+    return WordVectors(model.select("word", "occurrences", F.slice("state", 1, settings.size).alias("vec")))
 
 
 def load_or_learn_word_vectors(texts: DataFrame, store: ModelStore, settings: SkipGram = SkipGram()) -> WordVectors:
@@ -69,30 +74,43 @@ def load_or_learn_word_vectors(texts: DataFrame, store: ModelStore, settings: Sk
     return store.load_word_vectors()
 
 
-def _train(texts: DataFrame, bands: Sequence[Row], settings: SkipGram) -> DataFrame:
-    """Skip-gram vectors for the words of the given frequency bands."""
-    words, occurrences = sum(band.words for band in bands), sum(band.total for band in bands)
-    busy_slots = min(task_slots(texts.sparkSession), occurrences // (words * MIN_MEETINGS_PER_TASK))
-    estimator = Word2Vec(
-        inputCol="words",
-        vectorSize=settings.size,
-        minCount=bands[-1].rarest,
-        windowSize=settings.window,
-        seed=settings.seed,
-        numPartitions=max(1, busy_slots, occurrences // MAX_WORDS_PER_TASK),
-        maxIter=max(1, min(MAX_PASSES, MIN_WORDS_SEEN // occurrences)),
+def _first_state(settings: SkipGram) -> Column:
+    """Small random numbers for a word's own vector, followed by zeros for its vector as a context."""
+
+    def number(place: Column) -> Column:
+        small = (random_fraction("vector", settings.seed, "word", place) - 0.5) / settings.size
+        return F.when(place < settings.size, small).otherwise(0).cast("float")
+
+    return F.transform(F.sequence(F.lit(0), F.lit(2 * settings.size - 1)), number)
+
+
+def _trained_copies(dealt: DataFrame, copies: DataFrame, settings: SkipGram, number: int) -> DataFrame:
+    """One pass. A task gets its copies first and its texts after them, so that it never holds all its texts."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leading = []
+        for batch in batches:
+            leading.append(batch)
+            if batch["word"].null_count:
+                break
+        if not leading or not leading[0]["word"][0].is_valid:
+            return
+        own = pa.Table.from_batches(leading).filter(pc.field("word").is_valid())
+        states = to_matrix(own["state"].combine_chunks())
+        seed = [settings.seed, number, TaskContext.get().partitionId()]
+        trainer = SkipGramTrainer(own["word"].to_pylist(), own["uses"].to_numpy(), states, settings.window, seed)
+        for batch in itertools.chain(leading[-1:], batches):
+            trainer.learn(batch["words"], FIRST_LEARNING_RATE / (1 + number))
+        yield from own.select(["word", "uses"]).append_column("state", from_matrix(trainer.states)).to_batches()
+
+    return (
+        copies.unionByName(dealt, allowMissingColumns=True)
+        .repartitionById(settings.partitions, F.col("part"))
+        .sortWithinPartitions(F.asc_nulls_first("draw"), "word")
+        .mapInArrow(train, COPY_SCHEMA)
     )
-    return word2vec_table(estimator.fit(texts))
-
 
-def _context_means(texts: DataFrame, trained: WordVectors, seed: int) -> DataFrame:
-    """For each untrained word, the mean vector of the texts that it occurs in.
 
-    A word that never meets a trained one gets small random numbers, as a word without context does in training.
-    """
-    contexts = with_features(with_unknown_words(texts, trained), trained)
-    occurrences = contexts.select(F.explode_outer("unknown").alias("word"), "features").where("word IS NOT NULL")
-    means = F.array(*(F.avg(F.col("features")[position]) for position in range(trained.size)))
-    noise = F.transform("mean", lambda _, at: (random_fraction("vector", seed, "word", at) - 0.5) / trained.size)
-    vector = F.when(F.exists("mean", lambda number: number != 0), F.col("mean")).otherwise(noise)
-    return occurrences.groupBy("word").agg(means.alias("mean")).select("word", vector.cast("array<float>").alias("vec"))
+def _averaged(copies: DataFrame, width: int) -> DataFrame:
+    means = ", ".join(f"float(sum(uses * double(state[{place}])) / sum(uses))" for place in range(width))
+    return copies.groupBy("word").agg(F.sum("uses").alias("occurrences"), F.expr(f"array({means}) AS state"))

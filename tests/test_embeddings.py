@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
+from moodmill.learning import embeddings
 from moodmill.learning.embeddings import SkipGram, learn_word_vectors, load_or_learn_word_vectors
 from moodmill.plans import features, features_sql
 from moodmill.plans.inputs import prepared_set
-from moodmill.runtime import persisted
+from moodmill.runtime import persisted, session_settings
 from moodmill.sources.model_store import ModelStore
 from tests.comparing import assert_matches_sql
 
@@ -35,13 +36,40 @@ def test_frequent_words_get_vectors_and_words_used_alike_lie_close(spark, large_
         features.fit_word_vectors(spark, large_dir, str(tmp_path))
 
 
-def test_words_beyond_the_training_limit_get_vectors_too(spark, large_dir):
+@pytest.mark.parametrize("settings", [SkipGram(partitions=1), SkipGram(passes=3, partitions=16)], ids=["one", "many"])
+def test_words_used_alike_lie_close_with_other_settings(spark, large_dir, settings):
     with persisted(prepared_set(spark, large_dir, "train")) as texts:
-        table = learn_word_vectors(texts, SkipGram(max_trained_words=200)).table
-        assert_matches_sql(table.drop("vec"), WORD_COUNTS, large_dir)
-        vectors = unit_vectors(table)
-    assert len(vectors) > 200
-    assert_groups_lie_apart(vectors)
+        assert_groups_lie_apart(unit_vectors(learn_word_vectors(texts, settings).table))
+
+
+def test_small_and_large_corpora_are_trained_with_the_same_settings(spark, small_dir, large_dir, monkeypatch):
+    passes, train = [], embeddings._trained_copies
+
+    def recorded(dealt, copies, settings, number):
+        passes.append((settings, number))
+        return train(dealt, copies, settings, number)
+
+    monkeypatch.setattr(embeddings, "_trained_copies", recorded)
+    for data_dir in (small_dir, large_dir):
+        features.fit_word_vectors(spark, data_dir)
+    assert passes == [(SkipGram(passes=1, partitions=spark.sparkContext.defaultParallelism), 0)] * 2
+
+
+def test_the_rarest_words_learn_from_their_contexts(spark):
+    context = "format_string('topic%d_%d', id % 2, pmod(xxhash64(id, place), 9))"
+    words = f"transform(sequence(0, 6), place -> if(place = 3, 'rare' || id % 400, {context})) AS words"
+    vectors = unit_vectors(learn_word_vectors(spark.range(15 * 400).selectExpr("id", words)).table)
+    assert len(vectors) == 400 + 18
+    for number in range(400):
+        own, other = vectors[f"topic{number % 2}_0"], vectors[f"topic{1 - number % 2}_0"]
+        assert vectors[f"rare{number}"] @ own > vectors[f"rare{number}"] @ other
+
+
+def test_vectors_do_not_depend_on_how_the_texts_are_partitioned(spark, small_dir):
+    texts = prepared_set(spark, small_dir, "train")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        first, second = (unit_vectors(learn_word_vectors(texts.repartition(parts)).table) for parts in (1, 5))
+    np.testing.assert_allclose([first[word] for word in first], [second[word] for word in first], atol=1e-6)
 
 
 def test_texts_without_a_frequent_word_give_no_vectors(spark, tmp_path):
@@ -60,10 +88,3 @@ def test_saved_vectors_are_reused_whatever_the_texts(spark, tmp_path):
 def test_a_vocabulary_of_one_word_gets_a_vector(spark, words):
     texts = spark.createDataFrame([(words,)] * 15, "words array<string>")
     assert list(unit_vectors(learn_word_vectors(texts).table)) == words[:1]
-
-
-def test_a_word_that_never_meets_a_trained_one_still_gets_a_vector(spark):
-    texts = spark.createDataFrame([(["a", "b"],)] * 99 + [(["a", "near"],), (["far"],)] * 15, "words array<string>")
-    vectors = unit_vectors(learn_word_vectors(texts, SkipGram(max_trained_words=2)).table)
-    assert sorted(vectors) == ["a", "b", "far", "near"]
-    np.testing.assert_allclose(vectors["near"], vectors["a"], atol=1e-6)
