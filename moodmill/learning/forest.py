@@ -1,8 +1,8 @@
 """Fitting random forests with Spark ML."""
 
-import math
+import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.draws import DEFAULT_SEED
 from moodmill.models.classifiers import Forest
-from moodmill.operators.partitioning import is_single_wave
-from moodmill.runtime import in_parallel, scratch_folder, task_slots
+from moodmill.runtime import in_parallel, scratch_folder
 from moodmill.sources.spark_ml import read_forest
 
+# Fits fill each other's pauses between tree levels, but each caches its own binned copy of the examples.
+FITS_AT_ONCE = 5
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -42,25 +44,12 @@ def fit_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
 def fit_forest_folds(
     examples: DataFrame, settings: Sequence[ForestSettings], folds: Sequence[int]
 ) -> list[list[Forest]]:
-    """For each settings and fold, a forest fitted on the examples of all other folds.
-
-    Trees are grown independently and from the top, so a large forest contains the smaller ones.
-    Only the largest of each impurity is fitted, and the others are cut out of it.
-    """
-    spark = examples.sparkSession
-    num_trees, max_depth = max(choice.num_trees for choice in settings), max(choice.max_depth for choice in settings)
-    largest = {choice: replace(choice, num_trees=num_trees, max_depth=max_depth) for choice in settings}
-    fits = [(choice, fold) for choice in dict.fromkeys(largest.values()) for fold in folds]
-    # A fit caches its own copy of the examples, so large ones run in turn. Small ones share the cores.
-    at_once = len(folds) if is_single_wave(examples) else 1
-    if at_once > 1:
-        examples = examples.coalesce(math.ceil(task_slots(spark) / at_once))
+    """For each settings and fold, a forest fitted with those settings on the examples of all other folds."""
 
     def fit(job: tuple[ForestSettings, int]) -> Forest:
         choice, fold = job
         return fit_forest(examples.where(F.col("fold") != fold), choice)
 
-    grown = dict(zip(fits, in_parallel(spark, fit, fits, at_once)))
-    return [
-        [grown[largest[choice], fold].cut(choice.num_trees, choice.max_depth) for fold in folds] for choice in settings
-    ]
+    fits = list(itertools.product(dict.fromkeys(settings), folds))
+    grown = dict(zip(fits, in_parallel(examples.sparkSession, fit, fits, FITS_AT_ONCE)))
+    return [[grown[choice, fold] for fold in folds] for choice in settings]

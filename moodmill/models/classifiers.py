@@ -100,23 +100,5 @@ class Forest:
             total += shares[node]
         return total / len(roots)
 
-    def cut(self, num_trees: int, max_depth: int) -> "Forest":
-        """The forest that training would have given with fewer and shallower trees.
-
-        As in training, two sibling leaves that favour the same label are folded into their parent.
-        """
-        leaf = (self.nodes["feature_no"].to_numpy() < 0) | (self.depths >= max_depth)
-        favours_positive = (self.nodes["positives"] > self.nodes["negatives"]).to_numpy()
-        left, right = self.children.T
-        for _ in range(max_depth):
-            leaf |= leaf[left] & leaf[right] & (favours_positive[left] == favours_positive[right])
-        kept = np.zeros(len(leaf), dtype=bool)
-        kept[np.flatnonzero(self.depths == 0)[:num_trees]] = True
-        for _ in range(max_depth):
-            kept[self.children[kept & ~leaf]] = True
-        nodes = self.nodes.copy()
-        nodes.loc[leaf, ["feature_no", "left_no", "right_no"]] = -1
-        return Forest.from_nodes(nodes[kept], self.threshold)
-
 
 Classifier = LinearModel | Forest

@@ -6,11 +6,14 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from moodmill.learning.forest import ForestSettings, fit_forest
+from moodmill.learning.tuning import cross_validate
 from moodmill.models.classifiers import NODE_COLUMNS, Forest
 from moodmill.models.word_vectors import from_matrix
 from moodmill.sources.spark_ml import read_forest
+from tests.comparing import pairwise_area
 
 _random = np.random.default_rng(1)
 FEATURES = _random.normal(size=(800, 3))
@@ -55,13 +58,15 @@ def test_a_forest_scores_as_spark_ml_does(spark, examples, tmp_path):
     np.testing.assert_allclose(read_forest(spark, f"{tmp_path}/forest").score(FEATURES), expected)
 
 
-def test_a_cut_forest_is_the_one_that_shallower_training_gives(spark, examples, tmp_path):
-    deep, _ = spark_ml_forest(examples, numTrees=4, maxDepth=6, featureSubsetStrategy="all")
-    _, expected = spark_ml_forest(examples, numTrees=4, maxDepth=3, featureSubsetStrategy="all")
-    deep.save(f"{tmp_path}/forest")
-    forest = read_forest(spark, f"{tmp_path}/forest")
-    np.testing.assert_allclose(forest.cut(4, 3).score(FEATURES), expected)
-    assert forest.cut(2, 3).nodes["tree_no"].nunique() == 2
+def test_each_candidate_is_cross_validated_with_forests_of_its_own_settings(examples):
+    folded = examples.withColumn("fold", F.pmod(F.xxhash64("features"), F.lit(2)).cast("int"))
+    shallow, *_ = cross_validate(folded, 3, ForestSettings(40, 7), {"max_depth": (3, 5), "num_trees": (20, 40)}, 2)
+    areas = []
+    for fold in (0, 1):
+        forest = fit_forest(folded.where(F.col("fold") != fold), ForestSettings(num_trees=20, max_depth=3))
+        features, labels, _ = zip(*folded.where(F.col("fold") == fold).collect())
+        areas.append(pairwise_area(forest.score(np.array(features)), labels))
+    assert shallow.mean_metric == pytest.approx(np.mean(areas), abs=1e-12)
 
 
 def test_a_fitted_forest_has_the_given_shape_and_learns(examples):
