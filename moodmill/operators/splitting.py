@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.draws import DEFAULT_SEED, draw_range, random_fraction, random_long
 from moodmill.operators.partitioning import broadcast_if_small, with_running_totals
-from moodmill.runtime import shuffle_width
+from moodmill.runtime import materialize, shuffle_width, side_by_side
 
 TRAIN = "train"
 TEST = "test"
@@ -27,20 +27,38 @@ def stratified_split(
     """Add ``set_name``, with exactly ``test_share`` of the rows, rounded up, in the test set.
 
     Every label gets its proportional number of test rows, separately for each value of the columns
-    ``within``. ``key`` must be unique. A label's test rows are those with the lowest draws, yet no
-    label is ever sorted. Draws are spread evenly, so the last test row lies in a known band that holds
-    about 11 * sqrt(n) of a label's n rows (Meng, 2013). Only that band is ranked, and all rows are then
-    compared with that one row where they lie.
+    ``within``. A label's test rows are those with the lowest draws, yet no label is ever sorted. Draws
+    are spread evenly, so the last test row lies in a known band that holds about 11 * sqrt(n) of a
+    label's n rows (Meng, 2013). Only that band is ranked, and all rows are then compared with that one
+    row where they lie.
+
+    Keys may be null or repeated. Rows are then told apart by their content, which costs a shuffle of them.
     """
     _check_share(test_share)
-    ticket = F.struct(random_long("split", seed, key).alias("draw"), F.col(key).alias("key"))
-    drawn = rows.withColumns({"_stratum": F.struct(*within, label), "_ticket": ticket})
-    quotas = broadcast_if_small(_quotas(rows, label, within, Fraction(str(test_share))))
+    (identified, identity), quotas = side_by_side(
+        rows.sparkSession,
+        lambda: _identified(rows, key),
+        lambda: broadcast_if_small(_quotas(rows, label, within, Fraction(str(test_share)))),
+    )
+    ticket = F.struct(random_long("split", seed, identity).alias("draw"), identity.alias("key"))
+    drawn = identified.withColumns({"_stratum": F.struct(*within, label), "_ticket": ticket})
     last_tickets = broadcast_if_small(_last_tickets(drawn.join(quotas, "_stratum")))
+    if not quotas.where("_quota > 0").join(last_tickets, "_stratum", "left_anti").isEmpty():
+        raise RuntimeError("a label's last test row lies outside its band; the rows must not change during a split")
     set_name = _set_name(F.col("_ticket") <= F.col("_last_ticket"))
     return drawn.join(last_tickets, "_stratum", "left").select(*rows.columns, set_name)
 
 
+def _identified(rows: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The rows and a value that is unique to each: the key if it is, else the content and the number of the copy."""
+    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
+        return rows, F.col(key)
+    # Equal rows are interchangeable, so any numbering will do, once a checkpoint has pinned it.
+    pinned = materialize(rows.withColumns({"_content": F.xxhash64(*rows.columns), "_part": F.spark_partition_id()}))
+    numbered = with_running_totals(pinned, ["_content"], F.col("_part"), [key], {"_copy": F.lit(1)})
+    return materialize(numbered), F.struct("_content", "_copy")
+
+
 def _quotas(rows: DataFrame, label: str, within: Sequence[str], share: Fraction) -> DataFrame:
     """Each stratum's ``_size`` and its ``_quota`` of test rows, in exact integer arithmetic."""
     sizes = rows.groupBy(*within, label).agg(F.count("*").alias("_size"))
@@ -67,7 +85,7 @@ def _last_tickets(drawn: DataFrame) -> DataFrame:
         .groupBy("_stratum", "_quota", ticket_in_band.alias("_last_ticket"))
         .count()
         .withColumn("_place", F.sum("count").over(Window.partitionBy("_stratum").orderBy("_last_ticket")))
-        .where("_place = _quota")
+        .where("_place = _quota AND _last_ticket IS NOT NULL")
         .select("_stratum", "_last_ticket")
     )
 
