@@ -1,7 +1,9 @@
 """The three kinds of raw corpus files, read into the shape of their tables."""
 
-from collections.abc import Iterator, Mapping
+import os
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from moodmill.operators.corpora import LABEL_FOLDERS
 from moodmill.operators.partitioning import with_running_totals
 from moodmill.operators.splitting import SET_NAMES
-from moodmill.runtime import materialize, shuffle_width
+from moodmill.runtime import materialize, scratch_folder, shuffle_width
 from moodmill.sources import folders
 from moodmill.sources.csv_files import read_csv
 from moodmill.sources.tables import SCHEMAS
@@ -20,14 +22,14 @@ from moodmill.sources.tables import SCHEMAS
 TWEET_FILE_SCHEMA = "ItemID bigint, Sentiment int, SentimentText string"
 TWEET_ENCODING = "ISO-8859-1"
 
+LISTING_SCHEMA = "file_path string"
+NAMES_PER_PAGE = 100_000
 FILES_PER_BATCH = 500
 
 
-def read_tweet_files(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def read_tweet_files(spark: SparkSession, path: str) -> DataFrame:
     """Latin-1 CSV files of labelled tweets as ``item_id, sentiment, sentiment_text``."""
-    tweets = read_csv(
-        spark, path, TWEET_FILE_SCHEMA, header=True, encoding=TWEET_ENCODING, line_end=line_end, may_be_huge=True
-    )
+    tweets = read_csv(spark, path, TWEET_FILE_SCHEMA, header=True, encoding=TWEET_ENCODING)
     return tweets.toDF("item_id", "sentiment", "sentiment_text")
 
 
@@ -40,21 +42,13 @@ def read_review_tree(spark: SparkSession, root: str) -> DataFrame:
     """The files in ``root/{train,test}/{neg,pos}`` as ``file_path, file_text``, paths being relative.
 
     Spark's own file sources would skip empty files and index every name in the application's
-    memory. Here tasks list the folders, and the names are dealt out to all cores for reading.
+    memory. Here the folders are listed page by page, and the names are dealt out to all cores for reading.
     """
     uri = folders.qualified(spark, root)
     label_folders = [f"{set_name}/{label}" for set_name in SET_NAMES for label in LABEL_FOLDERS]
     if not folders.exists(spark, root):
         raise FileNotFoundError(f"there is no folder of reviews at {root}")
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = open_file_system(uri)
-        for batch in batches:
-            for folder in (label_folders[number] for number in batch["id"].to_pylist()):
-                entries = file_system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
-                paths = [f"{folder}/{entry.base_name}" for entry in entries if entry.is_file]
-                yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
-
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = open_file_system(uri)
 
@@ -67,12 +61,37 @@ def read_review_tree(spark: SparkSession, root: str) -> DataFrame:
                 part = batch.slice(start, FILES_PER_BATCH)
                 yield part.append_column("file_text", pa.array(map(read, part["file_path"].to_pylist()), pa.string()))
 
-    return (
-        spark.range(len(label_folders), numPartitions=len(label_folders))
-        .mapInArrow(list_files, "file_path string")
-        .repartition(shuffle_width(spark), "file_path")
-        .mapInArrow(read_files, SCHEMAS["movie_reviews"])
-    )
+    listed = (_list_mounted if uri.startswith("file:") else _list_remote)(spark, root, label_folders)
+    return listed.repartition(shuffle_width(spark), "file_path").mapInArrow(read_files, SCHEMAS["movie_reviews"])
+
+
+def _pages(folder: str, names: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    for page in batched(names, NAMES_PER_PAGE):
+        yield pa.record_batch({"file_path": [f"{folder}/{name}" for name in page]})
+
+
+def _list_mounted(spark: SparkSession, root: str, subfolders: Sequence[str]) -> DataFrame:
+    """The files of folders that every machine has mounted. One task streams each folder's entries."""
+    uri = folders.qualified(spark, root)
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, base = open_file_system(uri)
+        for folder in (subfolders[number] for batch in batches for number in batch["id"].to_pylist()):
+            if os.path.isdir(f"{base}/{folder}"):
+                with os.scandir(f"{base}/{folder}") as entries:
+                    yield from _pages(folder, (entry.name for entry in entries if entry.is_file()))
+
+    return spark.range(len(subfolders), numPartitions=len(subfolders)).mapInArrow(list_files, LISTING_SCHEMA)
+
+
+def _list_remote(spark: SparkSession, root: str, subfolders: Sequence[str]) -> DataFrame:
+    """The files of folders in a store. Only Hadoop's client can page those; each page goes to a scratch table."""
+    path = scratch_folder(spark, "listing")
+    folders.create(spark, path)
+    for folder in subfolders:
+        for page in _pages(folder, folders.file_names(spark, f"{root}/{folder}")):
+            spark.createDataFrame(pa.table(page)).write.mode("append").parquet(path)
+    return spark.read.schema(LISTING_SCHEMA).parquet(path)
 
 
 def read_sentence_files(

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +46,16 @@ def children(spark: SparkSession, path: str, pattern: str) -> list[re.Match]:
     return [match for name in names if (match := re.fullmatch(pattern, name))]
 
 
+def file_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the files directly in a folder, fetched as they are asked for. A missing folder has none."""
+    file_system, resolved = _resolve(spark, path)
+    if file_system.exists(resolved):
+        statuses = file_system.listStatusIterator(resolved)
+        while statuses.hasNext():
+            if (status := statuses.next()).isFile():
+                yield status.getPath().getName()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of all files under a path."""
     file_system, resolved = _resolve(spark, path)
