@@ -5,6 +5,7 @@ progress share the folder ``output``, so calling it again with that folder resum
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from moodmill.operators.metrics import OUTCOMES, confusion, with_rates
 from moodmill.operators.partitioning import spread
 from moodmill.operators.scoring import TextScorer
 from moodmill.runtime import session_settings
-from moodmill.streaming.runner import Schedule, run_to_end, start_batches
+from moodmill.streaming.runner import Schedule, run, start_batches
 from moodmill.streaming.running_table import Aggregates, RunningTable
 
 # State that may outgrow memory is kept in RocksDB, and a batch saves only what it changed.
@@ -168,5 +169,5 @@ def _track(
         else:
             table.upsert(summarise(batch), batch_id)
 
-    run_to_end(start_batches(feed, handle, f"{output}/_progress", schedule), schedule)
+    run(partial(start_batches, feed, handle, f"{output}/_progress"), schedule)
     return table.read()

@@ -1,12 +1,13 @@
 """Preparing live posts with the very expressions that training uses."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.text import clean, drop_stop_words, tokenize
-from moodmill.streaming.runner import Schedule, run_to_end, start
+from moodmill.streaming.runner import Schedule, run, start
 
 # Live posts have no label. They carry this one, so that they have the shape of a labelled set.
 PLACEHOLDER_LABEL = 1.0
@@ -26,5 +27,5 @@ def append_prepared_posts(feed: DataFrame, stop_words: Sequence[str], output: st
     """Append each delivered post, prepared, exactly once to the Parquet table ``output`` and return that."""
     prepared = prepared_posts(feed, stop_words)
     writer = prepared.writeStream.format("parquet").option("path", output)
-    run_to_end(start(writer, f"{output}/_progress", schedule), schedule)
+    run(partial(start, writer, f"{output}/_progress"), schedule)
     return feed.sparkSession.read.schema(prepared.schema).parquet(output)
