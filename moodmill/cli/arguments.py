@@ -61,6 +61,7 @@ SHARED_ARGUMENTS = {
     "--min-count": {"type": _count, "default": MIN_COUNT, "help": "for a word to get a vector (default: %(default)s)"},
     "--logs": {"required": True, "help": "folder with one prediction log per model"},
     "--final": {"required": True, "help": "folder for the compacted logs"},
+    "--file-bytes": {"type": _count, "help": "size of the compacted files, for large logs (default: one file)"},
     "--output": {"required": True, "help": "folder for the result"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random draws (default: %(default)s)"},
     "--data": {"required": True, "help": "folder with one <table>.parquet per table"},
@@ -113,7 +114,7 @@ def _add_scoring_commands(command: AddCommand) -> None:
     score.add_argument("--input", required=True, help="Parquet table to score")
     score.add_argument("--text-column", default="text", help="its column of raw texts (default: %(default)s)")
 
-    stream = command(commands.stream, "names", "--logs", "--final", *SCHEDULE_ARGUMENTS)
+    stream = command(commands.stream, "names", "--logs", "--final", "--file-bytes", *SCHEDULE_ARGUMENTS)
     models = stream.add_mutually_exclusive_group(required=True)
     models.add_argument("--models", help="folder of saved models")
     models.add_argument("--releases", help="folder of model releases; each batch uses the newest")
@@ -131,8 +132,7 @@ def _add_scoring_commands(command: AddCommand) -> None:
 
 
 def _add_log_commands(command: AddCommand) -> None:
-    compact = command(commands.compact, "names", "--logs", "--final")
-    compact.add_argument("--files", type=_count, help="files per model (default: one, and one more per 256 MB of log)")
+    command(commands.compact, "names", "--logs", "--final", "--file-bytes")
 
     archive = command(commands.archive, "names", "--logs")
     archive.add_argument("--store", required=True, help="folder of the daily store")

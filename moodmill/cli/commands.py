@@ -77,10 +77,10 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     else:
         scorer = TextScorer.load(ModelStore(spark, args.models), args.names)
     if args.socket:
-        live.score_socket(spark, *args.socket, scorer, args.logs, args.final, _schedule(args))
+        live.score_socket(spark, *args.socket, scorer, args.logs, args.final, _schedule(args), args.file_bytes)
     else:
         feed = text_feed(spark, args.source, dict(args.option))
-        live.score_and_compact(feed, scorer, args.logs, args.final, _schedule(args))
+        live.score_and_compact(feed, scorer, args.logs, args.final, _schedule(args), file_bytes=args.file_bytes)
 
 
 def monitor(spark: SparkSession, args: Namespace) -> None:
@@ -97,13 +97,13 @@ def release(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Unite the many small files of each chosen model's log."""
-    PredictionLogs(spark, args.logs).compact(args.names, args.final, args.files)
+    PredictionLogs(spark, args.logs).compact(args.names, args.final, args.file_bytes)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
-    """Merge days of the logs into a Parquet store. A day that is there already is replaced for all models."""
+    """Merge days of the logs into a Parquet store. A day that is there already is replaced for the chosen models."""
     log = PredictionLogs(spark, args.logs).read(args.names)
-    DailyLogStore(spark, args.store).merge(on_days(log, args.day) if args.day else log)
+    DailyLogStore(spark, args.store).merge(on_days(log, args.day) if args.day else log, args.names)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from moodmill.operators import hand_labels
 from moodmill.operators.logs import intact
+from moodmill.operators.partitioning import partition_count
 from moodmill.operators.sampling import sample_for_labelling
 from moodmill.plans.logs import sample_log_for_labelling
 from moodmill.plans.logs_sql import JUDGED_LOG_SQL
+from moodmill.runtime import session_settings
 from moodmill.sources.daily_logs import DailyLogStore, log_day
 from moodmill.sources.prediction_logs import PredictionLogs, read_hand_labels, read_log_files
 from moodmill.sources.tables import SCHEMAS, read_table
@@ -56,7 +58,19 @@ def test_compaction_keeps_every_row_in_one_file_and_leaves_the_source(log, logs,
     assert contents(tmp_path / "logs") == before
 
 
-def test_a_large_log_is_compacted_into_several_files(logs, tmp_path):
+def test_a_large_log_is_read_in_splits_and_still_becomes_one_file(spark, log, logs, tmp_path, monkeypatch):
+    on_one_line = log.where(~F.col("original_text").contains("\n"))
+    logs.append("svc", on_one_line.coalesce(1), "third")
+    expected = bag(logs.read(["svc"]))
+    monkeypatch.setattr("moodmill.sources.csv_files.LARGE_FILE_BYTES", 4096)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert partition_count(logs.read(["svc"])) > 10
+        final = logs.compact(["svc"], f"{tmp_path}/final")
+    assert len(list((tmp_path / "final/svc").glob("*.csv"))) == 1
+    assert bag(final.read(["svc"])) == expected
+
+
+def test_a_file_size_gives_several_files_with_the_same_rows(logs, tmp_path):
     size = sum(path.stat().st_size for path in (tmp_path / "logs").rglob("*.csv"))
     final = logs.compact(["svc"], f"{tmp_path}/final", file_bytes=size * 2 // 5)
     assert len(list((tmp_path / "final/svc").glob("*.csv"))) == 3
@@ -72,7 +86,7 @@ def test_nothing_is_compacted_if_one_final_folder_exists(logs, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_hand_labels_are_read_by_position(spark, tmp_path, line_end):
-    records = ["2020-10-08T09:59:04.199+03:00,a,1.0,1", 'x,"b,\nc",1.0,0', ",d,1.0, 0.0", ",e,0.0,?", ",torn", ",f,0,1"]
+    records = ["2024-03-02T17:31:26.480-04:00,a,1.0,1", 'x,"b,\nc",1.0,0', ",d,1.0, 0.0", ",e,0.0,?", ",torn", ",f,0,1"]
     (tmp_path / "labelled.csv").write_bytes((line_end.join(records) + line_end).encode())
     result = hand_labels.evaluate(read_hand_labels(spark, {"svc": str(tmp_path / "labelled.csv")})).first()
     assert tuple(result) == ("svc", 2, 1, 2, 1, 0, 1 / 3, 1 / 2, 2 / 5)
@@ -94,6 +108,13 @@ def test_a_delivery_replaces_its_own_days_and_touches_no_earlier_file(spark, log
     assert store.replaced_folders() == [f"{tmp_path}/delivery={number}/log_day=2024-02-29" for number in (1, 2)]
 
 
+def test_a_delivery_of_one_model_keeps_the_rows_of_the_others(spark, log, tmp_path):
+    store = DailyLogStore(spark, str(tmp_path))
+    for name in ("logreg", "svc", "svc"):
+        store.merge(log.where(F.col("model_name") == name), [name])
+    assert bag(store.read().drop("log_day")) == bag(log.where("model_name IN ('logreg', 'svc')"))
+
+
 def test_sample_is_fair_repeatable_and_written_for_labelling(spark, small_dir, tmp_path):
     log = read_table(spark, small_dir, "prediction_log")
     candidates = intact(log).where("original_text IS NOT NULL")
@@ -144,10 +165,3 @@ def test_thinning_out_a_large_log_does_not_change_its_sample(spark):
 def test_hand_labels_too_many_to_broadcast_judge_the_log_alike(spark, data_dir):
     log, labels = (read_table(spark, data_dir, table) for table in ("prediction_log", "hand_labels"))
     assert_matches_sql(hand_labels.evaluate_log(log, labels, max_broadcast_bytes=0), JUDGED_LOG_SQL, data_dir)
-
-
-def test_a_log_of_very_many_files_is_read_by_several_tasks(logs, tmp_path, monkeypatch):
-    monkeypatch.setattr("moodmill.sources.prediction_logs.MAX_SPLITS_PER_TASK", 1)
-    final = logs.compact(["svc"], f"{tmp_path}/final")
-    assert len(list((tmp_path / "final/svc").glob("*.csv"))) == 1
-    assert bag(final.read(["svc"])) == bag(logs.read(["svc"]))
