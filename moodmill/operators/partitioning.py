@@ -63,13 +63,15 @@ def with_running_totals(
     section: Column,
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
+    merge_ties: bool = False,
 ) -> DataFrame:
     """Add cumulative sums over each group without sorting a group in one task.
 
     ``section`` cuts a group into ranges and must never fall along ``order``. Each range is summed
     in a task of its own, starting from one extra row that carries the sum of all earlier ranges.
     For every entry of ``amounts`` the result has the inclusive sum ``<name>`` and the group's
-    total ``<name>_total``. ``rows`` is read twice and must be the same both times.
+    total ``<name>_total``. With ``merge_ties``, only the last of the rows that tie in ``order`` stays.
+    ``rows`` is read twice and must be the same both times.
     """
     sectioned = rows.withColumns({"_section": section, **amounts})
     sections = Window.partitionBy(*group).orderBy("_section")
@@ -86,17 +88,15 @@ def with_running_totals(
             *(F.sum(name).over(earlier).alias(name) for name in amounts),
         )
     )
-    so_far = (
-        Window.partitionBy("_section", *group)
-        .orderBy(F.desc_nulls_last("_carried"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    ordered = Window.partitionBy("_section", *group).orderBy(F.desc_nulls_last("_carried"), *order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stays = F.row_number().over(ordered) == F.count("*").over(ordered) if merge_ties else F.lit(True)
     sums = [*amounts, *(f"{name}_total" for name in amounts)]
     return (
         sectioned.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) for name in sums})
-        .where(F.col("_carried").isNull())
-        .drop("_section", "_carried")
+        .withColumns({name: F.sum(name).over(so_far) for name in sums} | {"_stays": stays})
+        .where(F.col("_carried").isNull() & F.col("_stays"))
+        .drop("_section", "_carried", "_stays")
     )
 
 

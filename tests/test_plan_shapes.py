@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from moodmill.operators import curves
 from moodmill.operators.splitting import stable_split, stratified_split
 from moodmill.plans import datasets, features, holdout, logs, scoring, text
 from moodmill.sources.tables import read_table
@@ -85,3 +86,16 @@ def test_no_window_orders_a_whole_group(spark, tiny_dir, query, column):
     windows = [window for window in operators(plan_of(query(spark, tiny_dir)), "Window") if f"{column}#" in window]
     assert windows
     assert all(re.search(r"windowspecdefinition\([^)]*(_section|range)#\w+,", window) for window in windows)
+
+
+@pytest.mark.parametrize("curve", [curves.roc_area, curves.threshold_curve])
+def test_exact_curves_shuffle_continuous_scores_once(spark, curve):
+    rows = spark.range(50_000).selectExpr("id % 2 AS model", "sin(id) AS score", "id div 2 % 2 AS label")
+    exchanges = operators(plan_of(curve(rows, ["model"])), "Exchange")
+    assert sum("score#" in exchange for exchange in exchanges) == 1
+
+
+def test_a_constant_score_is_counted_before_the_range_shuffle(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0.5D, sin(id)) AS score", "id % 2 AS label")
+    (counted,) = curves._ranged_counts(rows, []).where("score = 0.5").collect()
+    assert (counted.positives, counted.negatives) == (10_000, 10_000)
