@@ -1,6 +1,5 @@
 """The three classifiers with their standard settings."""
 
-from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -8,7 +7,6 @@ from pyspark.sql import DataFrame
 from moodmill.learning.forest import ForestSettings, fit_forest
 from moodmill.learning.linear import HINGE, LOGISTIC, LinearSettings, fit_linear
 from moodmill.models.classifiers import LOGREG, RANDFOREST, SVC, THRESHOLDS, Classifier
-from moodmill.runtime import side_by_side
 
 Settings = LinearSettings | ForestSettings
 
@@ -21,15 +19,7 @@ STANDARD_SETTINGS: dict[str, Settings] = {
 
 
 def fit_classifiers(examples: DataFrame, size: int, settings: Mapping[str, Settings]) -> dict[str, Classifier]:
-    """Fit classifiers by name. The linear ones share their scans, and forests grow alongside."""
+    """Fit classifiers by name. The linear ones share their scans, and free their cache before a forest grows."""
     linear = {name: choice for name, choice in settings.items() if isinstance(choice, LinearSettings)}
-
-    def fit_linear_models() -> dict[str, Classifier]:
-        fits = fit_linear(examples, size, list(linear.values())) if linear else []
-        return {name: fit.model for name, fit in zip(linear, fits)}
-
-    def fit_forests() -> dict[str, Classifier]:
-        return {name: fit_forest(examples, choice) for name, choice in settings.items() if name not in linear}
-
-    models = ChainMap(*side_by_side(examples.sparkSession, fit_linear_models, fit_forests))
-    return {name: models[name] for name in settings}
+    fits = dict(zip(linear, fit_linear(examples, size, list(linear.values())))) if linear else {}
+    return {name: fits[name].model if name in fits else fit_forest(examples, settings[name]) for name in settings}

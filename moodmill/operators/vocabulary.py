@@ -14,7 +14,6 @@ from moodmill.operators.features import with_unknown_words
 from moodmill.operators.partitioning import sketch_shard
 
 HLL_BITS = 14
-SKETCH_SHARDS = 32
 SKETCH_WORDS_PER_HEAVY_WORD = 40
 
 
@@ -100,7 +99,7 @@ def frequent_unknown_words(texts: DataFrame, vectors: WordVectors, min_share: fl
     """
     tracked = math.ceil(SKETCH_WORDS_PER_HEAVY_WORD / min_share)
     unknown = word_occurrences(with_unknown_words(texts.select("words"), vectors), F.col("unknown"))
-    sketches = unknown.groupBy((F.spark_partition_id() % SKETCH_SHARDS).alias("shard")).agg(
+    sketches = unknown.groupBy(sketch_shard().alias("shard")).agg(
         F.count("*").alias("seen"), F.expr(f"approx_top_k(word, {tracked}, {2 * tracked})").alias("heavy")
     )
     listed = sketches.withColumn("total", F.sum("seen").over(Window.partitionBy())).select("total", F.inline("heavy"))
