@@ -5,13 +5,15 @@ needs about ten scans, and each scan serves every model and fold. Spark ML's est
 the same objectives, but scan the examples up to hundreds of times for each single model.
 """
 
-from collections.abc import Callable, Generator, Sequence
+import itertools
+from collections import defaultdict
+from collections.abc import Callable, Generator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from moodmill.learning.losses import NO_FOLD, Probe, Reading, measure, pack
+from moodmill.learning.losses import NO_FOLD, Probe, Reading, measure, pack, summing_levels
 from moodmill.models.classifiers import LinearModel
 from moodmill.operators.partitioning import partition_count
 from moodmill.runtime import persisted
@@ -41,7 +43,8 @@ class LinearSettings:
 
     ``a`` is ``elastic_net``, and ``u`` are the weights times their features' standard deviations.
     The intercept is not penalised, and constant features get weight 0. The model predicts 1 for a
-    margin above ``threshold``.
+    margin above ``threshold``. ``aggregation_depth`` bounds the tree in which the tasks' sums are
+    added up: a deeper one takes more stages, and gathers fewer sums in any one place.
     """
 
     loss: str
@@ -50,6 +53,7 @@ class LinearSettings:
     elastic_net: float = 0.0
     fit_intercept: bool = True
     threshold: float = 0.0
+    aggregation_depth: int = 2
 
 
 @dataclass(frozen=True)
@@ -71,25 +75,32 @@ def fit_linear_folds(
 ) -> list[list[LinearFit]]:
     """For each settings and fold, a model fitted on the examples of all other folds.
 
-    The descents advance in step, one scan at a time. Settings that differ only in what does not
-    affect the fit ask for the same probes, and so cost nothing extra.
+    The descents whose sums go through the same tree advance in step, one scan at a time. Settings
+    that differ only in what does not affect the fit ask for the same probes, and so cost nothing extra.
     """
-    descents = {(choice, fold): _descend(choice, fold, size) for choice in settings for fold in folds}
-    waiting = {key: next(descent) for key, descent in descents.items()}
     fits = {}
     with persisted(pack(examples)) as packed:
-        partitions = partition_count(packed)
-        while waiting:
-            probes = list(dict.fromkeys(waiting.values()))
-            readings = dict(zip(probes, measure(packed, partitions, probes)))
-            for key in list(waiting):
-                try:
-                    waiting[key] = descents[key].send(readings[waiting.pop(key)])
-                except StopIteration as finished:
-                    fits[key] = finished.value
+        partitions, by_tree = partition_count(packed), defaultdict(dict)
+        for choice, fold in itertools.product(settings, folds):
+            by_tree[summing_levels(partitions, choice.aggregation_depth)][choice, fold] = _descend(choice, fold, size)
+        for levels, descents in by_tree.items():
+            fits |= _descend_together(packed, levels, descents)
     return [[fits[choice, fold] for fold in folds] for choice in settings]
 
 
+def _descend_together(packed: DataFrame, levels: Sequence[int], descents: Mapping) -> dict:
+    fits, waiting = {}, {key: next(descent) for key, descent in descents.items()}
+    while waiting:
+        probes = list(dict.fromkeys(waiting.values()))
+        readings = dict(zip(probes, measure(packed, levels, probes)))
+        for key in list(waiting):
+            try:
+                waiting[key] = descents[key].send(readings[waiting.pop(key)])
+            except StopIteration as finished:
+                fits[key] = finished.value
+    return fits
+
+
 def _descend(settings: LinearSettings, held_out: int, size: int) -> Generator[Probe, Reading, LinearFit]:
     """Proximal Newton descent that yields a probe whenever it needs the examples.
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from moodmill.models.word_vectors import to_matrix
 
 NO_FOLD = -1
-PARTIAL_SUMS_PER_TASK = 64
+# A level of tasks that each add up fewer sums than this costs more than it saves.
+MIN_FAN_IN = 16
 ROWS_PER_BLOCK = 4096
 
 
@@ -61,8 +62,17 @@ def pack(examples: DataFrame) -> DataFrame:
     return examples.select(fold.alias("fold"), signed_row("features", F.col("label").cast("double")).alias("signed"))
 
 
-def measure(packed: DataFrame, partitions: int, probes: Sequence[Probe]) -> list[Reading]:
-    """Answer all probes from one scan. Tasks' sums are added up in a tree, so none meets too many."""
+def summing_levels(partitions: int, depth: int) -> tuple[int, ...]:
+    """How many tasks each inner level has of a tree, at most ``depth`` deep, that adds up the partitions' sums."""
+    fan_in, levels = max(MIN_FAN_IN, math.ceil(partitions ** (1 / depth))), []
+    while partitions > fan_in:
+        partitions = math.ceil(partitions / fan_in)
+        levels.append(partitions)
+    return tuple(levels)
+
+
+def measure(packed: DataFrame, levels: Sequence[int], probes: Sequence[Probe]) -> list[Reading]:
+    """Answer all probes from one scan. Tasks' sums are added up through ``levels``, so none meets too many."""
     width = len(probes[0].point)
     shape = (len(probes), 4 + width + width * width)
 
@@ -80,9 +90,8 @@ def measure(packed: DataFrame, partitions: int, probes: Sequence[Probe]) -> list
         yield pa.record_batch({"sums": [_add_up(batches, shape).tobytes()]})
 
     partial = packed.mapInArrow(sum_examples, "sums binary")
-    while partitions > PARTIAL_SUMS_PER_TASK:
-        partitions = math.ceil(partitions / PARTIAL_SUMS_PER_TASK)
-        partial = partial.repartition(partitions).mapInArrow(sum_sums, "sums binary")
+    for tasks in levels:
+        partial = partial.repartition(tasks).mapInArrow(sum_sums, "sums binary")
     return [_reading(sums, width) for sums in _add_up(partial.toArrow().to_batches(), shape)]
 
 

@@ -73,9 +73,9 @@ def test_support_vector_classifier_is_as_good_as_that_of_spark_ml(spark, setting
 def test_all_models_and_folds_share_a_few_scans(spark, monkeypatch):
     scans = []
 
-    def counted(packed, partitions, probes):
+    def counted(packed, levels, probes):
         scans.append(len(probes))
-        return losses.measure(packed, partitions, probes)
+        return losses.measure(packed, levels, probes)
 
     monkeypatch.setattr(linear, "measure", counted)
     settings = [PLAIN, replace(PLAIN, elastic_net=1.0), replace(PLAIN, reg_param=0.1, elastic_net=0.8)]
@@ -109,11 +109,29 @@ def test_no_examples_give_a_model_of_zeros(spark):
     assert (fit.rows, fit.model.intercept, fit.model.weights) == (0, 0, (0, 0, 0, 0))
 
 
-def test_partial_sums_may_be_added_in_several_levels(spark, monkeypatch):
+def test_a_deeper_tree_gathers_fewer_sums_in_one_place():
+    assert [losses.summing_levels(10_000, depth) for depth in (1, 2, 3)] == [(), (100,), (455, 21)]
+
+
+def test_each_fit_adds_up_its_sums_at_its_own_depth(spark, monkeypatch):
+    trees = set()
+
+    def recorded(packed, levels, probes):
+        trees.add(levels)
+        return losses.measure(packed, levels, probes)
+
+    monkeypatch.setattr(linear, "measure", recorded)
+    monkeypatch.setattr(losses, "MIN_FAN_IN", 2)
+    settings = [replace(PLAIN, max_iter=2, aggregation_depth=depth) for depth in (2, 3)]
+    shallow, deep = fit_linear(examples(spark).repartition(8), 4, settings)
+    assert trees == {(3,), (4, 2)}
+    assert deep.model.weights == pytest.approx(shallow.model.weights)
+
+
+def test_partial_sums_may_be_added_in_several_levels(spark):
     packed = losses.pack(examples(spark)).repartition(5)
     probes = [losses.Probe(0, 1.0, 0.5, (0.1, 2.0, 0.0, -0.3, 1.0))]
-    (direct,) = losses.measure(packed, 5, probes)
-    monkeypatch.setattr(losses, "PARTIAL_SUMS_PER_TASK", 2)
-    (layered,) = losses.measure(packed, 5, probes)
+    (direct,) = losses.measure(packed, (), probes)
+    (layered,) = losses.measure(packed, (3, 2), probes)
     for first, second in zip(direct, layered):
         np.testing.assert_allclose(first, second)
