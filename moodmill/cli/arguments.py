@@ -7,12 +7,14 @@ from typing import NoReturn
 
 from moodmill.cli import commands
 from moodmill.functions.draws import DEFAULT_SEED
+from moodmill.learning.embeddings import SkipGram
 from moodmill.learning.tuning import AUC, METRICS
 from moodmill.models.classifiers import LOGREG, MODEL_NAMES
 from moodmill.models.word_vectors import MIN_COUNT, VECTOR_SIZE
 from moodmill.operators.sampling import SAMPLE_SIZE
 from moodmill.operators.splitting import FOLDS
 from moodmill.plans.catalog import ready_made_queries
+from moodmill.plans.features import NEIGHBOURS
 from moodmill.sources.model_store import WORD_VECTORS
 from moodmill.streaming.runner import parse_duration
 
@@ -57,8 +59,12 @@ SHARED_ARGUMENTS = {
     "--models": {"required": True, "help": "folder of saved models"},
     "--stop-words": {"help": "text file with one stop word per line (default: Spark's English list)"},
     "--train": {"required": True, "help": "CSV file or folder of the train set"},
+    "--test": {"required": True, "help": "CSV file or folder of the test set"},
+    "labelled": {"nargs": "+", "type": _assignment, "metavar": "MODEL=PATH", "help": "hand-labelled CSV"},
     "--vector-size": {"type": _count, "default": VECTOR_SIZE, "help": "of new word vectors (default: %(default)s)"},
     "--min-count": {"type": _count, "default": MIN_COUNT, "help": "for a word to get a vector (default: %(default)s)"},
+    "--passes": {"type": _count, "default": SkipGram.passes, "help": "to learn word vectors in (default: %(default)s)"},
+    "--partitions": {"type": _count, "help": "tasks that learn word vectors side by side (default: one per core)"},
     "--logs": {"required": True, "help": "folder with one prediction log per model"},
     "--final": {"required": True, "help": "folder for the compacted logs"},
     "--file-bytes": {"type": _count, "help": "size of the compacted files, for large logs (default: one file)"},
@@ -70,7 +76,8 @@ SHARED_ARGUMENTS = {
     "--catch-up": {"action": "store_true", "help": "work off what is waiting, then stop"},
 }
 SCHEDULE_ARGUMENTS = ("--duration", "--batch-interval", "--catch-up")
-TRAINING_ARGUMENTS = ("--train", "--models", "--stop-words", "--vector-size", "--min-count")
+LEARNING_ARGUMENTS = ("--models", "--stop-words", "--vector-size", "--min-count", "--passes", "--partitions")
+TRAINING_ARGUMENTS = ("--train", *LEARNING_ARGUMENTS)
 OPTIONAL_OUTPUT = "folder for the whole result as Parquet (default: print its first rows)"
 
 AddCommand = Callable[..., argparse.ArgumentParser]
@@ -99,8 +106,7 @@ def _add_training_commands(command: AddCommand) -> None:
     merge.add_argument("--reviews", required=True, help="folder with {train,test}/{neg,pos}/ of one-review files")
     merge.add_argument("--sentences", required=True, nargs="+", type=_assignment, metavar="SITE=PATH")
 
-    train = command(commands.train, "names", *TRAINING_ARGUMENTS)
-    train.add_argument("--test", required=True, help="CSV file or folder of the test set")
+    command(commands.train, "names", *TRAINING_ARGUMENTS, "--test")
 
     tune = command(commands.tune, *TRAINING_ARGUMENTS)
     tune.add_argument("name", choices=MODEL_NAMES, help="the classifier to tune")
@@ -108,6 +114,19 @@ def _add_training_commands(command: AddCommand) -> None:
     tune.add_argument("--metric", choices=METRICS, default=AUC, help="default: %(default)s")
     tune.add_argument("--holdout-scores", metavar="PATH", help="folder to keep all held-out scores in")
 
+    command(commands.select, "names", *TRAINING_ARGUMENTS, "--test")
+    command(commands.findings, "--models").add_argument("name", choices=MODEL_NAMES, help="the tuned classifier")
+
+    retrain = command(commands.retrain, "labelled", *LEARNING_ARGUMENTS)
+    retrain.add_argument("--sets", required=True, help="folder with the train and test sets")
+    retrain.add_argument("--output", required=True, help="folder for the enlarged train set")
+
+    nearest = command(commands.nearest, "--models")
+    nearest.add_argument("words", nargs="+", help="the words to look up")
+    nearest.add_argument("--count", type=_count, default=NEIGHBOURS, help="neighbours per word (default: %(default)s)")
+
+    command(commands.export, "names", "--models", "--output")
+
 
 def _add_scoring_commands(command: AddCommand) -> None:
     score = command(commands.score, "names", "--models", "--output")
@@ -146,8 +165,7 @@ def _add_log_commands(command: AddCommand) -> None:
     sample = command(commands.sample, "names", "--logs", "--output", "--seed")
     sample.add_argument("--size", type=_count, default=SAMPLE_SIZE, help="rows per model (default: %(default)s)")
 
-    evaluate = command(commands.evaluate)
-    evaluate.add_argument("labelled", nargs="+", type=_assignment, metavar="MODEL=PATH", help="hand-labelled CSV")
+    command(commands.evaluate, "labelled")
 
 
 def _add_other_commands(command: AddCommand) -> None:

@@ -4,17 +4,18 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.jobs import datasets, live, training
+from moodmill.jobs import datasets, feedback, live, selection, training
 from moodmill.jobs.reports import MAX_REPORT_ROWS
 from moodmill.learning.embeddings import SkipGram
-from moodmill.operators import hand_labels, logs
+from moodmill.operators import hand_labels, logs, neighbours
 from moodmill.operators.corpora import Corpora
 from moodmill.operators.partitioning import spread
 from moodmill.operators.scoring import TextScorer, with_probability
 from moodmill.plans.catalog import ready_made_queries
-from moodmill.sources import folders, spark_ml
+from moodmill.sources import folders, spark_ml, spark_ml_export
 from moodmill.sources.corpora import read_review_tree, read_sentence_files, read_tweet_files
 from moodmill.sources.daily_logs import DailyLogStore, on_days
+from moodmill.sources.labelled_sets import read_labelled_set, read_labelled_sets
 from moodmill.sources.model_store import WORD_VECTORS, ModelReleases, ModelStore
 from moodmill.sources.prediction_logs import PredictionLogs, read_hand_labels, read_spark_default_log
 from moodmill.sources.tables import english_stop_words, stop_list
@@ -53,15 +54,46 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and save word vectors and classifiers, and report their F1 on the test set."""
-    stop_words, skip_gram = _stop_words(spark, args), SkipGram(args.vector_size, args.min_count)
+    stop_words, skip_gram = _stop_words(spark, args), _skip_gram(args)
     _present(training.train_and_test(spark, args.train, args.test, args.models, stop_words, args.names, skip_gram))
 
 
 def tune(spark: SparkSession, args: Namespace) -> None:
     """Cross-validate one classifier's grid and save the best model."""
-    search = training.Search(folds=args.folds, metric=args.metric, holdout_path=args.holdout_scores)
-    stop_words, skip_gram = _stop_words(spark, args), SkipGram(args.vector_size, args.min_count)
-    _present(training.tune(spark, args.name, args.train, args.models, stop_words, search, skip_gram))
+    search = selection.Search(folds=args.folds, metric=args.metric, holdout_path=args.holdout_scores)
+    stop_words, skip_gram = _stop_words(spark, args), _skip_gram(args)
+    _present(selection.tune(spark, args.name, args.train, args.models, stop_words, search, skip_gram))
+
+
+def select(spark: SparkSession, args: Namespace) -> None:
+    """Tune the chosen classifiers on the same folds, save each winner, and compare the winners on the test set."""
+    train_set, test_set = (spread(read_labelled_set(spark, path)) for path in (args.train, args.test))
+    stop_words, store = _stop_words(spark, args), ModelStore(spark, args.models)
+    _present(selection.tune_and_compare(train_set, test_set, stop_words, store, args.names, _skip_gram(args)))
+
+
+def findings(spark: SparkSession, args: Namespace) -> None:
+    """Show the grid, the mean metrics and the best parameters that tuning saved beside a model."""
+    _present(ModelStore(spark, args.models).load_findings(args.name))
+
+
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Write a train set enlarged by hand-labelled posts, and train new word vectors and classifiers on it."""
+    sets, labelled = read_labelled_sets(spark, args.sets), read_hand_labels(spark, dict(args.labelled))
+    stop_words, store = _stop_words(spark, args), ModelStore(spark, args.models)
+    _present(feedback.retrain(sets, labelled, stop_words, args.output, store, _skip_gram(args)))
+
+
+def nearest(spark: SparkSession, args: Namespace) -> None:
+    """Show the words whose saved vectors lie closest to those of the given words."""
+    vectors = ModelStore(spark, args.models).load_word_vectors()
+    _present(neighbours.nearest_words(vectors.table, args.words, args.count))
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write saved models as Spark ML folders, which any Spark application can load without this library."""
+    store = ModelStore(spark, args.models)
+    spark_ml_export.export_models(store.load_word_vectors(), store.load_classifiers(args.names), args.output)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -152,6 +184,10 @@ def _stop_words(spark: SparkSession, args: Namespace) -> list[str]:
     return stop_list(spark.read.text(args.stop_words)) if args.stop_words else english_stop_words()
 
 
+def _skip_gram(args: Namespace) -> SkipGram:
+    return SkipGram(args.vector_size, args.min_count, passes=args.passes, partitions=args.partitions)
+
+
 def _schedule(args: Namespace) -> Schedule:
     return CATCH_UP if args.catch_up else Schedule(args.batch_interval, args.duration)
 

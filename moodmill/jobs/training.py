@@ -1,32 +1,28 @@
-"""Jobs that train, tune and test the classifiers. A set is rows of ``row_id, raw_text, sentiment``."""
+"""Jobs that train and test the classifiers. A set is rows of ``row_id, raw_text, sentiment``."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.text import clean
-from moodmill.jobs.reports import computed, show, summary_table
+from moodmill.functions.text import clean, shorten
+from moodmill.jobs.reports import computed, show
 from moodmill.learning.classifiers import STANDARD_SETTINGS, fit_classifiers
 from moodmill.learning.embeddings import SkipGram, load_or_learn_word_vectors
-from moodmill.learning.tuning import AUC, GRIDS, METRICS, Grid, Trial, best_trial, cross_validate, held_out_predictions
-from moodmill.models.classifiers import MODEL_NAMES, check_model_names
+from moodmill.models.classifiers import MODEL_NAMES, RANDFOREST, check_model_names
 from moodmill.models.word_vectors import WordVectors
 from moodmill.operators.features import with_features, with_words
-from moodmill.operators.inspection import PREVIEW_ROWS, with_valid_label
+from moodmill.operators.inspection import PREVIEW_ROWS, PREVIEW_WIDTH, with_valid_label
 from moodmill.operators.metrics import OUTCOMES, at_largest_prediction, outcome_counts
 from moodmill.operators.partitioning import spread
-from moodmill.operators.scoring import TextScorer, with_outcomes, with_probability
-from moodmill.operators.splitting import FOLDS, with_folds
-from moodmill.runtime import materialize, persisted, side_by_side
-from moodmill.sources import folders
+from moodmill.operators.scoring import TextScorer, by_model, with_outcomes, with_probability
+from moodmill.runtime import in_parallel, materialize, persisted, side_by_side
 from moodmill.sources.labelled_sets import read_labelled_set
 from moodmill.sources.model_store import WORD_VECTORS, ModelStore
 
-PARAMETER_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
-
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -37,25 +33,6 @@ class TrainingData:
     vectors: WordVectors
 
 
-@dataclass(frozen=True)
-class Search:
-    """What tuning tries and how it compares the candidates. Without a ``grid``, the model's standard one is tried.
-
-    Given a ``holdout_path``, all held-out scores are written there as a ``holdout_scores`` table.
-    """
-
-    grid: Grid | None = None
-    folds: int = FOLDS
-    metric: str = AUC
-    holdout_path: str | None = None
-
-    def __post_init__(self) -> None:
-        if self.metric not in METRICS:
-            raise ValueError(f"choose a metric among {', '.join(METRICS)}; got {self.metric!r}")
-        if self.folds < 2:
-            raise ValueError(f"cross-validation needs at least two folds, not {self.folds}")
-
-
 def texts_and_vectors(
     train_set: DataFrame, stop_words: Sequence[str], store: ModelStore, skip_gram: SkipGram = SkipGram()
 ) -> tuple[DataFrame, WordVectors]:
@@ -112,97 +89,59 @@ def train_and_test(
     names: Sequence[str] = MODEL_NAMES,
     skip_gram: SkipGram = SkipGram(),
 ) -> DataFrame:
-    """The training job: fit and save classifiers from the train CSV, print previews, and return their test results."""
+    """The training job: as ``train_and_test_on``, for sets in CSV files."""
+    train_set, test_set = in_parallel(spark, partial(read_labelled_set, spark), [train_path, test_path])
+    return train_and_test_on(spread(train_set), test_set, stop_words, ModelStore(spark, model_root), names, skip_gram)
+
+
+def train_and_test_on(
+    train_set: DataFrame,
+    test_scan: DataFrame,
+    stop_words: Sequence[str],
+    store: ModelStore,
+    names: Sequence[str] = MODEL_NAMES,
+    skip_gram: SkipGram = SkipGram(),
+) -> DataFrame:
+    """Fit and save classifiers, print previews of the sets and predictions, and return the test results."""
     check_model_names(names)
-    store = ModelStore(spark, model_root)
     store.require_absent(names)
-    test_set = with_valid_label(read_labelled_set(spark, test_path))
-    with training_data(spread(read_labelled_set(spark, train_path)), stop_words, store, skip_gram) as data:
+    test_set = with_valid_label(test_scan)
+    with training_data(train_set, stop_words, store, skip_gram) as data:
         show("Train set", data.examples.select("features", "label"))
         scorer = fit_and_save(data, store, names, stop_words)
     _, results = side_by_side(
-        spark,
+        store.spark,
         lambda: _show_test_previews(test_set, scorer),
-        lambda: _test_results(scorer.outcomes(spread(test_set), "raw_text"), names, data.rows),
+        lambda: results_on_test_set(spread(test_set), scorer, data.rows),
     )
     return results
 
 
-def tune(
-    spark: SparkSession,
-    name: str,
-    train_path: str,
-    model_root: str,
-    stop_words: Sequence[str],
-    search: Search = Search(),
-    skip_gram: SkipGram = SkipGram(),
-) -> DataFrame:
-    """The tuning job: as ``tune_on``, for a train set in CSV files."""
-    train_set = spread(read_labelled_set(spark, train_path))
-    return tune_on(train_set, name, stop_words, ModelStore(spark, model_root), search, skip_gram)
-
-
-def tune_on(
-    train_set: DataFrame,
-    name: str,
-    stop_words: Sequence[str],
-    store: ModelStore,
-    search: Search = Search(),
-    skip_gram: SkipGram = SkipGram(),
-) -> DataFrame:
-    """Cross-validate a model's grid and return one row per candidate.
+def first_predictions(test_set: DataFrame, scorer: TextScorer) -> DataFrame:
+    """Each model's verdict on the labelled rows with the lowest ids, beside their ``features`` and cleaned text.
 
-    The best candidate is fitted again on all rows and saved where the scoring jobs load it.
+    ``raw_score`` is a margin, or for the forest the sum of its trees' leaf shares.
     """
-    check_model_names([name])
-    grid = search.grid or GRIDS[name]
-    store.require_absent([name])
-    if search.holdout_path:
-        folders.require_absent(store.spark, search.holdout_path)
-    with training_data(train_set, stop_words, store, skip_gram) as data:
-        folded = with_folds(data.examples, "row_id", search.folds)
-        trials = cross_validate(folded, data.vectors.size, STANDARD_SETTINGS[name], grid, search.folds, search.metric)
-        best = best_trial(trials)
-        store.save_classifiers(fit_classifiers(data.examples, data.vectors.size, {name: best.settings}))
-        if search.holdout_path:
-            _holdout_scores(folded, name, trials).write.parquet(search.holdout_path)
-    print(f"Best {name}: candidate {best.candidate} with {best.parameters}, mean {search.metric} {best.mean_metric}")
-    parameters = ", ".join(f"{parameter} {PARAMETER_TYPES[type(values[0])]}" for parameter, values in grid.items())
-    return summary_table(
-        train_set.sparkSession,
-        [(each.candidate, *each.parameters.values(), data.rows, each.mean_metric, each is best) for each in trials],
-        f"candidate int, {parameters}, train_rows bigint, mean_{search.metric} double, is_best boolean",
-    )
-
-
-def _holdout_scores(folded: DataFrame, name: str, trials: Sequence[Trial]) -> DataFrame:
-    predicted = held_out_predictions(folded, [trial.models for trial in trials]).withColumn("model_name", F.lit(name))
-    return with_probability(predicted).selectExpr(
-        "row_id AS example_id",
+    first_rows = computed(test_set.select("row_id", "raw_text", "label").orderBy("row_id").limit(PREVIEW_ROWS))
+    prepared = with_features(with_words(first_rows.coalesce(1), "raw_text", scorer.stop_words), scorer.vectors)
+    outcomes = with_outcomes(prepared.withColumn("vector", F.col("features")), scorer.classifiers)
+    trees = scorer.classifiers[RANDFOREST].nodes["tree_no"].nunique() if RANDFOREST in scorer.names else 1
+    return with_probability(by_model(outcomes, scorer.names)).select(
         "model_name",
-        "candidate",
-        "fold",
-        "coalesce(probability, score) AS score",
+        "row_id",
+        shorten(clean(F.col("raw_text")), PREVIEW_WIDTH).alias("short_text"),
+        F.col("vector").alias("features"),
+        "label",
+        (F.col("score") * F.when(F.col("model_name") == RANDFOREST, trees).otherwise(1)).alias("raw_score"),
+        "probability",
         "prediction",
-        "label AS true_label",
-    )
-
-
-def _show_test_previews(test_set: DataFrame, scorer: TextScorer) -> None:
-    taken = test_set.select("raw_text", "label").take(PREVIEW_ROWS)
-    first_rows = summary_table(test_set.sparkSession, taken, "raw_text string, label double").coalesce(1)
-    prepared = with_features(with_words(first_rows, "raw_text", scorer.stop_words), scorer.vectors).select(
-        clean(F.col("raw_text")).alias("text"), "features", F.col("features").alias("vector"), "label"
     )
-    scored = computed(with_outcomes(prepared, scorer.classifiers))
-    show("Test set", scored.selectExpr("text", "vector AS features", "label"))
-    for name in scorer.names:
-        show(f"Predictions of {name}", scored.select("text", "label", f"{name}.*"))
 
 
-def _test_results(outcomes: DataFrame, names: Sequence[str], train_rows: int) -> DataFrame:
-    counts = [F.struct(F.lit(name).alias("model_name"), *outcome_counts(f"{name}.prediction")) for name in names]
-    per_model = outcomes.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+def results_on_test_set(test_set: DataFrame, scorer: TextScorer, train_rows: int) -> DataFrame:
+    """Per model, its outcome counts and F1 on labelled rows, from one scan."""
+    counts = [F.struct(F.lit(name).alias("model_name"), *outcome_counts(f"{name}.prediction")) for name in scorer.names]
+    per_model = scorer.outcomes(test_set, "raw_text").agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
     return computed(
         per_model.select(
             "model_name",
@@ -213,3 +152,11 @@ def _test_results(outcomes: DataFrame, names: Sequence[str], train_rows: int) ->
             at_largest_prediction()["f1"].alias("f1"),
         )
     )
+
+
+def _show_test_previews(test_set: DataFrame, scorer: TextScorer) -> None:
+    predicted = computed(first_predictions(test_set, scorer))
+    by_name = {name: predicted.where(F.col("model_name") == name).drop("model_name") for name in scorer.names}
+    show("Test set", by_name[scorer.names[0]].select("short_text", "features", "label"))
+    for name, rows in by_name.items():
+        show(f"Predictions of {name}", rows.drop("features"))

@@ -1,19 +1,23 @@
 """Vocabulary, word vectors and the feature frames that classifiers read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import numeric_label
 from moodmill.functions.text import clean, drop_stop_words, tokenize
 from moodmill.jobs.training import texts_and_vectors
-from moodmill.operators import vocabulary
+from moodmill.operators import neighbours, vocabulary
 from moodmill.operators.features import with_features, with_words
 from moodmill.operators.splitting import SET_NAMES, TEST, TRAIN
 from moodmill.plans.inputs import labelled_set, model_store, prepared_set, saved_vectors
 from moodmill.sources.model_store import WORD_VECTORS
-from moodmill.sources.tables import has_table, read_stop_words, read_texts
+from moodmill.sources.tables import has_table, read_stop_words, read_table, read_texts
 
 STREAM = "stream"
+SENTIMENT_WORDS = ("good", "great", "happy", "awesome", "bad", "sad", "awful", "terrible")
+NEIGHBOURS = 10
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +33,13 @@ def fit_word_vectors(spark: SparkSession, data_dir: str, model_root: str | None
     return vectors.table.select("word", "occurrences", F.col("vec").cast("array<double>"))
 
 
+def nearest_words(
+    spark: SparkSession, data_dir: str, words: Sequence[str] = SENTIMENT_WORDS, count: int = NEIGHBOURS
+) -> DataFrame:
+    """The closest words to some words of clear sentiment in the pretrained vectors, to judge those before use."""
+    return neighbours.nearest_words(read_table(spark, data_dir, "large_word_vectors"), words, count)
+
+
 def build_training_frame(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """The train set as features and numeric labels.
 

@@ -59,3 +59,20 @@ SELECT origin, count(DISTINCT text_no) AS texts, count(word) AS words,
 FROM numbered LEFT JOIN occurrences USING (origin, text_no)
 GROUP BY origin
 """
+
+NEAREST_WORDS_SQL = """
+WITH measured AS (
+    SELECT word, vec::DOUBLE[] AS numbers, sqrt(list_dot_product(numbers, numbers)) AS norm
+    FROM large_word_vectors WHERE norm > 0
+),
+cosines AS (
+    SELECT sought.word, other.word AS neighbour,
+           list_dot_product(sought.numbers, other.numbers) / (sought.norm * other.norm) AS cosine
+    FROM measured sought JOIN measured other ON sought.word <> other.word
+    WHERE sought.word IN ('good', 'great', 'happy', 'awesome', 'bad', 'sad', 'awful', 'terrible')
+)
+SELECT word, row_number() OVER (PARTITION BY word ORDER BY round(cosine, 9) DESC, neighbour)::INTEGER AS place,
+       neighbour, cosine
+FROM cosines
+QUALIFY place <= 10
+"""

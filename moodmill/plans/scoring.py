@@ -1,22 +1,37 @@
 """Scoring and testing with the saved models."""
 
 import numpy as np
+from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.feature import Word2VecModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill.jobs.reports import summary_table
+from moodmill.jobs.training import first_predictions
 from moodmill.models.classifiers import LOGREG, MODEL_NAMES, RANDFOREST, SVC, Classifier, Forest
+from moodmill.models.word_vectors import MAX_BROADCAST_BYTES, WordVectors
 from moodmill.operators import diagnosis, metrics
 from moodmill.operators.features import with_words
 from moodmill.operators.inspection import with_valid_label
-from moodmill.operators.scoring import with_probability
+from moodmill.operators.scoring import by_model, with_outcomes, with_probability
 from moodmill.operators.splitting import TEST
 from moodmill.plans.inputs import labelled_set, model_store, saved_scorer
+from moodmill.runtime import scratch_folder
 from moodmill.sources.model_store import WORD_VECTORS
-from moodmill.sources.tables import ModelTables, read_texts
+from moodmill.sources.spark_ml_export import CLASSIFIER_FOLDERS, VECTORS_FOLDER, export_models
+from moodmill.sources.tables import ModelTables, read_table, read_texts
 
 SWEPT_THRESHOLDS = (0.0, 0.4, 0.5, 0.6)
 ERRORS_PER_LABEL = 20
 
+# Per model, Spark ML's class for it, the output column with its score, and what that score is.
+SPARK_ML_MODELS = {
+    LOGREG: (LogisticRegressionModel, "probability", "probability"),
+    RANDFOREST: (RandomForestClassificationModel, "probability", "probability"),
+    SVC: (LinearSVCModel, "rawPrediction", "margin"),
+}
+
 
 def score_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tweet's margin, probability and prediction by the saved logistic regression."""
@@ -34,6 +49,24 @@ def score_svc(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_tweets(spark, data_dir, SVC).selectExpr("item_id", "score AS margin", "prediction")
 
 
+def score_with_large_vocabulary(
+    spark: SparkSession, data_dir: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Every labelled text's score by the saved classifiers on pretrained vectors that no machine need hold whole."""
+    saved = ModelTables(spark, data_dir)
+    vectors = WordVectors(read_table(spark, data_dir, "large_word_vectors"), max_broadcast_bytes)
+    texts = with_words(read_texts(spark, data_dir, "labelled_texts"), "raw_text", saved.load_stop_words())
+    features = with_features(texts.select("row_id", "words"), vectors)
+    outcomes = with_outcomes(features, saved.load_classifiers(MODEL_NAMES))
+    return by_model(outcomes, MODEL_NAMES).select("model_name", "row_id", "score", "prediction")
+
+
+def preview_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's first 20 test predictions with cleaned text, raw score and probability."""
+    test_set = with_valid_label(read_table(spark, data_dir, "labelled_texts").where(F.col("set_name") == TEST))
+    return first_predictions(test_set, saved_scorer(spark, data_dir, MODEL_NAMES)).drop("features")
+
+
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three saved models' outcome counts, precision, recall and F1 on the test set."""
     return metrics.with_rates(metrics.confusion(_scored_test_set(spark, data_dir, *MODEL_NAMES), ["model_name"]))
@@ -76,6 +109,19 @@ def model_store_round_trip(spark: SparkSession, data_dir: str, model_root: str |
     return summary_table(spark, checksums, "model_name string, entries bigint, abs_sum double").union(vectors)
 
 
+def export_saved_models(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Export the saved models as Spark ML folders, and score every tweet with what Spark ML loads from those."""
+    saved, target = ModelTables(spark, data_dir), target or scratch_folder(spark, "export")
+    export_models(saved.load_word_vectors(), saved.load_classifiers(MODEL_NAMES), target)
+    tweets = with_words(read_texts(spark, data_dir, "tweets"), "sentiment_text", saved.load_stop_words())
+    scored = Word2VecModel.load(f"{target}/{VECTORS_FOLDER}").transform(tweets).select("item_id", "features")
+    for name, (kind, output, score) in SPARK_ML_MODELS.items():
+        predicted = kind.load(f"{target}/{CLASSIFIER_FOLDERS[name]}").transform(scored)
+        positive = vector_to_array(F.col(output))[1].alias(f"{name}_{score}")
+        scored = predicted.select(*scored.columns, positive, F.col("prediction").alias(f"{name}_prediction"))
+    return scored.drop("features")
+
+
 def _checksum(model: Classifier) -> tuple[int, float]:
     """A model's number of weights or nodes, and the sum of the magnitudes of all that it scores with."""
     if isinstance(model, Forest):

@@ -25,6 +25,33 @@ SELECT item_id, score AS probability, prediction
 FROM tweets JOIN scored ON coalesce(sentiment_text, '') = text AND model_name = 'randforest'
 """
 
+EXPORTED_MODEL_SCORES_SQL = f"""
+WITH {sql.scored_texts("tweets", "sentiment_text")}
+SELECT item_id, 1 / (1 + exp(-logreg.score)) AS logreg_probability, logreg.prediction AS logreg_prediction,
+       forest.score AS randforest_probability, forest.prediction AS randforest_prediction,
+       svc.score AS svc_margin, svc.prediction AS svc_prediction
+FROM tweets
+JOIN scored logreg ON logreg.text = coalesce(sentiment_text, '') AND logreg.model_name = 'logreg'
+JOIN scored forest ON forest.text = logreg.text AND forest.model_name = 'randforest'
+JOIN scored svc ON svc.text = logreg.text AND svc.model_name = 'svc'
+"""
+
+LARGE_VOCABULARY_SCORES_SQL = f"""
+WITH {sql.scored_texts("labelled_texts", "raw_text", "large_word_vectors")}
+SELECT model_name, row_id, score, prediction FROM labelled_texts JOIN scored ON coalesce(raw_text, '') = text
+"""
+
+FIRST_PREDICTIONS_SQL = f"""
+WITH {sql.scored_texts(_TEST_SET, "raw_text")},
+first_rows AS (SELECT *, {sql.cleaned("raw_text")} AS clean_text FROM {_TEST_SET} ORDER BY row_id LIMIT 20)
+SELECT model_name, row_id,
+       CASE WHEN length(clean_text) > 20 THEN left(clean_text, 17) || '...' ELSE clean_text END AS short_text, label,
+       score * if(model_name = 'randforest', (SELECT count(DISTINCT tree_no) FROM forest_nodes), 1) AS raw_score,
+       CASE model_name WHEN 'logreg' THEN 1 / (1 + exp(-score)) WHEN 'randforest' THEN score END AS probability,
+       prediction
+FROM first_rows JOIN scored USING (text)
+"""
+
 TEST_METRICS_SQL = f"""
 WITH {sql.scored_texts(_TEST_SET, "raw_text")}
 SELECT model_name, {sql.OUTCOME_COUNTS}, {sql.RATES}

@@ -65,7 +65,7 @@ def binary_label(text: str) -> str:
     return f"(CASE WHEN regexp_full_match({text}, ' *[01](\\.0)? *') THEN contains({text}, '1')::INTEGER END)::DOUBLE"
 
 
-def text_vectors(table: str, column: str) -> str:
+def text_vectors(table: str, column: str, vocabulary: str = "word_vectors") -> str:
     """Common table expressions that end in ``vectors(text, features)``. A null text is listed as empty."""
     sums = ", ".join(f"coalesce(sum(vec[{position}]::DOUBLE), 0) / count(*)" for position in range(1, 26))
     return f"""
@@ -73,14 +73,14 @@ def text_vectors(table: str, column: str) -> str:
     occurrences AS (SELECT text, unnest({words("text")}) AS word FROM texts, {STOP_LIST}),
     vectors AS (
         SELECT text, [{sums}] AS features
-        FROM texts LEFT JOIN occurrences USING (text) LEFT JOIN word_vectors USING (word)
+        FROM texts LEFT JOIN occurrences USING (text) LEFT JOIN {vocabulary} USING (word)
         GROUP BY text
     )"""
 
 
-def linear_scores(table: str, column: str) -> str:
+def linear_scores(table: str, column: str, vocabulary: str = "word_vectors") -> str:
     """Common table expressions that end in ``margins(text, model_name, margin, prediction)``."""
-    return f"""{text_vectors(table, column)},
+    return f"""{text_vectors(table, column, vocabulary)},
     margins AS (
         SELECT text, model_name, intercept + list_dot_product(weights, features) AS margin,
                (margin > CASE model_name WHEN 'svc' THEN 0.6::DOUBLE ELSE 0 END)::INTEGER::DOUBLE AS prediction
@@ -89,9 +89,9 @@ def linear_scores(table: str, column: str) -> str:
     )"""
 
 
-def scored_texts(table: str, column: str) -> str:
+def scored_texts(table: str, column: str, vocabulary: str = "word_vectors") -> str:
     """Common table expressions that end in ``scored(text, model_name, score, prediction)`` for all models."""
-    return f"""RECURSIVE {linear_scores(table, column)},
+    return f"""RECURSIVE {linear_scores(table, column, vocabulary)},
     descent AS (
         SELECT text, tree_no, node_no FROM vectors, forest_nodes WHERE node_no = 0
         UNION ALL

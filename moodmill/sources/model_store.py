@@ -28,6 +28,11 @@ LINEAR_SCHEMA = "intercept double, weights array<double>, threshold double"
 FOREST_SCHEMA = f"{NODE_SCHEMA}, threshold double"
 
 
+def findings_name(model: str) -> str:
+    """The name under which a store keeps what tuning found out about a model."""
+    return f"{model}_findings"
+
+
 class ModelStore:
     """Models under ``root/<name>``. A model appears whole, and is never written over."""
 
@@ -80,6 +85,14 @@ class ModelStore:
         check_model_names(names)
         return dict(zip(names, in_parallel(self.spark, self._load_classifier, names)))
 
+    def save_findings(self, name: str, findings: DataFrame) -> None:
+        """Save a tuned model's grid: one row per candidate with its parameters, its mean metric and ``is_best``."""
+        folders.publish(self.spark, self.root, findings_name(name), findings.coalesce(1).write.parquet)
+
+    def load_findings(self, name: str) -> DataFrame:
+        """The saved findings of a tuned model; fails if it was not tuned."""
+        return self.spark.read.parquet(self._saved(findings_name(name)))
+
     def _saved(self, name: str) -> str:
         if not self.has(name):
             raise FileNotFoundError(f"no model named {name} is saved under {self.root}")

@@ -36,6 +36,7 @@ SCHEMAS = {
     ),
     "stop_words": "word string",
     "word_vectors": "word string, vec array<float>",
+    "large_word_vectors": "word string, vec array<float>, occurrences bigint",
     "linear_models": "model_name string, intercept double, weights array<double>",
     "forest_nodes": f"node_id bigint, {NODE_SCHEMA}",
 }

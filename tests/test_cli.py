@@ -8,7 +8,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LinearSVC,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import Word2Vec
 
 from moodmill.cli import build_parser, main
@@ -79,7 +84,7 @@ def test_all_jobs_in_order(spark, tmp_path, capsys):
     assert ModelStore(spark, f"{at}/releases/release-1").load_stop_words() == ["it", "was", "and"]
     feed = f"--source text --option path={at}/inbox --catch-up"
     run(f"stream logreg svc --releases {at}/releases {feed} --logs {at}/logs --final {at}/final")
-    run(f"compact svc --logs {at}/logs --final {at}/again")
+    run(f"compact svc --logs {at}/logs --final {at}/again --file-bytes 100")
     assert sorted(read_records(at / "again")) == sorted(read_records(at / "final/svc"))
 
     run(f"sample svc --logs {at}/final --output {at}/sample")
@@ -89,11 +94,21 @@ def test_all_jobs_in_order(spark, tmp_path, capsys):
     run(f"evaluate svc={at}/labelled.csv")
     assert "|svc|0|1|0|0|1|1.0|1.0|1.0|" in capsys.readouterr().out.replace(" ", "")
 
+    learning = "--passes 2 --partitions 2"
+    run(f"retrain svc={at}/labelled.csv --sets {at}/sets --output {at}/larger --models {at}/retrained {learning}")
+    run(f"select logreg --train {at}/larger --test {at}/sets/test --models {at}/selected")
+    run(f"export --models {at}/retrained --output {at}/exported")
+    assert RandomForestClassificationModel.load(f"{at}/exported/randomForestModel").getNumTrees == 40
+    capsys.readouterr()
+    run(f"findings logreg --models {at}/selected")
+    run(f"nearest great --count 2 --models {at}/selected")
+    assert sum(line.startswith("|") for line in capsys.readouterr().out.splitlines()) == 25 + 3
+
 
 def test_an_older_log_is_adopted_archived_and_reported_on(spark, tmp_path, capsys):
     at = tmp_path
     records = [
-        r'2024-03-01T23:59:04.199+03:00,"@Shop \"fine\", really",1.0',
+        r'2024-03-01T23:59:07.250+03:00,"@Shop \"fine\", really",1.0',
         "2024-03-02T03:00:00.000+03:00,@shop no,0.0",
     ]
     (at / "older.csv").write_text("\n".join(records))

@@ -73,7 +73,7 @@ def test_splits_shuffle_no_rows(spark, tiny_dir):
         assert not operators(plan_of(split), "Exchange")
 
 
-@pytest.mark.parametrize("query", [datasets.preview_labelled_sets, scoring.worst_errors])
+@pytest.mark.parametrize("query", [datasets.preview_labelled_sets, scoring.worst_errors, features.nearest_words])
 def test_top_rows_are_cut_before_the_shuffle(spark, tiny_dir, query):
     assert any("Partial" in limit for limit in operators(plan_of(query(spark, tiny_dir)), "WindowGroupLimit"))
 

@@ -41,6 +41,10 @@ STATEMENTS = {
     features.build_scoring_frame: features_sql.SCORING_FRAME_SQL,
     features.vocabulary_coverage: features_sql.COVERAGE_SQL,
     features.stale_vocabulary_check: features_sql.VOCABULARY_CHANGES_SQL,
+    features.nearest_words: features_sql.NEAREST_WORDS_SQL,
+    scoring.score_with_large_vocabulary: scoring_sql.LARGE_VOCABULARY_SCORES_SQL,
+    scoring.preview_test_predictions: scoring_sql.FIRST_PREDICTIONS_SQL,
+    scoring.export_saved_models: scoring_sql.EXPORTED_MODEL_SCORES_SQL,
     scoring.score_logreg: scoring_sql.LOGREG_SCORES_SQL,
     scoring.score_randforest: scoring_sql.FOREST_SCORES_SQL,
     scoring.score_svc: scoring_sql.SVC_SCORES_SQL,
@@ -76,6 +80,11 @@ def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
 
+def test_a_vocabulary_beyond_the_broadcast_limit_leaves_no_word_out(spark, data_dir):
+    scores = scoring.score_with_large_vocabulary(spark, data_dir, max_broadcast_bytes=20_000)
+    assert_matches_sql(scores, scoring_sql.LARGE_VOCABULARY_SCORES_SQL, data_dir)
+
+
 def test_streaming_job_logs_every_delivery_with_one_time_per_batch_and_model(spark, data_dir):
     final = streams.score_stream(spark, data_dir)
     assert_matches_sql(final.drop("logged_at"), streams_sql.UNTIMED_LOG_ROWS_SQL, data_dir)

@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
+from moodmill.jobs import feedback, selection
 from moodmill.jobs import training as jobs
 from moodmill.learning.classifiers import STANDARD_SETTINGS
 from moodmill.learning.linear import fit_linear
@@ -18,7 +19,7 @@ from moodmill.operators.metrics import confusion
 from moodmill.operators.scoring import TextScorer
 from moodmill.plans import features_sql, holdout, shared_sql, streams, training
 from moodmill.plans.inputs import labelled_set
-from moodmill.sources.labelled_sets import write_labelled_sets
+from moodmill.sources.labelled_sets import read_labelled_set, write_labelled_sets
 from moodmill.sources.model_store import ModelStore
 from moodmill.sources.tables import read_stop_words, read_table
 from tests import awkward
@@ -90,22 +91,23 @@ def test_training_without_a_valid_label_fails_and_leaves_nothing_cached(spark, t
 
 @pytest.mark.parametrize(("name", "size"), [("logreg", 24), ("randforest", 12), ("svc", 36)])
 def test_tuning_job_saves_the_best_candidate(spark, small_dir, csv_dir, stop_words, tmp_path, name, size):
-    candidates = jobs.tune(spark, name, f"{csv_dir}/train", str(tmp_path), stop_words).toPandas()
+    candidates = selection.tune(spark, name, f"{csv_dir}/train", str(tmp_path), stop_words).toPandas()
     assert candidates["candidate"].tolist() == list(range(1, size + 1))
     assert candidates[list(GRIDS[name])].to_dict("records") == grid_points(GRIDS[name])
     assert candidates.index[candidates["is_best"]].tolist() == [candidates["mean_auc"].idxmax()]
     assert candidates["mean_auc"].max() > 0.7
+    assert ModelStore(spark, str(tmp_path)).load_findings(name).toPandas().equals(candidates)
     saved = TextScorer.load(ModelStore(spark, str(tmp_path)), [name])
     scored = saved.score(with_valid_label(labelled_set(spark, small_dir, "test")), "raw_text").toPandas()
     assert pairwise_area(scored["score"], scored["label"]) == pytest.approx(candidates["mean_auc"].max(), abs=0.06)
     with pytest.raises(FileExistsError):
-        jobs.tune(spark, name, f"{csv_dir}/train", str(tmp_path), stop_words)
+        selection.tune(spark, name, f"{csv_dir}/train", str(tmp_path), stop_words)
 
 
 @pytest.mark.parametrize(("name", "threshold"), [("logreg", 0.5), ("svc", 0.6)])
 def test_held_out_scores_lead_to_the_same_choice(spark, csv_dir, stop_words, tmp_path, name, threshold):
-    search = jobs.Search({"reg_param": (9.0, 0.0, 0.0)}, folds=3, holdout_path=f"{tmp_path}/holdout_scores.parquet")
-    tuned = jobs.tune(spark, name, f"{csv_dir}/train", f"{tmp_path}/models", stop_words, search).toPandas()
+    search = selection.Search({"reg_param": (9.0, 0.0, 0.0)}, 3, holdout_path=f"{tmp_path}/holdout_scores.parquet")
+    tuned = selection.tune(spark, name, f"{csv_dir}/train", f"{tmp_path}/models", stop_words, search).toPandas()
     ranked = holdout.select_best_candidate(spark, str(tmp_path)).toPandas().sort_values("candidate")
     assert ranked["mean_auc"].tolist() == pytest.approx(tuned["mean_auc"].tolist())
     assert ranked["is_best"].tolist() == tuned["is_best"].tolist()
@@ -114,6 +116,47 @@ def test_held_out_scores_lead_to_the_same_choice(spark, csv_dir, stop_words, tmp
     assert (scores["prediction"] == (scores["score"] > threshold)).all()
 
 
+def test_model_selection_tests_the_saved_winners(spark, small_dir, tmp_path):
+    rows = training.tune_and_compare_models(spark, small_dir, str(tmp_path)).toPandas()
+    assert rows.groupby("model_name").size().to_dict() == {"logreg": 24, "randforest": 12, "svc": 36}
+    params = rows.set_index(["model_name", "candidate"])["params"]
+    assert [params[key] for key in (("logreg", 7), ("logreg", 24), ("randforest", 12), ("svc", 16))] == [
+        *("0.5,true,0", "1,false,0.2", "gini,7,40", "2,150,0.6,0")
+    ]
+    assert (rows["test_rows"].notna() == rows["is_best"]).all()
+    assert sorted(rows.index[rows["is_best"]]) == sorted(rows.groupby("model_name")["mean_auc"].idxmax())
+    winners = rows[rows["is_best"]].set_index("model_name")
+    saved = TextScorer.load(ModelStore(spark, str(tmp_path)), list(winners.index))
+    scored = saved.score(with_valid_label(labelled_set(spark, small_dir, "test")), "raw_text")
+    for name, tp, fp, fn, tn in confusion(scored, ["model_name"]).collect():
+        expected = tp + fp + fn + tn, (tp + tn) / (tp + fp + fn + tn), 2 * tp / (2 * tp + fp + fn)
+        assert tuple(winners.loc[name, ["test_rows", "test_accuracy", "test_f1"]]) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("fits_broadcast", [True, False])
+def test_only_new_posts_with_a_majority_label_become_examples(spark, monkeypatch, fits_broadcast):
+    # The posts are made up for the test.
+    monkeypatch.setattr(feedback, "texts_fit_broadcast", lambda *_: fits_broadcast)
+    votes = {"new": ["1", "1.0", "0", "?"], "Old": [" 0"], "": ["0"], "old": ["1"], "tied": ["0", "1"], None: ["1"]}
+    typed = [(text, label) for text, labels in votes.items() for label in labels]
+    hand_labels = spark.createDataFrame(typed, "original_text string, hand_label string")
+    known = spark.createDataFrame([(7, "old"), (3, "old"), (5, None)], "row_id bigint, raw_text string")
+    added = feedback.new_examples(hand_labels, known)
+    assert bag(added.drop("row_id")) == {("new", "1"): 1, ("Old", "0"): 1, ("", "0"): 1}
+    assert sorted(bag(added.select("row_id"))) == [(8,), (9,), (10,)]
+
+
+def test_retraining_writes_the_enlarged_set_and_learns_from_it(spark, small_dir, tmp_path):
+    results = training.retrain_with_hand_labels(spark, small_dir, str(tmp_path)).collect()
+    enlarged = with_valid_label(read_labelled_set(spark, f"{tmp_path}/train"))
+    added = enlarged.join(labelled_set(spark, small_dir, "train"), "row_id", "left_anti")
+    counts = added.count(), added.where("label = 1").count(), enlarged.select("row_id").distinct().count()
+    assert [(row.added_rows, row.added_positives, row.train_rows) for row in results] == [counts] * 3
+    assert all(row.added_rows and (row.tp + row.tn) / row.test_rows > 0.6 for row in results)
+    with pytest.raises(FileExistsError):
+        training.retrain_with_hand_labels(spark, small_dir, str(tmp_path))
+
+
 def test_the_last_parameter_of_a_grid_varies_fastest():
     points = grid_points({"a": (1, 2), "b": "xy"})
     assert [tuple(point.values()) for point in points] == [(1, "x"), (1, "y"), (2, "x"), (2, "y")]
@@ -167,7 +210,7 @@ def test_tuning_by_f1_saves_the_threshold_that_it_chose(spark, small_dir, tmp_pa
 @pytest.mark.parametrize("choice", [{"metric": "accuracy"}, {"folds": 1}])
 def test_a_search_that_cannot_work_is_refused_before_any_training(choice):
     with pytest.raises(ValueError, match="metric|folds"):
-        jobs.Search(**choice)
+        selection.Search(**choice)
 
 
 def test_refitted_logistic_regression_is_at_its_minimum(spark, small_dir, train_matrix):
