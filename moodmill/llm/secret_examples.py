@@ -50,6 +50,7 @@ class _Inventor:
             lambda: self._assigned(SECRET_SETTINGS, self._password()),
             lambda: ("", self._service_key(), ""),
             lambda: ("", self._cloud_key_id(), ""),
+            lambda: (self._random.choice(("id ", "access_key_id=")), self._cloud_key_id(), ""),
             lambda: self._in_url(self._any(self._password, self._random_key)),
             lambda: ("Authorization: Bearer ", self._random_key(), ""),
             lambda: ("-----BEGIN PRIVATE KEY-----\n", self._characters(BASE62 + "+/", 64, 600), "\n-----END"),
