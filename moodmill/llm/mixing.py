@@ -102,19 +102,21 @@ def _quotas(sources: DataFrame, budgets: Sequence[float], max_epochs: int) -> Da
 
     Sources fill up in the order of their size per weight. Supposing that all before a source are
     full gives a lower bound on the words per weight of the rest, and the largest bound is the truth.
+    The windows see one row per source.
     """
     size, weight = F.col("source_size"), F.col("weight")
-    filling = Window.partitionBy("budget").orderBy(size / weight, "source")
-    full = F.sum(size * max_epochs).over(filling.rowsBetween(Window.unboundedPreceding, -1))
-    emptiest_first = Window.partitionBy("budget").orderBy((size / weight).desc(), F.desc("source"))
-    bound = (F.col("budget") * F.col("corpus_size") - F.coalesce(full, F.lit(0))) / F.sum(weight).over(emptiest_first)
+    everywhere, depth = Window.partitionBy("budget"), F.try_divide(size, weight)
+    full = (F.sum(size).over(everywhere.orderBy(depth.asc_nulls_last(), "source")) - size) * max_epochs
+    open_weight = F.sum(weight).over(everywhere.orderBy(depth.desc_nulls_first(), F.desc("source")))
+    bound = F.try_divide(F.col("budget") * F.sum(size).over(everywhere) - full, open_weight)
+    level = F.coalesce(F.max("bound").over(everywhere), F.lit(0.0))
     goal = F.round("target").cast("bigint")
     return (
-        sources.withColumn("budget", F.explode(F.lit(list(budgets))))
-        .withColumn("corpus_size", F.sum(size).over(Window.partitionBy("budget")))
-        .where((weight > 0) & (size > 0))
+        sources.where(size > 0)
+        .withColumn("weight", F.greatest(weight, F.lit(0.0)))
+        .withColumn("budget", F.explode(F.lit(list(budgets))))
         .withColumn("bound", bound)
-        .withColumn("target", F.least(size * max_epochs, weight * F.max("bound").over(Window.partitionBy("budget"))))
+        .withColumn("target", F.least(size * max_epochs, weight * level))
         .select(
             "source",
             "budget",
