@@ -1,4 +1,4 @@
-"""Labelled findings to start from, for a corpus whose findings nobody has reviewed yet.
+"""Labelled findings to start from, for a corpus whose findings nobody has labelled yet.
 
 Real credentials cannot be shipped, so all of these are made up: random strings in the formats of
 keys and passwords, and the things that scanners mistake for them, in the places where each occurs.

@@ -61,6 +61,24 @@ def vocabulary_words(vocabulary_json: str) -> frozenset[str]:
     return frozenset(word for word in plain if len(word) in DICTIONARY_WORD_LENGTHS)
 
 
+def unlabelled_findings(docs: DataFrame, path: Column | None = None) -> DataFrame:
+    """Every candidate as ``doc_id, before, value, after, path``. With ``is_secret`` added, these rows train a model.
+
+    They hold the values themselves, so keep them as secret as those may be.
+    """
+    prefer_small_batches(docs.sparkSession)
+
+    @F.arrow_udf("array<struct<before: string, value: string, after: string>>")
+    def candidates_in_context(texts: pa.Array) -> pa.Array:
+        found = [[each.in_context(text) for each in find_candidates(text)] for text in texts.fill_null("").to_pylist()]
+        return pa.array(found, pa.list_(pa.struct(dict.fromkeys(FINDING_COLUMNS[:3], pa.string()))))
+
+    text, path = _text_and_path(path)
+    # An inner explode would make Spark test for empty lists first, and search every text twice for that.
+    findings = docs.select("doc_id", F.inline_outer(candidates_in_context(text)), path.alias("path"))
+    return findings.where(F.col("value").isNotNull())
+
+
 def learn_secret_model(
     findings: DataFrame, dictionary: frozenset[str], max_findings: int = MAX_FINDINGS
 ) -> SecretModel:
@@ -121,4 +139,8 @@ def _scanned(spark: SparkSession, model: SecretModel, path: Column | None) -> Co
     def scan(texts: pa.Array, paths: pa.Array) -> pa.Array:
         return pa.array(model.scan(texts.fill_null("").to_pylist(), paths.fill_null("").to_pylist()), SCAN_TYPE)
 
-    return scan(F.make_valid_utf8(F.col("text").cast("string")), F.lit("") if path is None else path.cast("string"))
+    return scan(*_text_and_path(path))
+
+
+def _text_and_path(path: Column | None) -> tuple[Column, Column]:
+    return F.make_valid_utf8(F.col("text").cast("string")), F.lit("") if path is None else path.cast("string")
