@@ -1,22 +1,85 @@
-"""Cutting texts where no token can cross, so that each distinct chunk needs encoding only once."""
+"""Cutting texts where no token can cross, so that each distinct chunk needs encoding only once.
+
+A cut lies before ASCII white space that something visible follows, and between a Latin letter and
+the punctuation that ends a clause. Cutting, finding the distinct chunks and putting their ids back
+together are array operations on a whole batch.
+"""
 
 import json
 import re
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A space followed by something that cannot begin white space in UTF-8.
-SPACE_BEFORE_WORD = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
+from moodmill.llm.workers import Memo, forget_newest, utf8_texts
 
-# Made-up text with the places where a tokenizer could tie a token to what precedes a space.
-PROBE_TEXT = "It's  a\n\n b \t c, 12 345 ?! e\u0301 \u0301 \u00a0 ΟΔΟΣ 語 of the \U0001f642 \n"
+KNOWN_CHUNKS = 600_000
 
+# What a byte can be, as bits. The bytes 0xC2 and 0xE1 to 0xE3 can begin white space in UTF-8.
+SPACE, VISIBLE, LETTER, STOP = 1, 2, 4, 8
+BYTE_PATTERNS = {SPACE: rb"[ \t\r\n]", VISIBLE: rb"[^\x00-\x20\xc2\xe1-\xe3]", LETTER: rb"[A-Za-z]", STOP: rb"[.,;:!?]"}
+BYTE_KINDS = bytes(
+    sum(kind for kind, pattern in BYTE_PATTERNS.items() if re.match(pattern, bytes([byte]))) for byte in range(256)
+)
+
+# Made-up text with the places where a tokenizer could tie a token to what precedes a cut.
+PROBE_TEXT = "It's  a\n\n b \t c,d.\ne?! 12\n\nf\r\n345 e\u0301. \u0301 \u00a0 ΟΔΟΣ 語 of the \U0001f642 \n"
+
+
+class ChunkedEncoder(ABC):
+    """Encodes batches of texts to ids packed as ``id_type``, given a way to encode a chunk."""
+
+    def __init__(self, vocabulary_json: str, id_type: np.dtype):
+        added = json.loads(vocabulary_json)["added_tokens"]
+        self.id_type = id_type
+        self._added = {token["content"].encode(): np.array(token["id"], id_type).tobytes() for token in added}
+        self._added_pattern = re.compile(b"|".join(map(re.escape, sorted(self._added, reverse=True))) or b"(?!)")
+        self._known: dict[bytes, bytes] = {}
+
+    @abstractmethod
+    def encode_chunks(self, chunks: list[bytes]) -> Iterable[bytes]:
+        """The packed ids of chunks that are not remembered. None holds an added token, such as an end-of-text mark."""
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text. A null text has none."""
+        chunks, text_ends = cut_into_chunks(texts, self._added_pattern)
+        chunks, known = chunks.dictionary_encode(), self._known
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known.update(self._added)
+        packed = list(map(known.get, distinct))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(new, self.encode_chunks([distinct[place] for place in new])):
+            packed[place] = ids
+            if len(distinct[place]) <= Memo.LONGEST_KEY:
+                known[distinct[place]] = ids
+        forget_newest(known, KNOWN_CHUNKS)
+        by_text = pa.LargeListArray.from_arrays(text_ends, pa.array(packed, pa.large_binary()).take(chunks.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 
-def added_token_pattern(vocabulary_json: str) -> re.Pattern[bytes]:
-    """A pattern whose one group matches the tokens, such as an end-of-text mark, that are taken from a text as is."""
-    added = json.loads(vocabulary_json)["added_tokens"]
-    longest_first = sorted((token["content"].encode() for token in added), key=len, reverse=True)
-    return re.compile(b"(" + (b"|".join(map(re.escape, longest_first)) or b"(?!)") + b")")
+
+def cut_into_chunks(texts: pa.Array, added_tokens: re.Pattern[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of all texts, and the offsets of each text's. An added token is a chunk of its own."""
+    pieces = utf8_texts(texts)
+    data, bounds = b"".join(pieces), np.cumsum([0, *map(len, pieces)])
+    kinds, cuts = np.frombuffer(data.translate(BYTE_KINDS), np.uint8), np.zeros(len(data) + 1, bool)
+    cuts[:-2] = (kinds[:-1] & SPACE > 0) & (kinds[1:] & VISIBLE > 0)
+    cuts[1:-1] |= (kinds[:-1] & LETTER > 0) & (kinds[1:] & STOP > 0)
+    ends = bounds.tolist()
+    for text_start, text_end in pairwise(bounds.tolist() if added_tokens.search(data) else ()):
+        for match in added_tokens.finditer(data, text_start, text_end):
+            cuts[match.start() : match.end()] = False
+            ends += match.span()
+    # What follows the end of a text or passage says nothing about the white space before it.
+    cuts[np.array(ends) - 1] = False
+    cuts[ends] = True
+    offsets = np.flatnonzero(cuts)
+    chunks = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
+    return chunks, np.searchsorted(offsets, bounds)
 
 
 class WordSplitter:
@@ -24,8 +87,6 @@ class WordSplitter:
 
     def __init__(self, vocabulary_json: str):
         settings = json.loads(vocabulary_json)
-        if "ByteLevel" not in json.dumps(settings["pre_tokenizer"]):
-            raise ValueError("only byte-level vocabularies are supported")
         bare = Tokenizer.from_str(json.dumps(settings | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalise = bare.normalizer.normalize_str if settings["normalizer"] else str
         self._split = bare.pre_tokenizer.pre_tokenize_str
@@ -35,6 +96,30 @@ class WordSplitter:
         return [word for word, _ in self._split(self._normalise(text.decode(errors="replace")))]
 
 
+def require_chunkable(vocabulary_json: str) -> None:
+    """Fail unless the vocabulary is byte-level and finds the same words in a probe's chunks as in the whole probe."""
+    settings = json.loads(vocabulary_json)
+    if "ByteLevel" not in json.dumps(settings["pre_tokenizer"]):
+        raise ValueError("only byte-level vocabularies are supported")
+    flags = ["lstrip", "rstrip", "single_word", *["normalized"] * bool(settings["normalizer"])]
+    if any(token[flag] for token in settings["added_tokens"] for flag in flags):
+        raise ValueError("added tokens that depend on their surroundings are not supported")
+    splitter, (chunks, _) = WordSplitter(vocabulary_json), cut_into_chunks(pa.array([PROBE_TEXT]), re.compile(b"(?!)"))
+    if [word for chunk in chunks.to_pylist() for word in splitter.words(chunk)] != splitter.words(PROBE_TEXT.encode()):
+        raise ValueError("vocabularies whose tokens reach across spaces or into punctuation are not supported")
+
+
+# A space followed by something that cannot begin white space in UTF-8.
+SPACE_BEFORE_WORD = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
+
+
+def added_token_pattern(vocabulary_json: str) -> re.Pattern[bytes]:
+    """A pattern whose one group matches the tokens, such as an end-of-text mark, that are taken from a text as is."""
+    added = json.loads(vocabulary_json)["added_tokens"]
+    longest_first = sorted((token["content"].encode() for token in added), key=len, reverse=True)
+    return re.compile(b"(" + (b"|".join(map(re.escape, longest_first)) or b"(?!)") + b")")
+
+
 def require_cuts_at_spaces(vocabulary_json: str) -> None:
     """Fail unless the vocabulary finds the same words in a probe's chunks as in the whole probe."""
     splitter = WordSplitter(vocabulary_json)

@@ -1,59 +1,30 @@
 """Encoding with the ``tokenizers`` library, which is handed each distinct chunk of text only once."""
 
-import json
-from itertools import batched, chain, pairwise
+from collections.abc import Iterator
+from itertools import batched, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from moodmill.llm.chunks import SPACE_BEFORE_WORD, added_token_pattern
-from moodmill.llm.workers import Memo, forget_newest
+from moodmill.llm.chunks import ChunkedEncoder
 
-KNOWN_CHUNKS = 600_000
-CHUNKS_PER_CALL = 256
+CHUNKS_PER_CALL = 128
 
 
-class LibraryEncoder:
+class LibraryEncoder(ChunkedEncoder):
     """Gives the library's ids without special tokens, packed in 16 bits each if the vocabulary allows, else 32."""
 
     def __init__(self, vocabulary_json: str):
         self._tokenizer = Tokenizer.from_str(vocabulary_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.id_type = np.dtype("<u2" if len(self._token_bytes) <= 2**16 else "<u4")
-        self._normalises = json.loads(vocabulary_json)["normalizer"] is not None
-        self._added_pattern = added_token_pattern(vocabulary_json)
-        self._after_space: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text."""
-        known, chunked = self._after_space, list(map(self._chunks, texts))
-        firsts = [self._ids(chunks.pop(0)).tobytes() for chunks in chunked]
-        new = list(set(chain.from_iterable(chunked)).difference(known))
-        for chunks in batched(new, CHUNKS_PER_CALL):
-            known.update(zip(chunks, self._encode_together(chunks)))
-        encoded = [first + b"".join(map(known.__getitem__, chunks)) for first, chunks in zip(firsts, chunked)]
-        for chunk in new:
-            if len(chunk) > Memo.LONGEST_KEY:
-                del known[chunk]
-        forget_newest(known, KNOWN_CHUNKS)
-        return encoded
-
-    def _chunks(self, text: bytes) -> list[bytes]:
-        """A text stays whole where its tokens need not spell out its bytes."""
-        return [text] if self._normalises or self._added_pattern.search(text) else SPACE_BEFORE_WORD.split(text)
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        encoding = self._tokenizer.encode(text.decode(), add_special_tokens=False)
-        return np.array(encoding.ids, self.id_type)
-
-    def _encode_together(self, chunks: tuple[bytes, ...]) -> list[bytes]:
-        """Encode chunks as one text, which is twice as fast, and part the ids by the bytes that they stand for."""
-        ids = self._ids(b" " + b" ".join(chunks))
-        chunk_ends = np.cumsum(np.fromiter(map(len, chunks), np.int64) + 1)
-        ends = (np.searchsorted(np.cumsum(self._token_bytes[ids]), chunk_ends) + 1) * ids.itemsize
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        is_narrow = max(self._tokenizer.get_vocab().values()) < 2**16
+        super().__init__(vocabulary_json, np.dtype("<u2" if is_narrow else "<u4"))
+
+    def encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
+        """Many chunks go into one call, and the library says which of them each token came from."""
+        for group in batched((chunk.decode(errors="replace") for chunk in chunks), CHUNKS_PER_CALL):
+            encoding = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+            packed = np.array(encoding.ids, self.id_type).tobytes()
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(group) + 1)) * self.id_type.itemsize
+            yield from (packed[start:end] for start, end in pairwise(bounds.tolist()))

@@ -21,11 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.llm.chunks import require_cuts_at_spaces
+from moodmill.llm.chunks import require_chunkable
 from moodmill.llm.elias_fano import EliasFano
 from moodmill.llm.frames import stored
 from moodmill.llm.library_encoder import LibraryEncoder
-from moodmill.llm.workers import PerWorker, in_portions, prefer_small_batches, utf8_texts
+from moodmill.llm.workers import PerWorker, in_portions, prefer_small_batches
 from moodmill.operators.partitioning import with_running_totals
 from moodmill.runtime import shuffle_width
 from moodmill.sources import folders
@@ -37,7 +37,6 @@ MARK = b"EFTOKENS"
 
 TOKENS_PER_FILE = 2**28
 DOCUMENTS_PER_FILE = 2**20
-TEXT_BYTES_PER_CALL = 2**18
 TOKENS_PER_READ = 2**20
 
 FILE_SCHEMA = "part bigint, piece bigint, name string, n_documents bigint, n_tokens bigint"
@@ -90,7 +89,7 @@ def write_token_files(
     come last. No rows give an empty manifest. The folder must be on a file system that Arrow can reach.
     """
     spark = docs.sparkSession
-    require_cuts_at_spaces(vocabulary_json)
+    require_chunkable(vocabulary_json)
     folders.require_absent(spark, path)
     folders.create(spark, path)
     prefer_small_batches(spark)
@@ -105,8 +104,7 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([{"part": part, "piece": piece, "name": name, **counts}])
 
     order = F.asc_nulls_last("doc_id"), F.col("tie")
-    text = F.make_valid_utf8(F.col("text").cast("string"))
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
     files = stored(ordered.mapInArrow(write_part, FILE_SCHEMA), "token-files")
     summed = with_running_totals(files, [], F.col("part"), ["piece"], {"end": F.col("n_tokens")})
@@ -132,8 +130,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: LibraryEncoder, end_id: int) -> Iterator[Document]:
     end = np.array(end_id, encoder.id_type).tobytes()
     for batch in batches:
-        portions = in_portions(utf8_texts(batch["text"]), len, TEXT_BYTES_PER_CALL)
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), chain.from_iterable(map(encoder.encode, portions))):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]).to_pylist()):
             yield doc_id, ids + end
 
 
