@@ -6,6 +6,7 @@ without a copy. Nothing is shuffled, and each worker encodes a recurring word on
 
 import json
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm.backtracking import BacktrackingEncoder
-from moodmill.llm.chunks import SPACE_BEFORE_WORD, WordSplitter, added_token_pattern, require_cuts_at_spaces
-from moodmill.llm.workers import Memo, PerWorker, prefer_small_batches, utf8_texts
+from moodmill.llm.chunks import ChunkedEncoder, WordSplitter, require_chunkable
+from moodmill.llm.workers import PerWorker, prefer_small_batches
 
 ID_TYPE = np.dtype("<u4")
 
@@ -23,40 +24,25 @@ ID_TYPE = np.dtype("<u4")
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
-class TextEncoder:
-    """Encodes whole texts. The file's own normaliser and word splitter run first; its merge model is not used."""
+class TextEncoder(ChunkedEncoder):
+    """Encodes by backtracking. The file's own normaliser and word splitter run first; its merge model is not used."""
 
     def __init__(self, vocabulary_json: str):
-        settings = json.loads(vocabulary_json)
-        model = settings["model"]
+        super().__init__(vocabulary_json, ID_TYPE)
+        model = json.loads(vocabulary_json)["model"]
         if model["type"] != "BPE" or any(map(model.get, ("continuing_subword_prefix", "ignore_merges", "dropout"))):
             raise ValueError("only plain byte-pair encodings are supported")
-        if any(token[flag] for token in settings["added_tokens"] for flag in ("lstrip", "rstrip", "single_word")):
-            raise ValueError("added tokens that depend on their surroundings are not supported")
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._words = BacktrackingEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self._splitter = WordSplitter(vocabulary_json)
-        self._added_pattern = added_token_pattern(vocabulary_json)
-        self._added = {token["content"].encode(): struct.pack("<I", token["id"]) for token in settings["added_tokens"]}
-        self._after_space = Memo(lambda chunk: self._encode_chunk(b" " + chunk))
-
-    def encode(self, text: bytes) -> bytes:
-        """The packed ids of a UTF-8 text."""
-        encoded = []
-        for place, passage in enumerate(self._added_pattern.split(text)):
-            if place % 2:
-                encoded.append(self._added[passage])
-            else:
-                first, *others = SPACE_BEFORE_WORD.split(passage)
-                encoded.append(self._encode_chunk(first))
-                encoded.extend(map(self._after_space.__getitem__, others))
-        return b"".join(encoded)
-
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = []
-        for word in self._splitter.words(chunk):
-            ids += self._words.encode(word)
-        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
+        """The ids of each chunk's words."""
+        for chunk in chunks:
+            ids = []
+            for word in self._splitter.words(chunk):
+                ids += self._words.encode(word)
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
 
 class OffsetDecoder:
@@ -78,8 +64,9 @@ class OffsetDecoder:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(ordered))]
         self._table = pa.Array.from_buffers(pa.large_binary(), len(ordered), buffers)
 
-    def decode(self, packed: list[bytes]) -> pa.Array:
+    def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each sequence of packed ids."""
+        packed = ids.fill_null(b"").to_pylist()
         ends = np.cumsum([0, *map(len, packed)], dtype=np.int64) // ID_TYPE.itemsize
         tokens = pa.LargeListArray.from_arrays(ends, self._table.take(np.frombuffer(b"".join(packed), ID_TYPE)))
         joined = pc.binary_join(tokens, pa.scalar(self._separator, pa.large_binary()))
@@ -98,7 +85,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, vocabulary_json: str):
-        require_cuts_at_spaces(vocabulary_json)
+        require_chunkable(vocabulary_json)
         prefer_small_batches(spark)
         self._tools = PerWorker(spark, lambda text: (TextEncoder(text), OffsetDecoder(text)), vocabulary_json)
 
@@ -109,7 +96,7 @@ class BytePairCodec:
         @F.arrow_udf("binary")
         def bpe_encode(texts: pa.Array) -> pa.Array:
             encoder, _ = tools.get()
-            return pa.array(map(encoder.encode, utf8_texts(texts)), pa.binary())
+            return encoder.encode(texts)
 
         return bpe_encode(text.cast("string"))
 
@@ -120,7 +107,7 @@ class BytePairCodec:
         @F.arrow_udf("string")
         def bpe_decode(packed: pa.Array) -> pa.Array:
             _, decoder = tools.get()
-            return decoder.decode(packed.fill_null(b"").to_pylist())
+            return decoder.decode(packed)
 
         return bpe_decode(ids)
 
@@ -131,8 +118,8 @@ class BytePairCodec:
         @F.arrow_udf("ids binary, decoded string")
         def bpe_round_trip(texts: pa.Array) -> pa.Array:
             encoder, decoder = tools.get()
-            ids = list(map(encoder.encode, utf8_texts(texts)))
-            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoder.decode(ids)], ["ids", "decoded"])
+            ids = encoder.encode(texts)
+            return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
 
         coded = docs.select("doc_id", bpe_round_trip(F.col("text").cast("string")).alias("coded"))
         n_tokens = (F.octet_length("coded.ids") / ID_TYPE.itemsize).cast("bigint")

@@ -107,23 +107,3 @@ def require_chunkable(vocabulary_json: str) -> None:
     splitter, (chunks, _) = WordSplitter(vocabulary_json), cut_into_chunks(pa.array([PROBE_TEXT]), re.compile(b"(?!)"))
     if [word for chunk in chunks.to_pylist() for word in splitter.words(chunk)] != splitter.words(PROBE_TEXT.encode()):
         raise ValueError("vocabularies whose tokens reach across spaces or into punctuation are not supported")
-
-
-# A space followed by something that cannot begin white space in UTF-8.
-SPACE_BEFORE_WORD = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
-
-
-def added_token_pattern(vocabulary_json: str) -> re.Pattern[bytes]:
-    """A pattern whose one group matches the tokens, such as an end-of-text mark, that are taken from a text as is."""
-    added = json.loads(vocabulary_json)["added_tokens"]
-    longest_first = sorted((token["content"].encode() for token in added), key=len, reverse=True)
-    return re.compile(b"(" + (b"|".join(map(re.escape, longest_first)) or b"(?!)") + b")")
-
-
-def require_cuts_at_spaces(vocabulary_json: str) -> None:
-    """Fail unless the vocabulary finds the same words in a probe's chunks as in the whole probe."""
-    splitter = WordSplitter(vocabulary_json)
-    first, *others = SPACE_BEFORE_WORD.split(PROBE_TEXT.encode())
-    by_chunk = splitter.words(first) + [word for chunk in others for word in splitter.words(b" " + chunk)]
-    if by_chunk != splitter.words(PROBE_TEXT.encode()):
-        raise ValueError("vocabularies whose tokens reach across spaces are not supported")
