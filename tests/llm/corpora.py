@@ -43,7 +43,7 @@ ODD_ROWS = [
     (6, " \t\r\n\x0b\x0c", None),
     (7, LONG_TEXT, "b"),
     (8, "one", "é"),
-    (9, "\x00 \U0001f600 ÀB c d", "a"),
+    (9, "\x00 \U0001f600 ÀB\u00a0c\u2028d", "a"),
     (-(2**63), " ".join(prose(3, 40)), None),
     (2**63 - 1, " ".join(prose(4, 40)), "a"),
     (None, " ".join(prose(5, 40)), "a"),

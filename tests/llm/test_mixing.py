@@ -39,7 +39,7 @@ def assert_mixes_in_turn(rows, budget):
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    draw, sources = random.Random(1), ["hot"] * 8 + ["a", "B", "b", "é", "￿", "\U0001f600", "", None]
+    draw, sources = random.Random(1), ["hot"] * 8 + ["a", "B", "b", "é", "\uffff", "\U0001f600", "", None]
     return documents(spark, [(n, "word " * draw.randrange(30), draw.choice(sources)) for n in range(8000)])
 
 
