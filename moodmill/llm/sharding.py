@@ -72,6 +72,15 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, see
     return counted.select(placed.alias("row")).select("row.*")
 
 
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write the result of ``assign_shards`` as Parquet folders ``path/shard=<n>``, whose files hold the slots in order.
+
+    A large shard is written by many tasks, and no rows give no folders.
+    """
+    order = "shard", "slot"
+    placed.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
+
+
 def minimax_cuts(stretches: Sequence[Stretch], shards: int) -> list[int]:
     """The size of the line up to the end of each shard, at the smallest capacity that is enough."""
     ends = list(accumulate(stretch.size for stretch in stretches))

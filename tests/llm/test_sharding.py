@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.draws import DEFAULT_SEED, random_long
 from moodmill.llm import queries, sharding
-from moodmill.llm.sharding import Stretch, assign_shards, minimax_cuts
+from moodmill.llm.sharding import Stretch, assign_shards, minimax_cuts, write_shards
+from moodmill.runtime import session_settings
 from tests.comparing import bag
 from tests.llm.corpora import ODD_ROWS
 
@@ -75,6 +77,16 @@ def test_tied_sizes_leave_no_shard_empty(spark):
     assert loads_of(assign_shards(rows, 40, F.col("size"), F.col("doc_id")).collect(), "doc_id") == [1] * 39 + [2]
 
 
+def test_the_files_of_a_shard_hold_its_slots_in_order(spark, tmp_path):
+    placed = assign_shards(spark.range(900).toDF("doc_id"), 3, F.lit(1), F.col("doc_id"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(placed, f"{tmp_path}/shards")
+    for shard in range(3):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        assert len(files) > 1
+        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(300))
+
+
 def test_the_query_fills_forty_shards_evenly(spark, large_dir):
     loads = loads_of(queries.balanced_shards(spark, large_dir).collect(), "text_crc32")
     assert len(loads) == 40 and loads[-1] < 1.05 * sum(loads) / 40
