@@ -13,7 +13,7 @@ LINK_SCHEMA = "node bigint, partner bigint"
 
 
 class LocalComponents:
-    """Union-find over the positions of an array of node ids, linking many pairs at a time."""
+    """Union-find over the positions in an array of node ids, linking many pairs at a time."""
 
     def __init__(self, nodes: np.ndarray):
         self.nodes = nodes
@@ -34,9 +34,15 @@ class LocalComponents:
             self.link(rows[by_row], columns[fresh.argmax(axis=1)[by_row]])
             self.link(rows[fresh.argmax(axis=0)[by_column]], columns[by_column])
 
+    def smallest_nodes(self) -> np.ndarray:
+        """For each position, the smallest node of its component."""
+        smallest = self.nodes.copy()
+        np.minimum.at(smallest, self.leaders, self.nodes)
+        return smallest[self.leaders]
+
     def spanning_links(self) -> pa.RecordBatch:
-        """One link from each node to its leader, which connects the same nodes as all links did."""
-        partners = self.nodes[self.leaders]
+        """One link from each node to its component's smallest, which connects the same nodes as all links did."""
+        partners = self.smallest_nodes()
         led = partners != self.nodes
         return pa.record_batch({"node": self.nodes[led], "partner": partners[led]})
 

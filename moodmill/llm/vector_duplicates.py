@@ -150,7 +150,7 @@ def _tally_blocks(pivots: Broadcast, min_cosine: float, first: pa.Table, second:
         counts[rows] += linked @ copies[columns]
         counts[columns] += copies[rows] @ linked
         components.link_matrix(rows, columns, linked)
-    return pa.table({"node": nodes, "partner": nodes[components.leaders], "n_links": counts}).filter(counts > 0)
+    return pa.table({"node": nodes, "partner": components.smallest_nodes(), "n_links": counts}).filter(counts > 0)
 
 
 def _links(matrix: np.ndarray, split: int, within: bool, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
