@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.llm.frames import stored
 
 LINK_SCHEMA = "node bigint, partner bigint"
+SKIPS_PER_STEP = 4
 
 
 class LocalComponents:
@@ -71,9 +72,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Links from each node straight to the smallest node that it can reach; that one has no row of its own.
 
     Two steps alternate until only stars are left, as in Kiveris et al., "Connected Components in
-    MapReduce and Beyond". Each task contracts the links of its nodes, and then every link skips to
-    its partner's partner, which halves long chains. Links are dealt by their larger end, so a large
-    component is never gathered at its centre.
+    MapReduce and Beyond". Each task contracts the links of its nodes, and then every link skips a
+    few times to its partner's partner, which shortens long chains by a factor. Links are dealt by their
+    larger end, so a large component is never gathered at its centre.
     """
     links = links.select(F.greatest("node", "partner").alias("node"), F.least("node", "partner").alias("partner"))
     while True:
@@ -82,7 +83,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if detours.isEmpty():
             return links
         onward = F.coalesce("shortcut", "partner").alias("partner")
-        links = links.join(detours, "partner", "left").select("node", onward)
+        for _ in range(SKIPS_PER_STEP):
+            links = links.join(detours, "partner", "left").select("node", onward)
 
 
 def with_component(rows: DataFrame, stars: DataFrame, node: str = "node", name: str = "component") -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.components import LINK_SCHEMA, LocalComponents, connected_components, with_component
+from moodmill.llm.components import LINK_SCHEMA, LocalComponents, with_component
 from moodmill.llm.frames import stored
 from moodmill.llm.minhash import Resemblance
 from moodmill.llm.tiles import compare_in_tiles
@@ -28,19 +28,18 @@ def remaining_links(
 ) -> DataFrame:
     """Links that connect all near copies which share a crowded root and which ``stars`` leaves apart.
 
-    ``crowded`` has ``node, crowded_root`` and ``sets`` has ``node, shingles``. Roots with common
-    members form one crowd, so that a pair is compared once and not in every tree. The largest
-    component of a crowd is not compared with itself.
+    ``crowded`` has ``node, crowded_root`` and ``sets`` has ``node, shingles``. Roots whose first
+    component is the same form one crowd, so that a group is not compared anew in every tree. The
+    largest component of a crowd is not compared with itself.
     """
     members = with_component(crowded, stars)
-    divided = _with_several_components(members, "crowded_root").withColumnRenamed("first_component", "partner")
+    divided = _with_several_components(members, "crowded_root").withColumnRenamed("first_component", "crowd")
     divided = stored(divided, "divided-roots")
     if divided.isEmpty():
         return stars.limit(0)
     members = stored(members.join(divided, "crowded_root").drop("crowded_root").distinct(), "crowded")
     contenders = _contenders(members.select("node", "component").distinct().join(sets, "node"), resemblance)
-    crowds = connected_components(members.join(contenders, "node", "left_semi"))
-    contenders = with_component(contenders, crowds, name="crowd")
+    contenders = contenders.join(members.select("node", "crowd"), "node")
     summaries = (
         contenders.groupBy("crowd", "component")
         .agg(F.count("*").alias("members"), F.min("size").alias("size"))
