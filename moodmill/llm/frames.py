@@ -5,13 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.draws import DEFAULT_SEED, random_long
+from moodmill.functions.draws import DEFAULT_SEED, random_fraction
 from moodmill.operators.partitioning import MAX_BROADCAST_ROWS
 from moodmill.runtime import scratch_folder
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+LABELS_DRAWN_PER_EXAMPLE = 4
+
 
 def words(text: Column) -> Column:
     """The words of a text; a null text has none."""
@@ -56,16 +58,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     """At most ``max_examples`` documents labelled 0 or 1 as ``doc_id, label, text``, chosen by a hash of the id.
 
     Ids that are null or have contradicting labels are left out, and a repeated id gives one example.
-    Only the chosen ids are broadcast, so the corpus is not shuffled.
+    Labels far beyond the last chosen hash are not even shuffled, and only the chosen ids are broadcast,
+    so the corpus is scanned once and stays where it is.
     """
+    valid, draw = labels.where(F.col(label).isin(0, 1)), random_fraction("example", DEFAULT_SEED, "doc_id")
     chosen = (
-        labels.where(F.col(label).isin(0, 1))
+        valid.where(draw * valid.count() < LABELS_DRAWN_PER_EXAMPLE * max_examples)
         .groupBy("doc_id")
         .agg(F.avg(label).alias("label"))
         .where(F.col("label").isin(0, 1))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(random_long("example", DEFAULT_SEED, "doc_id"))
+        .orderBy(draw, "doc_id")
         .limit(max_examples)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(stored(chosen, "examples")), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", F.col("label").cast("int").alias("label")).agg(F.max("text").alias("text"))
