@@ -37,9 +37,11 @@ def remaining_links(
     divided = stored(divided, "divided-roots")
     if divided.isEmpty():
         return stars.limit(0)
-    members = stored(members.join(divided, "crowded_root").drop("crowded_root").distinct(), "crowded")
-    contenders = _contenders(members.select("node", "component").distinct().join(sets, "node"), resemblance)
-    contenders = contenders.join(members.select("node", "crowd"), "node")
+    members = members.join(divided, "crowded_root").groupBy("node")
+    members = members.agg(F.min("component").alias("component"), F.collect_set("crowd").alias("crowds"))
+    members = stored(members.join(sets, "node"), "crowded")
+    contenders = _contenders(members, resemblance).join(members.select("node", "crowds", "shingles"), "node")
+    contenders = stored(contenders, "contenders").withColumn("crowd", F.explode("crowds"))
     summaries = (
         contenders.groupBy("crowd", "component")
         .agg(F.count("*").alias("members"), F.min("size").alias("size"))
@@ -49,8 +51,7 @@ def remaining_links(
     compared = (
         contenders.join(stored(summaries, "crowds"), "crowd")
         .where(resemblance.holds(F.col("contested"), F.col("size"), F.col("least_size")))
-        .select("crowd", "node", (F.col("component") != F.col("largest")).alias("inner"))
-        .join(sets, "node")
+        .select("crowd", "node", "shingles", (F.col("component") != F.col("largest")).alias("inner"))
     )
     weight, compare = F.size("shingles") + SET_WEIGHT, partial(_link_blocks, resemblance)
     return compare_in_tiles(stored(compared, "compared"), "crowd", weight, block_weight, compare, LINK_SCHEMA)
@@ -74,7 +75,7 @@ def _contenders(members: DataFrame, resemblance: Resemblance) -> DataFrame:
         .groupBy("node", "component", "size")
         .agg(F.count("*").alias("contested"))
     )
-    return stored(counts.where(resemblance.holds(F.col("contested"), F.col("size"), F.col("contested"))), "contenders")
+    return counts.where(resemblance.holds(F.col("contested"), F.col("size"), F.col("contested")))
 
 
 class _Block:

@@ -99,7 +99,7 @@ def prefix_neighbours(entries: pa.RecordBatch, region_size: int) -> pa.RecordBat
     entries next to it under the same root, among which is the one with the longest common prefix.
 
     Where this leaves out pairs that share a root, because the root was split or may go on outside
-    the stretch, its entries also get a row without partner that names it as ``crowded_root``.
+    the stretch, it is given as ``crowded_root``, and each of its entries also gets a row without partner.
     """
     roots, paths, nodes = (entries[name].to_numpy() for name in ("root", "path", "node"))
     level_limits = np.uint64(256) ** np.arange(PATH_LEVELS, dtype=np.uint64)
@@ -113,13 +113,14 @@ def prefix_neighbours(entries: pa.RecordBatch, region_size: int) -> pa.RecordBat
         covered = overfull_levels[offset : offset + len(overflow)]
         np.maximum(covered, overflow, out=covered)
 
-    found = []
+    crowded = (overfull_levels > 0) | (roots == roots[:1]) | (roots == roots[-1:])
+    crowded_roots, found = pa.array(roots, mask=~crowded), []
     for gap in range(1, max(2, region_size)):
         shared = shared_levels(gap)
         chosen = np.flatnonzero(shared > (overfull_levels[:-gap] if gap > 1 else 0))
         ends = np.sort([nodes[chosen], nodes[chosen + gap]], axis=0)
-        found.append(pa.table({"node": ends[1], "partner": ends[0], "shared_levels": shared[chosen]}))
-    crowded = (overfull_levels > 0) | (roots == roots[:1]) | (roots == roots[-1:])
+        pairs = {"node": ends[1], "partner": ends[0], "shared_levels": shared[chosen]}
+        found.append(pa.table(pairs | {"crowded_root": crowded_roots.take(chosen)}))
     found.append(pa.table({"node": nodes[crowded], "crowded_root": roots[crowded]}))
     rows = pa.concat_tables(found, promote_options="default")
     return pa.record_batch([column.combine_chunks() for column in rows.columns], rows.schema)

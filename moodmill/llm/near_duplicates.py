@@ -138,15 +138,15 @@ def _confirmed_components(neighbours: DataFrame, sets: DataFrame, resemblance: R
     pairs = (
         neighbours.where(F.col("partner").isNotNull())
         .groupBy("node", "partner")
-        .agg(F.sum("shared_levels").alias("shared_levels"))
-        .select("node", "partner", (F.row_number().over(nearest_first) <= FIRST_CANDIDATES).alias("nearest"))
+        .agg(F.sum("shared_levels").alias("shared_levels"), (F.count("crowded_root") > 0).alias("crowded"))
+        .withColumn("nearest", F.row_number().over(nearest_first) <= FIRST_CANDIDATES)
     )
     pairs = stored(pairs, "candidates")
     stars = connected_components(_confirmed(pairs.where("nearest"), sets, resemblance))
 
-    others = with_component(with_component(pairs.where(~F.col("nearest")), stars), stars, "partner", "other")
-    apart = others.where(F.col("component") != F.col("other"))
+    # A further candidate pair that no crowded root holds is settled as a root of its own.
+    ends = F.explode(F.array("node", "partner"))
+    couples = pairs.where("NOT nearest AND NOT crowded").select(ends, F.xxhash64("node", "partner"))
     crowded = neighbours.where(F.col("partner").isNull()).select("node", "crowded_root")
-    further = _confirmed(apart, sets, resemblance).union(remaining_links(crowded, sets, stars, resemblance))
-    further = stored(further, "further-links")
+    further = stored(remaining_links(crowded.union(couples), sets, stars, resemblance), "further-links")
     return stars if further.isEmpty() else connected_components(stars.union(further))
