@@ -5,6 +5,9 @@ Every vector lives in the cell of its nearest pivot. The line between two vector
 crosses the plane that parts the two pivots, so by the triangle inequality one end of a linked pair
 lies within half a radius of that plane. Vectors that near a plane also visit the cell behind it,
 and then each cell finds its links on its own. Pivots affect the cost and never the result.
+
+The vectors within half a radius of a pivot, its core, are all linked with each other for the same
+reason. A large group of near copies draws a pivot and becomes a core, which is counted, not compared.
 """
 
 import math
@@ -18,18 +21,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.draws import DEFAULT_SEED, random_long
+from moodmill.functions.draws import DEFAULT_SEED, random_fraction
 from moodmill.llm.components import LocalComponents, connected_components, with_component
-from moodmill.llm.frames import stored
+from moodmill.llm.frames import broadcast_if_few, stored
 from moodmill.llm.tiles import compare_in_tiles
 
 CELL_ROWS = 4096
+MIN_PIVOTS = 8
 MAX_PIVOT_NUMBERS = 2**23
 NUMBERS_PER_PRODUCT = 2**21
 # Coordinates on this grid have exact dot products, so all tasks agree on who visits which cell.
 GRID = 2.0**-24
 
-PLACED_SCHEMA = "home int, cells array<int>"
+PLACE_SCHEMA = "home int, core boolean, cells array<int>"
 TALLY_SCHEMA = "node bigint, partner bigint, n_links bigint"
 
 
@@ -43,7 +47,7 @@ def vector_duplicate_groups(vectors: DataFrame, min_cosine: float = 0.95, cell_r
     number, and rows without id link with nothing and are kept. Where one id has several vectors,
     their links can count for each other. Other columns are ignored, and no rows give no rows.
 
-    One pivot is drawn per ``cell_rows`` distinct vectors, up to ``MAX_PIVOT_NUMBERS`` numbers in all.
+    About one pivot is drawn per ``cell_rows`` distinct vectors, up to ``MAX_PIVOT_NUMBERS`` numbers in all.
     Larger cells are joined in blocks, which return counts and a spanning forest instead of pairs.
     """
     if not 0 < min_cosine <= 1:
@@ -93,60 +97,94 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(length), np.flatnonzero(lengths == length)) for length in np.unique(lengths))
 
 
-def _visits(points: np.ndarray, homes: np.ndarray, pivots: np.ndarray, min_cosine: float) -> np.ndarray:
-    """Whether each point is within half a radius of the plane between its home's pivot and each other pivot."""
-    reach = math.sqrt(2 - 2 * min_cosine) / 2 + 2 * GRID * math.sqrt(points.shape[1])
-    spans = np.sqrt((homes**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * homes @ pivots.T)
-    return (points * homes).sum(axis=1)[:, None] - points @ pivots.T <= reach * spans
+def _radius(min_cosine: float) -> float:
+    return math.sqrt(2 - 2 * min_cosine)
+
+
+def _slack(points: np.ndarray) -> float:
+    """More than rounding to the grid can change any distance."""
+    return 2 * GRID * math.sqrt(points.shape[1])
+
+
+def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.sqrt((points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1) - 2 * points @ others.T)
+
+
+def _visits(points: np.ndarray, homes: np.ndarray, pivots: np.ndarray, reach: float | np.ndarray) -> np.ndarray:
+    """Whether each point is within reach of the plane between its home's pivot and each other pivot."""
+    leads = (points * homes).sum(axis=1)[:, None] - points @ pivots.T
+    return leads <= (reach + _slack(points)) * _distances(homes, pivots)
 
 
-def _draw_pivots(distinct: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
-    """Pivots by vector length. A length too rare to get any has a single cell."""
+def _spaced(points: np.ndarray, spacing: float) -> np.ndarray:
+    """The points that have no earlier one within ``spacing``."""
+    step, alone = max(1, NUMBERS_PER_PRODUCT // len(points)), []
+    for start in range(0, len(points), step):
+        near = _distances(points[start : start + step], points[: start + step]) <= spacing + _slack(points)
+        alone.append(~np.tril(near, start - 1).any(axis=1))
+    return points[np.concatenate(alone)]
+
+
+def _draw_pivots(distinct: DataFrame, radius: float, cell_rows: int) -> dict[int, np.ndarray]:
+    """Pivots by vector length, so far apart that no two cores link. A length too rare to get any has a single cell."""
     count, longest = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    wanted = min(math.ceil(count / cell_rows), MAX_PIVOT_NUMBERS // (longest or 1))
-    chosen = distinct.select("node").orderBy(random_long("pivot", DEFAULT_SEED, "node")).limit(wanted)
-    drawn = distinct.join(F.broadcast(chosen), "node", "left_semi").limit(wanted).toArrow().sort_by("node")["vector"]
-    return {length: _on_grid(_matrix(drawn.take(rows))) for length, rows in _by_length(drawn)}
+    most = MAX_PIVOT_NUMBERS // (longest or 1)
+    is_drawn = random_fraction("pivot", DEFAULT_SEED, "node") * count < min(most, max(MIN_PIVOTS, count / cell_rows))
+    drawn = distinct.where(is_drawn).limit(most).toArrow().sort_by("node")["vector"]
+    return {length: _spaced(_on_grid(_matrix(drawn.take(rows))), 2 * radius) for length, rows in _by_length(drawn)}
+
+
+def _place(pivots: dict[int, np.ndarray], radius: float, vectors: pa.Array) -> pa.Array:
+    """Each vector's ``PLACE_SCHEMA``. A core meets no visitors at home, so it goes a whole radius to meet them."""
+    homes, in_core, cells = np.zeros(len(vectors), np.int32), np.zeros(len(vectors), bool), [[0]] * len(vectors)
+    for length, rows in _by_length(vectors):
+        if (own := pivots.get(length)) is not None:
+            for part in np.array_split(rows, min(len(rows), 1 + len(rows) * len(own) // NUMBERS_PER_PRODUCT)):
+                points = _on_grid(_matrix(vectors.take(part)))
+                homes[part] = (points @ own.T).argmax(axis=1)
+                in_core[part] = np.linalg.norm(points - own[homes[part]], axis=1) < radius / 2 - _slack(points)
+                reach = np.where(in_core[part], radius, radius / 2)[:, None]
+                for row, visited in zip(part, _visits(points, own[homes[part]], own, reach)):
+                    cells[row] = np.flatnonzero(visited).tolist()
+    places = {"home": homes, "core": in_core, "cells": pa.array(cells, pa.list_(pa.int32()))}
+    return pa.record_batch(places).to_struct_array()
 
 
 def _join_cells(distinct: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
-    pivots = distinct.sparkSession.sparkContext.broadcast(_draw_pivots(distinct, cell_rows))
+    radius = _radius(min_cosine)
+    pivots = distinct.sparkSession.sparkContext.broadcast(_draw_pivots(distinct, radius, cell_rows))
 
-    @F.arrow_udf(PLACED_SCHEMA)
+    @F.arrow_udf(PLACE_SCHEMA)
     def place(vectors: pa.Array) -> pa.Array:
-        homes, cells = np.zeros(len(vectors), np.int32), [[0]] * len(vectors)
-        for length, rows in _by_length(vectors):
-            if (own := pivots.value.get(length)) is not None:
-                for part in np.array_split(rows, min(len(rows), 1 + len(rows) * len(own) // NUMBERS_PER_PRODUCT)):
-                    points = _on_grid(_matrix(vectors.take(part)))
-                    homes[part] = (points @ own.T).argmax(axis=1)
-                    for row, visited in zip(part, _visits(points, own[homes[part]], own, min_cosine)):
-                        cells[row] = np.flatnonzero(visited).tolist()
-        return pa.StructArray.from_arrays([homes, pa.array(cells, pa.list_(pa.int32()))], ["home", "cells"])
-
-    placed = stored(distinct.withColumn("place", place("vector")).select(*distinct.columns, "place.*"), "placed")
-    members = placed.withColumn("pivot", F.explode("cells")).select(
-        *distinct.columns,
-        "home",
-        F.struct(F.size("vector").alias("length"), "pivot").alias("cell"),
-        (F.col("pivot") == F.col("home")).alias("inner"),
-    )
+        return _place(pivots.value, radius, vectors)
+
+    placed = distinct.withColumns({"length": F.size("vector"), "place": place("vector")})
+    placed = stored(placed.select(*distinct.columns, "length", "place.*"), "placed")
+    roles = {"cell": F.struct("length", "pivot"), "inner": (F.col("pivot") == F.col("home")) & ~F.col("core")}
+    members = placed.withColumn("pivot", F.explode("cells")).withColumns(roles).drop("cells", "length", "pivot")
     compare = partial(_tally_blocks, pivots, min_cosine)
-    return compare_in_tiles(members, "cell", F.lit(1), 2 * cell_rows, compare, TALLY_SCHEMA)
+    compared = compare_in_tiles(members, "cell", F.lit(1), 2 * cell_rows, compare, TALLY_SCHEMA)
+    return compared.union(_tally_cores(placed.where("core")))
+
+
+def _tally_cores(members: DataFrame) -> DataFrame:
+    cores = members.groupBy("length", "home").agg(F.min("node").alias("partner"), F.sum("copies").alias("total"))
+    tallied = members.join(broadcast_if_few(stored(cores, "cores")), ["length", "home"])
+    return tallied.select("node", "partner", (F.col("total") - F.col("copies")).alias("n_links"))
 
 
 def _tally_blocks(pivots: Broadcast, min_cosine: float, first: pa.Table, second: pa.Table | None) -> pa.Table:
     """For each linked member of two blocks, its links between them and a member that it is connected with."""
     members = first if second is None else pa.concat_tables([first, second])
-    nodes, copies, homes = (members[name].to_numpy() for name in ("node", "copies", "home"))
+    nodes, copies, homes, in_core = (members[name].to_numpy() for name in ("node", "copies", "home", "core"))
     cell, matrix = members["cell"][0].as_py(), _matrix(members["vector"])
     counts, components = np.zeros(len(nodes), np.int64), LocalComponents(nodes)
     for rows, columns, linked in _links(matrix, len(first), second is None, min_cosine):
-        # A pair whose ends visit each other's cells belongs to the cell with the lower number.
-        if (earlier := homes[columns] < cell["pivot"]).any():
+        # A pair that meets in the cells of both its ends belongs to the one with the lower number.
+        if (earlier := (homes[columns] < cell["pivot"]) & ~in_core[columns]).any():
             own = pivots.value[cell["length"]]
             theirs = own[homes[columns[earlier]]]
-            linked[:, earlier] &= ~_visits(_on_grid(matrix[rows]), own[homes[rows]], theirs, min_cosine)
+            linked[:, earlier] &= ~_visits(_on_grid(matrix[rows]), own[homes[rows]], theirs, _radius(min_cosine) / 2)
         counts[rows] += linked @ copies[columns]
         counts[columns] += copies[rows] @ linked
         components.link_matrix(rows, columns, linked)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from moodmill.llm import queries, queries_sql
+from moodmill.llm import queries, queries_sql, vector_duplicates
 from moodmill.llm.vector_duplicates import vector_duplicate_groups
 from tests.comparing import assert_matches_sql, bag
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
@@ -23,7 +23,7 @@ def clustered(dimensions):
     return draw.permutation(vectors)
 
 
-@pytest.mark.parametrize(("dimensions", "cell_rows"), [(2, 20), (5, 12), (64, 40), (5, 4096)])
+@pytest.mark.parametrize(("dimensions", "cell_rows"), [(2, 20), (3, 30), (5, 12), (64, 40), (5, 4096)])
 def test_links_equal_those_of_comparing_all_pairs(spark, dimensions, cell_rows):
     vectors = clustered(dimensions)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -33,6 +33,21 @@ def test_links_equal_those_of_comparing_all_pairs(spark, dimensions, cell_rows):
     assert bag(groups) == {(row, linked[row].sum(), first[row], first[row] == row): 1 for row in first}
 
 
+def test_a_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
+    compared, compare = [], vector_duplicates.compare_in_tiles
+
+    def recorded(members, *arguments):
+        compared.extend(members.where("inner").select("node").collect())
+        return compare(members, *arguments)
+
+    monkeypatch.setattr(vector_duplicates, "compare_in_tiles", recorded)
+    vectors = np.random.default_rng(1).normal(size=(900, 32))
+    vectors[:300] = vectors[0] + vectors[:300] / 50
+    groups = vector_duplicate_groups(spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA), cell_rows=30)
+    assert bag(groups.where("n_links > 0").select("n_links", "component_id")) == {(299, 0): 300}
+    assert min(compared).node == 300
+
+
 def test_the_query_matches_its_sql(spark, tmp_path):
     rows = [*enumerate(clustered(8).tolist()), (-1, None), (-2, [0.0] * 8), (-3, [math.nan] * 8), (-4, [None] * 8)]
     spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
