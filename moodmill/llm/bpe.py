@@ -19,6 +19,7 @@ from moodmill.llm.chunks import ChunkedEncoder, WordSplitter, require_chunkable
 from moodmill.llm.workers import PerWorker, prefer_small_batches
 
 ID_TYPE = np.dtype("<u4")
+KNOWN_CHUNKS = 300_000
 
 # Byte-level vocabularies spell these bytes as themselves, and all others as the code points from 256 on.
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -28,7 +29,7 @@ class TextEncoder(ChunkedEncoder):
     """Encodes by backtracking. The file's own normaliser and word splitter run first; its merge model is not used."""
 
     def __init__(self, vocabulary_json: str):
-        super().__init__(vocabulary_json, ID_TYPE)
+        super().__init__(vocabulary_json, ID_TYPE, KNOWN_CHUNKS)
         model = json.loads(vocabulary_json)["model"]
         if model["type"] != "BPE" or any(map(model.get, ("continuing_subword_prefix", "ignore_merges", "dropout"))):
             raise ValueError("only plain byte-pair encodings are supported")

@@ -18,8 +18,6 @@ from tokenizers import Tokenizer
 
 from moodmill.llm.workers import Memo, forget_newest, utf8_texts
 
-KNOWN_CHUNKS = 600_000
-
 # What a byte can be, as bits. The bytes 0xC2 and 0xE1 to 0xE3 can begin white space in UTF-8.
 SPACE, VISIBLE, LETTER, STOP = 1, 2, 4, 8
 BYTE_PATTERNS = {SPACE: rb"[ \t\r\n]", VISIBLE: rb"[^\x00-\x20\xc2\xe1-\xe3]", LETTER: rb"[A-Za-z]", STOP: rb"[.,;:!?]"}
@@ -32,11 +30,12 @@ PROBE_TEXT = "It's  a\n\n b \t c,d.\ne?! 12\n\nf\r\n345 e\u0301. \u0301 \u00a0 
 
 
 class ChunkedEncoder(ABC):
-    """Encodes batches of texts to ids packed as ``id_type``, given a way to encode a chunk."""
+    """Encodes batches of texts to ids packed as ``id_type``, remembering those of up to ``known_chunks`` chunks."""
 
-    def __init__(self, vocabulary_json: str, id_type: np.dtype):
+    def __init__(self, vocabulary_json: str, id_type: np.dtype, known_chunks: int):
         added = json.loads(vocabulary_json)["added_tokens"]
         self.id_type = id_type
+        self.known_chunks = known_chunks
         self._added = {token["content"].encode(): np.array(token["id"], id_type).tobytes() for token in added}
         self._added_pattern = re.compile(b"|".join(map(re.escape, sorted(self._added, reverse=True))) or b"(?!)")
         self._known: dict[bytes, bytes] = {}
@@ -57,7 +56,7 @@ class ChunkedEncoder(ABC):
             packed[place] = ids
             if len(distinct[place]) <= Memo.LONGEST_KEY:
                 known[distinct[place]] = ids
-        forget_newest(known, KNOWN_CHUNKS)
+        forget_newest(known, self.known_chunks)
         by_text = pa.LargeListArray.from_arrays(text_ends, pa.array(packed, pa.large_binary()).take(chunks.indices))
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
 

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from moodmill.llm.chunks import ChunkedEncoder
 
+KNOWN_CHUNKS = 600_000
 CHUNKS_PER_CALL = 128
 
 
@@ -19,7 +20,7 @@ class LibraryEncoder(ChunkedEncoder):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         is_narrow = max(self._tokenizer.get_vocab().values()) < 2**16
-        super().__init__(vocabulary_json, np.dtype("<u2" if is_narrow else "<u4"))
+        super().__init__(vocabulary_json, np.dtype("<u2" if is_narrow else "<u4"), KNOWN_CHUNKS)
 
     def encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
         """Many chunks go into one call, and the library says which of them each token came from."""

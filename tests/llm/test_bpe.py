@@ -53,9 +53,9 @@ def digests(rows):
 
 
 @pytest.mark.parametrize("kind", [TextEncoder, LibraryEncoder])
-def test_ids_are_those_of_the_library_for_whole_texts(vocabulary, monkeypatch, kind):
-    monkeypatch.setattr(chunks, "KNOWN_CHUNKS", 5000)
+def test_ids_are_those_of_the_library_for_whole_texts(vocabulary, kind):
     encoder, texts = kind(vocabulary), hard_texts()
+    encoder.known_chunks = 5000
     for batch in (texts, texts[100:2000], [""], [" "], []):
         encoded = encoder.encode(pa.array(batch, pa.string())).to_pylist()
         for text, ids, expected in zip(batch, encoded, library_ids(vocabulary, batch), strict=True):
