@@ -4,11 +4,9 @@ Each function runs its stream on a schedule and returns the table. The table and
 progress share the folder ``output``, so calling it again with that folder resumes the stream.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,18 +133,11 @@ def track_text_predictions(feed: DataFrame, scorer: TextScorer, output: str, sch
         )
         return _predict(texts, scorer)
 
-    lines = feed.select("line_id", "received_at", "line_text")
-    first_deliveries = lines.mapInArrow(_drop_local_copies, lines.schema).dropDuplicates(["line_id"])
+    first_deliveries = feed.select("line_id", "received_at", "line_text").dropDuplicates(["line_id"])
     with session_settings(feed.sparkSession, STATE_ON_DISK):
         return _track(first_deliveries, summarise, TEXT_PREDICTIONS, output, schedule)
 
 
-def _drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication combines nothing before its shuffle; this keeps a flood of one line out of it."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
-
-
 def _predict(posts: DataFrame, scorer: TextScorer) -> DataFrame:
     if len(scorer.names) != 1:
         raise ValueError(f"a monitor follows one model, not {scorer.names}")
