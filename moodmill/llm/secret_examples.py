@@ -93,7 +93,9 @@ class _Inventor:
         return f"postgres://{self._prose(1, 1)}:", value, f"@{self._prose(1, 1)}.invalid/db"
 
     def _cloud_key_id(self) -> str:
-        return self._random.choice(KEY_PREFIXES[:2]) + self._characters(string.ascii_uppercase + "234567", 16, 16)
+        # The few such ids without a digit look most like shouted words, so they get more than their share.
+        alphabet = string.ascii_uppercase + self._random.choice(("234567", "234567", ""))
+        return self._random.choice(KEY_PREFIXES[:2]) + self._characters(alphabet, 16, 16)
 
     def _service_key(self) -> str:
         return self._random.choice(KEY_PREFIXES) + self._characters(BASE62, 20, 60)
