@@ -13,6 +13,7 @@ DICTIONARY_WORD_LENGTHS = range(12, 3, -1)
 CREDENTIAL_NAMES = "pass|pwd|secret|token|key|credential|auth|bearer"
 HARMLESS_NAMES = re.compile(r"\b(sha\d*|md5|hash|checksum|digest|commit|revision|etag|uuid|id|public|order|trace)\b")
 PLACEHOLDER_WORDS = re.compile(r"example|sample|dummy|placeholder|your|changeme|redacted|xxxx|\*{4}|[$<{%(\[]\W?\w+")
+AFTER_USER_NAME = re.compile(r"(?:://|-u |--user )[^\s/]*:$")
 SAMPLE_PATHS = re.compile(r"test|example|sample|fixture|docs?\b|readme|lock")
 SETTINGS_PATHS = re.compile(r"\.env|conf|settings|credential|secret|deploy|\.ya?ml|\.ini|\.properties")
 
@@ -22,18 +23,28 @@ KEY_PREFIXES = (
     *("hf_", "npm_", "rk_live_", "sk_live_", "sk-", "xoxb-", "xoxp-"),
 )
 
+SETTING = rf"(?i:{CREDENTIAL_NAMES})[\w-]{{0,24}}+"
+ASSIGNED = rf"""{SETTING}["']?[ \t]*+[:=]>?[ \t]*+["']?(?:Bearer |Basic )?+"""
+# Between quotes, commas and semicolons belong to the value.
+VALUE = r"""(?<=")[^\s"]{6,}+(?=")|(?<=')[^\s']{6,}+(?=')|[^\s"',;]{6,}+"""
+
+# The lines of an armoured key may be parted by escapes, as in JSON, and may follow header lines.
+LINE_BREAKS = r"(?:\s|\\[rn])++"
+HEADER_LINE = rf"[\w-]++: [^\n\\]{{0,200}}+{LINE_BREAKS}"
+KEY_HEAD = rf"BEGIN [A-Z\d ]{{0,16}}PRIVATE KEY(?: BLOCK)?-----{LINE_BREAKS}(?:{HEADER_LINE})*+"
+KEY_BODY = rf"[A-Za-z0-9+/=]{{16,}}+(?:{LINE_BREAKS}[A-Za-z0-9+/=]++)*+"
+
 # Each kind of candidate: a cheap sign that the text can have one, and a pattern whose group is the value.
 # Where candidates overlap, the kind listed first wins.
 SHAPES = {
-    "private_key": (("PRIVATE KEY",), re.compile(r"PRIVATE KEY-----\s++([A-Za-z0-9+/=\s]{16,}+)")),
+    "private_key": (("PRIVATE KEY",), re.compile(f"{KEY_HEAD}({KEY_BODY})")),
     "url_password": (("://",), re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")),
-    "assignment": (
-        (":", "="),
-        re.compile(
-            rf"""(?i:{CREDENTIAL_NAMES})[\w-]{{0,24}}+["']?[ \t]*+[:=]>?[ \t]*+["']?(?:Bearer |Basic )?+"""
-            r"""([^\s"',;]{6,}+)"""
-        ),
-    ),
+    "url_parameter": (("=",), re.compile(rf"""[?&][\w-]{{0,24}}?{SETTING}=([^\s"'&#]{{6,}}+)""")),
+    "assignment": ((":", "="), re.compile(f"{ASSIGNED}({VALUE})")),
+    "option": (("--",), re.compile(rf"""--[\w-]{{0,24}}?{SETTING} (?!-)["']?({VALUE})""")),
+    "login": ((" -u ", " --user "), re.compile(rf""" -(?:u|-user) ["']?[^\s:]++:(?!//)({VALUE})""")),
+    "element": (("</",), re.compile(rf"<[\w-]{{0,24}}?{SETTING}>([^\s<]{{6,}}+)</")),
+    "statement": (("assword is ",), re.compile(rf"""assword is ["']?(?=[^\s\d]*+\d)({VALUE})""")),
     "token": (("",), re.compile(r"([\w+/-]{16,}+(?:\.[\w-]{8,}+)*+={0,2})", re.ASCII)),
 }
 
@@ -92,7 +103,7 @@ def features(before: str, value: str, after: str, path: str, dictionary: frozens
         bool(PLACEHOLDER_WORDS.match(lowered) or "example" in lowered),
         bool(SAMPLE_PATHS.search(path.lower())),
         bool(SETTINGS_PATHS.search(path.lower())),
-        bool(re.search(CREDENTIAL_NAMES, nearest) or re.search(r"://[^\s/]*:$", before)),
+        bool(re.search(CREDENTIAL_NAMES, nearest) or AFTER_USER_NAME.search(before)),
         bool(re.search(CREDENTIAL_NAMES, name)),
         bool(HARMLESS_NAMES.search(nearest) or "public" in preceding[-2:]),
         bool(PLACEHOLDER_WORDS.search(neighbours)),

@@ -22,7 +22,22 @@ BASE62 = string.ascii_letters + string.digits
 
 SECRET_SETTINGS = "password passwd DB_PASSWORD secret client_secret token access_token api_key apiKey auth".split()
 HARMLESS_SETTINGS = "sha256 md5 checksum commit revision etag uuid request_id trace order public_key digest".split()
-ASSIGNMENTS = (("{}=", ""), ('{} = "', '"'), ("{}: ", ""), ('"{}": "', '",'), ("export {}='", "'"))
+ASSIGNMENTS = (
+    ("{}=", ""),
+    ('{} = "', '"'),
+    ("{}: ", ""),
+    ('"{}": "', '",'),
+    ("export {}='", "'"),
+    ("--{} ", ""),
+    ("<{}>", "</"),
+    ("{} is ", ""),
+)
+KEY_HEADS = (
+    "-----BEGIN PRIVATE KEY-----\n",
+    "-----BEGIN PRIVATE KEY-----\\n",
+    "-----BEGIN PGP PRIVATE KEY BLOCK-----\n\n",
+    "DEK-Info: AES-128-CBC,{}\n\n",
+)
 PATHS = (".env", "config/settings.yaml", "deploy/app.ini", "src/client.py", "web", "forum", "")
 SAMPLE_PATHS = ("README.md", "docs/setup.md", "tests/test_login.py", "examples/demo.js", "package-lock.json")
 
@@ -51,9 +66,9 @@ class _Inventor:
             lambda: ("", self._service_key(), ""),
             lambda: ("", self._cloud_key_id(), ""),
             lambda: (self._random.choice(("id ", "access_key_id=")), self._cloud_key_id(), ""),
-            lambda: self._in_url(self._any(self._password, self._random_key)),
+            lambda: self._after_user(self._any(self._password, self._random_key)),
             lambda: ("Authorization: Bearer ", self._random_key(), ""),
-            lambda: ("-----BEGIN PRIVATE KEY-----\n", self._characters(BASE62 + "+/", 64, 600), "\n-----END"),
+            self._private_key,
         )
         lookalikes = (
             lambda: self._assigned(SECRET_SETTINGS, self._placeholder()),
@@ -64,7 +79,7 @@ class _Inventor:
             lambda: ("", self._identifier(3), ""),
             lambda: ("", self._foreign_word(), ""),
             lambda: ("", self._random.choice(KEY_PREFIXES) + self._placeholder(), ""),
-            lambda: self._in_url(self._placeholder()),
+            lambda: self._after_user(self._placeholder()),
         )
         before, value, after = self._any(*(secrets if is_secret else lookalikes))
         in_sample = self._random.random() < (0.15 if is_secret else 0.3)
@@ -89,8 +104,15 @@ class _Inventor:
         before, after = self._random.choice(ASSIGNMENTS)
         return before.format(self._random.choice(names)), value, after
 
-    def _in_url(self, value: str) -> Finding:
-        return f"postgres://{self._prose(1, 1)}:", value, f"@{self._prose(1, 1)}.invalid/db"
+    def _after_user(self, value: str) -> Finding:
+        user, host = self._prose(1, 1), f"{self._prose(1, 1)}.invalid"
+        places = (f"postgres://{user}:", f"@{host}/db"), (f"curl -u {user}:", f" https://{host}")
+        before, after = self._random.choice(places)
+        return before, value, after
+
+    def _private_key(self) -> Finding:
+        head = self._random.choice(KEY_HEADS).format(self._characters(HEX, 16, 32).upper())
+        return head, self._characters(BASE62 + "+/", 64, 600), "\n-----END"
 
     def _cloud_key_id(self) -> str:
         # The few such ids without a digit look most like shouted words, so they get more than their share.
@@ -106,7 +128,7 @@ class _Inventor:
 
     def _password(self) -> str:
         return self._any(
-            lambda: self._characters(BASE62, 1, 1) + self._characters(BASE62 + "!#&*?", 7, 19),
+            lambda: self._characters(BASE62, 1, 1) + self._characters(BASE62 + "!#&*?,;", 7, 19),
             lambda: self._prose(1, 1).title() + self._characters(string.digits, 2, 4) + self._characters("!#?", 0, 1),
         )
 
