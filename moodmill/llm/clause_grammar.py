@@ -21,15 +21,17 @@ class Role(IntEnum):
     INTENT = auto()
     TARGET = auto()
     NEGATION = auto()
+    SPEAKER = auto()
     REPORT = auto()
     QUOTE = auto()
+    CONTRAST = auto()
     CLAUSE_END = auto()
     SENTENCE_END = auto()
     AIMED_INSULT = auto()
     MATCH = auto()
 
 
-ENDS = (Role.CLAUSE_END, Role.SENTENCE_END)
+ENDS = (Role.CONTRAST, Role.CLAUSE_END, Role.SENTENCE_END)
 # How many further tokens of its clause a target, an intent or a negation bears on.
 REACH = 4
 
@@ -84,11 +86,19 @@ def _negation(reach: int, role: Role) -> Arc:
 
 
 def _reported_speech(state: str, role: Role) -> Arc:
-    """What follows a verb of saying is someone else's, up to a closing quote or the end of the sentence."""
-    if role == Role.SENTENCE_END or (state, role) == ("quoting", Role.QUOTE):
-        return "own", role, ()
-    moves = {("own", Role.REPORT): "reporting", ("reporting", Role.QUOTE): "quoting"}
-    return moves.get((state, role), state), role, ("reported",) * (state != "own" and role == Role.MATCH)
+    """What follows a verb of saying is someone else's, up to a closing quote, a "but" or the end of the sentence.
+
+    Writers who cite themselves report nothing: "I said you are an idiot".
+    """
+    if state == "quoting":
+        following = "own" if role == Role.QUOTE else state
+    elif state == "reporting":
+        following = {Role.QUOTE: "quoting", Role.CONTRAST: "own", Role.SENTENCE_END: "own"}.get(role, state)
+    elif role == Role.SPEAKER:
+        following = "speaking"
+    else:
+        following = "reporting" if (state, role) == ("own", Role.REPORT) else "own"
+    return following, role, ("reported",) * (state in ("reporting", "quoting") and role == Role.MATCH)
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:

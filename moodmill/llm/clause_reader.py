@@ -1,6 +1,7 @@
 """Reading texts with the grammar of abusive clauses."""
 
 import re
+import unicodedata
 from collections.abc import Mapping
 
 from moodmill.llm.clause_grammar import Role, abuse_grammar
@@ -23,11 +24,13 @@ ROLE_WORDS = {
     Role.NEGATION: """
         not no never nobody neither nor isn't aren't wasn't weren't don't doesn't didn't won't wouldn't ain't
         nicht kein keine nie niemals pas jamais nunca jamás""",
+    Role.SPEAKER: "i we i've we've ich wir je j'ai yo",
     Role.REPORT: """
         said says told wrote writes called calls shouted yelled claimed quoted posted tweeted
         sagte sagt schrieb nannte dit disait écrit dijo dice escribió llamó""",
     Role.QUOTE: '" “ ” „ « »',
-    Role.CLAUSE_END: ", ; : but however aber sondern mais pero sino",
+    Role.CONTRAST: "but however aber sondern mais pero sino",
+    Role.CLAUSE_END: ", ; :",
     Role.SENTENCE_END: ". ! ?",
 }
 
@@ -35,6 +38,28 @@ ROLE_WORDS = {
 FIRST_INSULT = 128
 STRENGTH_STEPS = 127
 
+# The soft hyphen and the characters of zero width, which can hide within a word.
+INVISIBLE = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]")
+STRETCHED = re.compile(r"(.)\1{2,}")
+
+# A quote that is not closed within so many tokens is taken for a stray one, and ends with its sentence.
+QUOTATION_TOKENS = 200
+
+
+def _one_of(*roles: Role) -> bytes:
+    return b"[%s]" % re.escape(bytes(roles))
+
+
+def _other_than(role: Role) -> bytes:
+    return b"[^%s]" % re.escape(bytes([role]))
+
+
+# Patterns over tokens. A sentence goes on through a quotation, whatever that holds.
+QUOTATION = _one_of(Role.QUOTE) + _other_than(Role.QUOTE) + b"{0,%d}+" % QUOTATION_TOKENS + _one_of(Role.QUOTE)
+SUBJECT = _one_of(Role.WORD, Role.TARGET, Role.SPEAKER) + b"{0,2}"
+ATTRIBUTED = re.compile(b"(%s)(%s?%s%s)?" % (QUOTATION, _one_of(Role.CLAUSE_END), SUBJECT, _one_of(Role.REPORT)))
+SENTENCE = re.compile(b"(?:%s|%s)++" % (QUOTATION, _other_than(Role.SENTENCE_END)))
+
 
 class ClauseReader:
     """Finds the grammar's matches in texts, given the strength from 0 to 1 of insulting words and word stems."""
@@ -42,9 +67,9 @@ class ClauseReader:
     def __init__(self, words: Mapping[str, float], stems: Mapping[str, float]):
         self.grammar = abuse_grammar()
         roles = {word: int(role) for role, listed in ROLE_WORDS.items() for word in listed.split()}
-        self._codes = {word: _insult_code(strength) for word, strength in words.items()} | roles
-        self._stems = {stem: _insult_code(strength) for stem, strength in stems.items()}
-        self._stem_lengths = sorted({len(stem) for stem in stems}, reverse=True)
+        self._codes = {_plain(word): _insult_code(strength) for word, strength in words.items()} | roles
+        self._stems = {_plain(stem): _insult_code(strength) for stem, strength in stems.items()}
+        self._stem_lengths = sorted({len(stem) for stem in self._stems}, reverse=True)
         marks = "".join(word for word in roles if len(word) == 1 and not word.isalpha())
         self._tokens = re.compile(f"{TERM}|[{re.escape(marks)}]")
         self._trigger = re.compile(b"[%c%c-\xff]" % (Role.HARM, FIRST_INSULT))
@@ -54,12 +79,13 @@ class ClauseReader:
         """The text's number of words, and for each of the grammar's readings the summed strength of its matches.
 
         Only sentences with an insult or a word of harm are run through the grammar; no other can match.
+        A "Kim said" that follows its quotation is read before it.
         """
         chunks = text.replace(b"\n", b" . ").split()
         coded = b"".join(map(self._chunks.__getitem__, chunks))
         totals = [0.0] * len(self.grammar.readings)
         if self._trigger.search(coded):
-            for sentence in filter(self._trigger.search, coded.split(bytes([Role.SENTENCE_END]))):
+            for sentence in filter(self._trigger.search, SENTENCE.findall(ATTRIBUTED.sub(rb"\2\1", coded))):
                 state = 0
                 for code in sentence:
                     state, reading = self.grammar.arcs[state][code if code < FIRST_INSULT else Role.INSULT]
@@ -68,7 +94,7 @@ class ClauseReader:
         return len(chunks) - text.count(b"\n"), totals
 
     def _code_chunk(self, chunk: bytes) -> bytes:
-        return bytes(map(self._code, self._tokens.findall(chunk.decode(errors="replace").lower().replace("’", "'"))))
+        return bytes(map(self._code, self._tokens.findall(_plain(chunk.decode(errors="replace")))))
 
     def _code(self, token: str) -> int:
         if token in self._codes:
@@ -76,8 +102,17 @@ class ClauseReader:
         for length in self._stem_lengths:
             if token[:length] in self._stems:
                 return self._stems[token[:length]]
+        if STRETCHED.search(token):
+            return self._code(STRETCHED.sub(r"\1", token)) or self._code(STRETCHED.sub(r"\1\1", token))
         return Role.WORD
 
 
+def _plain(text: str) -> str:
+    """Lower case, without the wide, styled or invisible characters that disguise a word."""
+    if not text.isascii():
+        text = INVISIBLE.sub("", unicodedata.normalize("NFKC", text)).replace("’", "'")
+    return text.lower()
+
+
 def _insult_code(strength: float) -> int:
     return FIRST_INSULT + round(strength * STRENGTH_STEPS)
