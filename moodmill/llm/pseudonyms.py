@@ -4,8 +4,10 @@ A value is found by its shape, validated, and permuted under a key among the val
 kind: a card number stays a card number with a right check digit, and a date stays a date.
 Separators and length are kept. Equal values get equal pseudonyms in all documents, however they
 are punctuated, without a lookup table or a shuffle. Whoever has the key can restore the originals.
+A date in a layout that not every day fits, such as 3/7/1984, is linked only within that layout.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +23,9 @@ Permutation = Callable[[Column, Column], Column]
 # The 73,049 days of the years 1900 to 2099, as a product of two radices.
 FIRST_DAY = "1900-01-01"
 DAY_RADICES = (17, 4297)
+MONTHS = 12
+# Over a fifth of all days fit any layout, so a walk of this length ends on one but for odds of 1e-27.
+DATE_WALK_STEPS = 256
 
 # US social security numbers have an area of 1 to 899 but not 666, a group from 1 and a serial from 1.
 SSN_RADICES = (898, 99, 9999)
@@ -114,14 +119,41 @@ def _ipv4(value: Column, permute: Permutation) -> Column:
 
 
 def _date(value: Column, permute: Permutation) -> Column:
-    """Dates with dots have the day first, and dates with slashes the month."""
-    iso = F.regexp_replace(F.regexp_replace(value, r"(..)\.(..)\.(....)", "$3-$2-$1"), "(..)/(..)/(....)", "$3-$1-$2")
-    layout = F.when(value.contains("."), "$3.$2.$1").when(value.contains("/"), "$2/$3/$1").otherwise("$0")
+    """Unless the year leads, dates with dots have the day first, and those with slashes the month if it can be one."""
+    numbers, year_first = _parts(value, "[0-9]+"), value.rlike("^[0-9]{4}")
+    told_by_day = ~year_first & value.contains("/") & (numbers[0].cast("int") > MONTHS)
+    order = F.when(year_first, "ymd").when(value.contains(".") | told_by_day, "dmy").otherwise("mdy")
+    year, month, day = (numbers[F.instr(order, letter) - 1] for letter in "ymd")
+    layout = F.struct(
+        F.pow(10, F.length(month)).alias("months_below"),
+        F.pow(10, F.length(day)).alias("days_below"),
+        F.when(told_by_day, MONTHS).otherwise(0).alias("days_above"),
+    )
+
+    def written(new: Column) -> Column:
+        def number(letter: Column, old: Column) -> Column:
+            chosen = F.when(letter == "y", F.year(new)).when(letter == "m", F.month(new)).otherwise(F.day(new))
+            return F.lpad(chosen.cast("string"), F.length(old), "0")
+
+        return _refilled(value, "[0-9]+", F.zip_with(_parts(order, "."), numbers, number))
+
+    date = F.concat_ws("-", year, month, day).try_cast("date")
+    in_range = F.datediff(date, F.lit(FIRST_DAY)).between(0, math.prod(DAY_RADICES) - 1)
+    return F.when(in_range, let(let(layout, partial(_walked_date, date, permute)), written))
+
+
+def _walked_date(start: Column, permute: Permutation, layout: Column) -> Column:
+    """Cycle walking (Black and Rogaway, 2002): permute the date again until it can be written in the same layout."""
     first, (periods, days) = F.lit(FIRST_DAY).cast("date"), DAY_RADICES
-    day = F.datediff(iso.try_cast("date"), first)
-    moved = permute(F.array(F.floor(day / days), day % days), F.lit([periods, days]))
-    new_iso = let(moved, lambda new: F.date_add(first, new[0] * days + new[1]).cast("string"))
-    return F.when(day.between(0, periods * days - 1), F.regexp_replace(new_iso, F.lit("(....)-(..)-(..)"), layout))
+
+    def step(date: Column, number: Column) -> Column:
+        day_fits = (F.day(date) > layout["days_above"]) & (F.day(date) < layout["days_below"])
+        arrived = (number > 1) & day_fits & (F.month(date) < layout["months_below"])
+        offset = F.datediff(date, first)
+        moved = permute(F.array(F.floor(offset / days), offset % days), F.lit([periods, days]))
+        return F.when(arrived, date).otherwise(let(moved, lambda new: F.date_add(first, new[0] * days + new[1])))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(DATE_WALK_STEPS)), start, step)
 
 
 def _phone(value: Column, permute: Permutation) -> Column:
@@ -162,7 +194,7 @@ NUMBERS = (
     Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)", _iban),
     Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
-    Kind("date", r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
+    Kind("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}", _date),
     Kind("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
     Kind("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}", _phone),
 )

@@ -34,7 +34,9 @@ def passes_mod_97(value):
 
 
 def is_date(value):
-    layout = "%d.%m.%Y" if "." in value else "%m/%d/%Y" if "/" in value else "%Y-%m-%d"
+    lead = int(re.match(r"\d+", value)[0])
+    slashed = "%Y/%m/%d" if lead > 31 else "%d/%m/%Y" if lead > 12 else "%m/%d/%Y"
+    layout = "%d.%m.%Y" if "." in value else slashed if "/" in value else "%Y-%m-%d"
     return 1900 <= datetime.strptime(value, layout).year <= 2099
 
 
@@ -93,6 +95,16 @@ def test_pseudonyms_are_valid_values_of_the_same_shape_that_the_key_restores(spa
     assert sum(row.text == row.restored for row in rows) <= 1
 
 
+def test_unpadded_and_day_first_dates_keep_their_layout_and_are_restored(spark):
+    days = [date(1984, 1, 1) + timedelta(offset) for offset in range(366)]
+    layouts = "{0:%d/%m/%Y}", "{0:%Y/%m/%d}", "{0.month}/{0.day}/{0.year}", "{0.day}.{0.month}.{0.year}"
+    values = sorted({layout.format(day) for day in days for layout in layouts})
+    rows = rewrite(spark, values)
+    assert [row.restored for row in rows] == values
+    assert all(is_date(row.text) and shape(row.text) == shape(row.restored) for row in rows)
+    assert sum(row.text == row.restored for row in rows) <= 1
+
+
 def test_equal_values_stay_linked_however_they_are_written(spark):
     texts = ["4111111111111111", "4111-1111-1111-1111", "+1 (202) 555-0143", "202.555.0143", "1984-03-09", "09.03.1984"]
     card, dashed, phone, dotted, iso, german = (re.sub(r"\D", "", row.text) for row in rewrite(spark, texts))
@@ -102,6 +114,7 @@ def test_equal_values_stay_linked_however_they_are_written(spark):
 
 def test_lookalikes_are_left_alone(spark):
     texts = ["4111111111111112", "2023-02-29", "666-12-3456", "1.2.3.256", "1.2.3.4.5", "x4111111111111111", "a@b"]
+    texts += ["13/13/1984", "31/4/1984", "0.7.1984", "1.2.3000", "1984/2/30"]
     assert [(row.text, row.replacements) for row in rewrite(spark, texts)] == [(text, []) for text in texts]
 
 
