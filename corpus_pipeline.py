@@ -13,6 +13,7 @@ from moodmill.llm.quality import drop_low_quality, learn_quality_rules
 from moodmill.llm.queries import MIX_BUDGET, encoded_with_digests, standard_mix, starter_secret_model
 from moodmill.llm.secret_scan import redact_secrets
 from moodmill.llm.tables import read_documents, read_labels
+from moodmill.sources import folders
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As ``run``, but keeping each stage's table as ``output/<stage>``, where it appears whole or not at all.
+
+    Called again after a crash, it goes on from the last finished stage. So give other documents a new ``output``.
+    """
+    docs = read_documents(spark, sf_dir)
+    for name, stage in STAGES:
+        if not folders.exists(spark, f"{output}/{name}"):
+            folders.publish(spark, output, name, stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(f"{output}/{name}")
+    return docs
