@@ -48,6 +48,19 @@ def test_a_run_survives_losing_all_executors_between_any_two_tables(spark, small
     assert bag(corpus_pipeline.run(spark, small_dir)) == bag(outputs[-1])
 
 
+def test_a_crashed_run_goes_on_from_its_last_finished_stage(spark, tiny_dir, tmp_path, monkeypatch):
+    def stage(condition):
+        return lambda spark, docs, data_dir: docs.where(condition)
+
+    crash = stage("raise_error('crash') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("long", stage("n_chars > 500")), ("english", crash)])
+    with pytest.raises(Exception, match="crash"):
+        corpus_pipeline.run_into(spark, tiny_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("long", crash), ("english", stage("lang = 'en'"))])
+    expected = bag(read_documents(spark, tiny_dir).where("n_chars > 500 AND lang = 'en'"))
+    assert expected and bag(corpus_pipeline.run_into(spark, tiny_dir, str(tmp_path))) == expected
+
+
 @pytest.mark.parametrize("corpus", ["odd_docs", "no_docs"])
 def test_every_stage_takes_odd_rows_and_none(spark, odd_labels, tmp_path, request, corpus):
     docs = request.getfixturevalue(corpus)
