@@ -14,7 +14,7 @@ from moodmill.operators.scoring import TextScorer, with_probability
 from moodmill.plans.catalog import ready_made_queries
 from moodmill.sources import folders, spark_ml, spark_ml_export
 from moodmill.sources.corpora import read_review_tree, read_sentence_files, read_tweet_files
-from moodmill.sources.daily_logs import DailyLogStore, on_days
+from moodmill.sources.daily_logs import DailyLogStore
 from moodmill.sources.labelled_sets import read_labelled_set, read_labelled_sets
 from moodmill.sources.model_store import WORD_VECTORS, ModelReleases, ModelStore
 from moodmill.sources.prediction_logs import PredictionLogs, read_hand_labels, read_spark_default_log
@@ -134,8 +134,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Merge days of the logs into a Parquet store. A day that is there already is replaced for the chosen models."""
-    log = PredictionLogs(spark, args.logs).read(args.names)
-    DailyLogStore(spark, args.store).merge(on_days(log, args.day) if args.day else log, args.names)
+    logs = PredictionLogs(spark, args.logs)
+    log = logs.read_days(args.names, args.day) if args.day else logs.read(args.names)
+    DailyLogStore(spark, args.store).merge(log, args.names)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:

@@ -18,6 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
+def as_glob(path: str) -> str:
+    """The glob pattern that matches this path and no other."""
+    return re.sub(r"([][{}*?\\])", r"\\\1", path)
+
+
+def any_starts_with(spark: SparkSession, prefix: str) -> bool:
+    """Whether the folder that ``prefix`` lies in has a path that starts with it."""
+    file_system, pattern = _resolve(spark, f"{as_glob(prefix)}*")
+    return bool(file_system.globStatus(pattern))
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail if any of the paths is taken, so that a job stops before it spends time."""
     taken = [path for path in paths if exists(spark, path)]

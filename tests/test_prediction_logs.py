@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +39,29 @@ def logs(spark, log, tmp_path):
     return logs
 
 
+def test_reading_a_day_opens_no_batch_of_another_day(spark, tmp_path):
+    row = spark.createDataFrame([("svc", NOON, "a post", 1.0)], SCHEMAS["prediction_log"])
+    logs, last_moment = PredictionLogs(spark, str(tmp_path)), NOON + timedelta(hours=12, microseconds=-1)
+    logs.append("svc", row, "mixed")
+    logs.append("svc", row, "feed-10", last_moment)
+    logs.append("svc", row, "feed-1", NOON + timedelta(hours=12))
+    day = logs.read_days(["svc"], ["2024-03-01"])
+    assert day.count() == 2 and logs.read(["svc"]).count() == 3
+    assert {file.split("/")[-2] for file in day.inputFiles()} == {"mixed", "feed-10@2024-03-01"}
+    assert logs.read_days(["svc"], ["2024-03-02"]).count() == 1
+    with pytest.raises(FileNotFoundError):
+        logs.read_days(["logreg"], ["2024-03-01"])
+
+
+def test_a_batch_that_is_replayed_on_a_later_day_is_logged_once(spark, tmp_path):
+    row = spark.createDataFrame([("svc", None, "a post", 1.0)], SCHEMAS["prediction_log"])
+    logs = PredictionLogs(spark, str(tmp_path))
+    logs.append("svc", row, "feed-1", NOON)
+    logs.append("svc", row, "feed-1", NOON + timedelta(days=1))
+    assert logs.read(["svc"]).count() == 1
+    assert logs.read_days(["svc"], ["2024-03-02"]).isEmpty()
+
+
 def test_log_lines_hold_time_with_offset_text_and_prediction(spark, tmp_path):
     row = spark.createDataFrame([("svc", NOON.replace(microsecond=123999), 'a "b", c', 1.0)], SCHEMAS["prediction_log"])
     logs = PredictionLogs(spark, str(tmp_path))

@@ -155,8 +155,11 @@ def test_a_timed_run_ends_by_itself_and_the_next_one_resumes(spark, logreg_score
     assert not spark.streams.active
 
 
-def test_a_stream_whose_progress_is_gone_does_not_mistake_new_batches_for_old(spark, logreg_scorer, inbox, tmp_path):
-    (tmp_path / "logs/logreg/feed-00000000").mkdir(parents=True)
+@pytest.mark.parametrize("batch", ["feed-00000000", "feed-00000000@2024-03-01"])
+def test_a_stream_whose_progress_is_gone_does_not_mistake_new_batches_for_old(
+    spark, logreg_scorer, inbox, tmp_path, batch
+):
+    (tmp_path / "logs/logreg" / batch).mkdir(parents=True)
     feed, logs = text_feed(spark, "text", {"path": str(inbox)}), PredictionLogs(spark, f"{tmp_path}/logs")
     with pytest.raises(FileExistsError, match="is gone"):
         start_scoring(feed, logreg_scorer, logs, CATCH_UP)
@@ -207,7 +210,7 @@ def test_a_running_stream_takes_up_a_new_release(spark, scorer, inbox, tmp_path)
         shorter = WordVectors(spark.createDataFrame([("great", [1.0])], "word string, vec array<float>"))
         releases.publish(TextScorer([], shorter, {"logreg": LinearModel(0.0, (-1.0,))}))
         deliver(inbox, "two", "a great day\n")
-        while query.isActive and not (tmp_path / "logs/logreg/feed-00000001").exists():
+        while query.isActive and not any(tmp_path.glob("logs/logreg/feed-00000001@*")):
             query.processAllAvailable()
     finally:
         query.stop()
