@@ -119,10 +119,10 @@ def test_a_batch_cut_off_between_two_models_ends_up_once_in_every_log(
     spark, batched_feed, awkward_dir, scorer, tmp_path
 ):
     class FailingLogs(PredictionLogs):
-        def append(self, model, rows, batch_name):
+        def append(self, model, rows, batch_name, logged_at=None):
             if model == "svc" and batch_name.endswith("1"):
                 rows = rows.withColumn("prediction", F.expr("if(line_id > 50, raise_error('power cut'), prediction)"))
-            super().append(model, rows, batch_name)
+            super().append(model, rows, batch_name, logged_at)
 
     feed, log_root = batched_feed("stream_lines"), tmp_path / "logs"
     with pytest.raises(StreamingQueryException, match="power cut"):
