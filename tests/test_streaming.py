@@ -185,8 +185,8 @@ def test_a_post_between_the_last_batch_and_the_deadline_is_logged(
 ):
     append = PredictionLogs.append
 
-    def append_and_deliver(self, model, rows, batch_name):
-        append(self, model, rows, batch_name)
+    def append_and_deliver(self, model, rows, batch_name, logged_at=None):
+        append(self, model, rows, batch_name, logged_at)
         if batch_name.endswith("-00000000"):
             deliver(inbox, "two", "late\n")
 
