@@ -238,3 +238,15 @@ def test_durations():
     for text in ("5", "soon", "5 fortnights", "-1 s"):
         with pytest.raises(ValueError, match="not a duration"):
             parse_duration(text)
+
+
+def test_a_resumed_streams_large_log_is_compacted_by_several_tasks(spark, logreg_scorer, inbox, tmp_path, monkeypatch):
+    posts = [f"post {number}" for number in range(80)]
+    feed, logs = text_feed(spark, "text", {"path": str(inbox)}), PredictionLogs(spark, f"{tmp_path}/logs")
+    deliver(inbox, "first", "\n".join(posts[:40]))
+    start_scoring(feed, logreg_scorer, logs, CATCH_UP).awaitTermination()
+    deliver(inbox, "second", "\n".join(posts[40:]))
+    monkeypatch.setattr("moodmill.sources.folders.size_in_bytes", lambda *_: 250 * 2**20)
+    final = live.score_and_compact(feed, logreg_scorer, logs.root, f"{tmp_path}/final", CATCH_UP)
+    assert len(list((tmp_path / "final/logreg").glob("*.csv"))) == 4
+    assert bag(final.read(["logreg"]).select("original_text")) == {(post,): 1 for post in posts}
