@@ -7,6 +7,7 @@ from typing import NoReturn
 
 from moodmill.cli import commands
 from moodmill.functions.draws import DEFAULT_SEED
+from moodmill.jobs.live import FINAL_FILE_BYTES
 from moodmill.learning.embeddings import SkipGram
 from moodmill.learning.tuning import AUC, METRICS
 from moodmill.models.classifiers import LOGREG, MODEL_NAMES
@@ -67,7 +68,6 @@ SHARED_ARGUMENTS = {
     "--partitions": {"type": _count, "help": "tasks that learn word vectors side by side (default: one per core)"},
     "--logs": {"required": True, "help": "folder with one prediction log per model"},
     "--final": {"required": True, "help": "folder for the compacted logs"},
-    "--file-bytes": {"type": _count, "help": "size of the compacted files, for large logs (default: one file)"},
     "--output": {"required": True, "help": "folder for the result"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random draws (default: %(default)s)"},
     "--data": {"required": True, "help": "folder with one <table>.parquet per table"},
@@ -133,7 +133,10 @@ def _add_scoring_commands(command: AddCommand) -> None:
     score.add_argument("--input", required=True, help="Parquet table to score")
     score.add_argument("--text-column", default="text", help="its column of raw texts (default: %(default)s)")
 
-    stream = command(commands.stream, "names", "--logs", "--final", "--file-bytes", *SCHEDULE_ARGUMENTS)
+    stream = command(commands.stream, "names", "--logs", "--final", *SCHEDULE_ARGUMENTS)
+    stream.add_argument(
+        "--file-bytes", type=_count, default=FINAL_FILE_BYTES, help="size of the compacted files (default: %(default)s)"
+    )
     models = stream.add_mutually_exclusive_group(required=True)
     models.add_argument("--models", help="folder of saved models")
     models.add_argument("--releases", help="folder of model releases; each batch uses the newest")
@@ -151,7 +154,8 @@ def _add_scoring_commands(command: AddCommand) -> None:
 
 
 def _add_log_commands(command: AddCommand) -> None:
-    command(commands.compact, "names", "--logs", "--final", "--file-bytes")
+    compact = command(commands.compact, "names", "--logs", "--final")
+    compact.add_argument("--file-bytes", type=_count, help="size of the files, for large logs (default: one file)")
 
     archive = command(commands.archive, "names", "--logs")
     archive.add_argument("--store", required=True, help="folder of the daily store")

@@ -61,6 +61,14 @@ def test_stream_defaults_and_model_choice():
         build_parser().parse_args(["stream", "bayes", *required])
 
 
+def test_a_stream_bounds_its_final_files_while_compaction_alone_makes_one():
+    parse, folders = build_parser().parse_args, "--logs l --final f".split()
+    stream = ["stream", "--source", "text", "--models", "m", *folders]
+    assert parse(stream).file_bytes == 64 * 2**20
+    assert parse([*stream, "--file-bytes", "100"]).file_bytes == 100
+    assert parse(["compact", *folders]).file_bytes is None
+
+
 def test_all_jobs_in_order(spark, tmp_path, capsys):
     tweets = "".join(f"{number},{label},{text}\n" for number, (label, text) in enumerate(labelled_texts(200)))
     (tmp_path / "tweets.csv").write_text("ItemID,Sentiment,SentimentText\n" + tweets)
