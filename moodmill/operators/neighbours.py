@@ -1,8 +1,10 @@
 """Looking up the words whose vectors lie closest to those of given words."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def nearest_words(vectors: DataFrame, sought: Sequence[str], neighbours: int) ->
 
     Cosines are compared at nine decimals, and ties go to the first word by code point. Zero vectors and
     unknown sought words are left out. The sought vectors become constants of one scan of the table,
-    and each task passes on only its best neighbours, so the table may be of any size.
+    and each task holds and passes on only its best neighbours, so the table may be of any size.
     """
     fetched = collect_bounded(vectors.where(F.col("word").isin(list(sought))), len(sought), "the sought words")
     targets = [
@@ -36,5 +38,22 @@ def nearest_words(vectors: DataFrame, sought: Sequence[str], neighbours: int) ->
         .where("norm > 0 AND neighbour != word")
         .selectExpr("word", "neighbour", f"({products}) / (length * norm) AS cosine")
     )
-    order = [F.round("cosine", COMPARED_DECIMALS).desc(), "neighbour"]
-    return top_k(cosines, ["word"], order, neighbours, "place").select("word", "place", "neighbour", "cosine")
+    # Spark ranks NaN above all numbers and Arrow below them. They agree on infinity.
+    closeness = F.nanvl(F.round("cosine", COMPARED_DECIMALS), F.lit(math.inf))
+    best = _best_of_each_task(cosines.withColumn("closeness", closeness), neighbours)
+    placed = top_k(best, ["word"], [F.desc("closeness"), "neighbour"], neighbours, "place")
+    return placed.select("word", "place", "neighbour", "cosine")
+
+
+def _best_of_each_task(pairs: DataFrame, neighbours: int) -> DataFrame:
+    """Each partition's closest pairs per word, kept up batch by batch. A window would first sort all its pairs."""
+
+    def keep_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order, best = [("word", "ascending"), ("closeness", "descending"), ("neighbour", "ascending")], []
+        for batch in batches:
+            ranked = pa.Table.from_batches([*best, batch]).combine_chunks().sort_by(order)
+            words = ranked["word"].combine_chunks().dictionary_encode().indices.to_numpy()
+            best = ranked.filter(np.arange(len(words)) - np.searchsorted(words, words) < neighbours).to_batches()
+        yield from best
+
+    return pairs.mapInArrow(keep_best, pairs.schema)

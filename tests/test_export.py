@@ -61,3 +61,15 @@ def test_neighbours_tie_by_code_point_and_skip_zero_vectors(vectors):
     found = nearest_words(vectors, ["c", "zero", "unknown"], 10).collect()
     assert found == [("c", 1, "B", 0.8), ("c", 2, "b", 0.8), ("c", 3, "a", 0.6)]
     assert nearest_words(vectors, ["unknown"], 10).isEmpty()
+
+
+def test_only_each_tasks_best_neighbours_are_sorted_even_if_all_tie(spark):
+    vectors = spark.range(30_000, numPartitions=2).selectExpr("string(id) AS word", "array(3F, 4F) AS vec")
+    nearest = nearest_words(vectors, ["0", "7"], 2)
+    found = sorted(nearest.collect())
+    assert found == [("0", 1, "1", 1.0), ("0", 2, "10", 1.0), ("7", 1, "0", 1.0), ("7", 2, "1", 1.0)]
+    step = nearest._jdf.queryExecution().executedPlan().executedPlan()
+    while step.nodeName() != "MapInArrow":
+        step = step.plan() if step.nodeName().endswith("QueryStage") else step.children().head()
+    assert "Sort" not in step.toString()
+    assert step.metrics().apply("pythonNumRowsReceived").value() == 2 * len(found)
