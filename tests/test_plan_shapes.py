@@ -99,3 +99,11 @@ def test_a_constant_score_is_counted_before_the_range_shuffle(spark):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 0.5D, sin(id)) AS score", "id % 2 AS label")
     (counted,) = curves._ranged_counts(rows, []).where("score = 0.5").collect()
     assert (counted.positives, counted.negatives) == (10_000, 10_000)
+
+
+def test_more_scores_are_summed_by_more_tasks_in_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(curves, "ROWS_PER_TASK", 200)
+    rows = spark.range(60_000).selectExpr("sin(id) AS score", "id % 2 AS label")
+    (exchange,) = [each for each in operators(plan_of(curves.roc_area(rows, [])), "Exchange") if "score#" in each]
+    assert ", 300), REPARTITION_BY_NUM" in exchange
+    assert curves._ranged_counts(rows, []).groupBy("range").count().where("count > 200").isEmpty()
