@@ -4,14 +4,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from moodmill.learning.forest import ForestSettings, fit_forest
+from moodmill.learning.forest import ForestSettings, fit_forest, fit_forest_folds
 from moodmill.learning.tuning import cross_validate
 from moodmill.models.classifiers import NODE_COLUMNS, Forest
 from moodmill.models.word_vectors import from_matrix
+from moodmill.runtime import materialize
 from moodmill.sources.spark_ml import read_forest
 from tests.comparing import pairwise_area
 
@@ -77,3 +79,56 @@ def test_a_fitted_forest_has_the_given_shape_and_learns(examples):
 
 def test_a_forest_may_see_only_negative_examples(examples):
     assert not fit_forest(examples.where("label = 0"), ForestSettings(2, 2)).score(FEATURES).any()
+
+
+def folded_examples(spark, rows, size, partitions):
+    random = np.random.default_rng(rows)
+    features = random.normal(size=(rows, size)) * (random.random((rows, 1)) > 0.1)
+    features[:, 1:3] = [0.0, 1.0] * features[:, 1:3].round()
+    labels = (features[:, :4].sum(axis=1) + random.normal(size=rows) > 0).astype(float)
+    table = pa.table({"features": from_matrix(features), "label": labels, "fold": np.arange(rows, dtype=np.int32) % 3})
+    return materialize(spark.createDataFrame(table).repartition(partitions, "features"))
+
+
+def assert_grown_as_by_spark_ml(forest, examples, settings, path):
+    estimator = RandomForestClassifier(
+        numTrees=settings.num_trees, maxDepth=settings.max_depth, impurity=settings.impurity, seed=settings.seed
+    )
+    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    estimator.fit(examples.select(array_to_vector("features").alias("features"), label)).save(path)
+    expected = read_forest(examples.sparkSession, path).nodes
+    pd.testing.assert_frame_equal(forest.nodes, expected, check_dtype=False, check_exact=True)
+
+
+@pytest.mark.parametrize(("rows", "size", "partitions"), [(3, 3, 5), (900, 25, 3), (18_000, 25, 2)])
+def test_forests_grown_together_equal_those_of_spark_ml_node_for_node(
+    spark, tmp_path, monkeypatch, rows, size, partitions
+):
+    monkeypatch.setattr("moodmill.learning.splits.ROWS_PER_BLOCK", 1000)
+    monkeypatch.setattr("moodmill.learning.forest.NODES_PER_SCAN", 3000)
+    folded = folded_examples(spark, rows, size, partitions)
+    settings = [ForestSettings(40, 7, "entropy"), ForestSettings(20, 5), ForestSettings(4, 6, seed=7)]
+    settings += [ForestSettings(1, 3), ForestSettings(2, 0)]
+    for at, forests in enumerate(fit_forest_folds(folded, settings, range(2))):
+        outside = folded.where(F.col("fold") != at % 2)
+        assert_grown_as_by_spark_ml(forests[at % 2], outside, settings[at], f"{tmp_path}/{at}")
+
+
+def test_a_grid_of_forests_takes_no_more_jobs_than_its_deepest(spark):
+    folded, context = folded_examples(spark, 600, 9, 2), spark.sparkContext
+    grid = [ForestSettings(5, depth, impurity) for impurity in ("entropy", "gini") for depth in (2, 3, 4)]
+    for name, settings in (("deepest forest", grid[-1:]), ("grid of forests", grid)):
+        context.setLocalProperty("spark.jobGroup.id", name)
+        try:
+            fit_forest_folds(folded, settings, range(2))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = context.statusTracker().getJobIdsForGroup
+    assert 0 < len(jobs("grid of forests")) <= len(jobs("deepest forest"))
+
+
+@pytest.mark.parametrize(("feature", "label"), [("double('nan')", "1D"), ("1D", "2D"), ("1D", "double(NULL)")])
+def test_examples_that_would_spoil_a_forest_are_refused(spark, feature, label):
+    rows = spark.range(4, numPartitions=1).selectExpr(f"array({feature}) AS features", f"{label} AS label")
+    with pytest.raises(PythonException, match="finite features, and labels"):
+        fit_forest(rows, ForestSettings(2, 2))
