@@ -135,3 +135,13 @@ def test_partial_sums_may_be_added_in_several_levels(spark):
     (layered,) = losses.measure(packed, (3, 2), probes)
     for first, second in zip(direct, layered):
         np.testing.assert_allclose(first, second)
+
+
+def test_examples_are_scanned_in_blocks_and_not_row_by_row(spark, monkeypatch):
+    monkeypatch.setattr(losses, "ROWS_PER_BLOCK", 400)
+    packed = losses.pack(examples(spark).coalesce(1))
+    assert packed.count() == 4
+    point, outside = (0.1, 2.0, 0.0, -0.3, 1.0), np.arange(len(LABELS)) % 3 != 1
+    (reading,) = losses.measure(packed, (), [losses.Probe(1, 0.0, 1.0, point)])
+    signed = (2 * LABELS - 1) * (FEATURES @ point[:-1] + point[-1])
+    assert (reading.rows, reading.loss) == (1000, pytest.approx(np.logaddexp(0, -signed[outside]).mean(), rel=1e-12))
