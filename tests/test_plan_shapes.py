@@ -107,3 +107,10 @@ def test_more_scores_are_summed_by_more_tasks_in_more_ranges(spark, monkeypatch)
     (exchange,) = [each for each in operators(plan_of(curves.roc_area(rows, [])), "Exchange") if "score#" in each]
     assert ", 300), REPARTITION_BY_NUM" in exchange
     assert curves._ranged_counts(rows, []).groupBy("range").count().where("count > 200").isEmpty()
+
+
+def test_the_exact_area_keeps_no_table_of_distinct_scores(spark):
+    rows = spark.range(50_000).selectExpr("sin(id) AS score", "id % 2 AS label")
+    aggregates = operators(plan_of(curves.roc_area(rows, [])), "HashAggregate")
+    assert aggregates
+    assert not any("score#" in aggregate for aggregate in aggregates)
